@@ -206,3 +206,23 @@ FROM people
 KEPT_AND_MAPPED_PEOPLE_SQL = """
 SELECT seq, name, age + 5 AS age_plus_5, id FROM people WHERE age IS NOT NULL AND age < 40
 """
+
+
+def database_roundtrip(spark: SparkSession, folder: str, url: str | None = None,
+                       table: str = "people_copy", partitions: int = 8) -> DataFrame:
+    """Save the person table to a relational database and read it back in parallel ranges of seq.
+
+    ``url`` defaults to an in-memory embedded Derby database, which lives in
+    the driver's JVM and so is visible to tasks of a local session only; on a
+    cluster pass the URL of a database every executor can reach.
+    """
+    import uuid
+
+    from tidemark.sources.files import jdbc_roundtrip
+
+    url = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:8]};create=true"
+    people = _people(spark, folder).select(*PERSON_COLUMNS)
+    return jdbc_roundtrip(people, url, table, "seq", partitions)
+
+
+PEOPLE_ROWS_SQL = "SELECT seq, name, age, id, group_id FROM people"
