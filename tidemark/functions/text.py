@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # letters, decimal points, a lone sign) is not a whole number.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
-# A decimal number with optional surrounding white space, sign and fraction.
-DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# A decimal number: optional surrounding white space, optional sign, digits,
+# optional fraction of a point and digits.
+DECIMAL_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 # Token separators of the word count: space, tab, line feed, carriage return
 # and form feed.  A no-break space is not among them.
@@ -32,7 +33,7 @@ def strict_int(text: Column) -> Column:
 
 def decimal_value(text: Column) -> Column:
     """Decimal-number text as DOUBLE; null unless it is a plain decimal number."""
-    return F.when(text.rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
 
 
 def tokens(text: Column) -> Column:

@@ -68,11 +68,12 @@ def read_topic_batch(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def distinct_messages(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
     """One row per ``(topic_partition, msg_offset)``: redelivered copies are dropped.
 
-    On a stream the de-duplication state is kept for ``redelivery_window``
-    of broker time, so it stays bounded; a copy is identical to its original,
-    broker time included.  A batch is de-duplicated exactly.
+    A redelivered copy repeats its original whole, broker time included.  On
+    a stream the de-duplication state is kept for ``redelivery_window`` of
+    broker time, so it stays bounded.  A batch is de-duplicated exactly, as
+    whole rows, which plans as a hash aggregate with map-side combining.
     """
     if messages.isStreaming:
         return (messages.withWatermark("msg_time", redelivery_window)
                 .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.select(*MESSAGE_COLUMNS).distinct()
