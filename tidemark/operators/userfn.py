@@ -53,13 +53,15 @@ def reduce_by_key(df: DataFrame, keys: list[str], value: str,
                   merge: Callable[[pd.Series], object], schema: StructType | str) -> DataFrame:
     """Reduce ``value`` per key with an associative, commutative ``merge`` of a Series.
 
-    The merge runs twice: within each input partition on the map side, then
-    on the partial results after the shuffle, so a hot key sends only one
-    partial value per partition across the network.
+    The merge runs twice: within each input partition before the shuffle,
+    then, after hashing the partial results by key, within each output
+    partition.  A hot key therefore sends one partial value per input
+    partition across the network, and Python is called once per partition,
+    not once per key.
     """
     out_cols = keys + [value]
 
-    def partial(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduce_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b[out_cols] for b in batches]
         if not frames:
             return
@@ -69,11 +71,5 @@ def reduce_by_key(df: DataFrame, keys: list[str], value: str,
         reduced = part.groupby(keys, dropna=False, sort=False)[value].agg(merge).reset_index()
         yield reduced[out_cols]
 
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(group[value])
-        row = {k: [group[k].iloc[0]] for k in keys}
-        row[value] = [merged]
-        return pd.DataFrame(row)
-
-    partials = df.select(*out_cols).mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(final, schema)
+    partials = df.select(*out_cols).mapInPandas(reduce_batches, schema)
+    return partials.repartition(*keys).mapInPandas(reduce_batches, schema)
