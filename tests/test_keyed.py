@@ -62,11 +62,11 @@ def test_smoothing_resumes_after_restart(spark, scratch):
     landing, run = f"{scratch}/landing", MetricRun(f"{scratch}/run")
     source = TopicSource(path=landing, max_files_per_trigger=1)
     _land(spark, landing, 0, rows[:3] + rows[8:11])
-    first = jobs.smoothed_values_stream(spark, source, run)
+    first = jobs.smoothed_values_stream(spark, source, run, chunk_rows=2)
     assert sorted(r.smoothed for r in first.where("key = 'q'").collect()) == sorted([5.0, 12.5, 21.25])
     _land(spark, landing, 1, rows[3:8] + rows[8:9] + rows[11:])  # one copy redelivered
     _land(spark, landing, 2, rows[8:9])
-    final = jobs.smoothed_values_stream(spark, source, run)
+    final = jobs.smoothed_values_stream(spark, source, run, chunk_rows=2)
     got = {(r.key, r.msg_offset): r.smoothed for r in final.collect()}
     assert len(got) == final.count() == 16
     assert [got[("q", i)] for i in range(8)] == sequential(values)
@@ -90,3 +90,36 @@ def test_rank_rows_large_path(spark):
     large = kv.rank_rows(df, [F.col("g").desc(), F.col("id")], max_rows=10)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
     assert sorted(r["rank"] for r in large.collect()) == list(range(1, 51))
+
+
+def test_scan_equals_sequential_fold_across_chunks(spark):
+    base = dt.datetime(2026, 3, 3, 9)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 else f"k{i % 5}"
+        rows.append((i % 2, i, base + dt.timedelta(milliseconds=700 * (i // 2)), key, float((i * 7919) % 26)))
+    pairs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
+    init = spark.createDataFrame([("hot", 8.0)], "key string, state double")
+    got_rows, states = kv.smooth_scan(pairs, init, chunk_rows=37)
+    got = {(r.topic_partition, r.msg_offset): r.smoothed for r in got_rows.collect()}
+    final = {r.key: r.state for r in states.collect()}
+    for key in {r[3] for r in rows}:
+        ordered = sorted((r for r in rows if r[3] == key), key=lambda r: (r[2], r[0], r[1]))
+        s = 8.0 if key == "hot" else 0.0
+        for r in ordered:
+            s = (s + r[4]) / 2
+            assert abs(got[(r[0], r[1])] - s) <= 1e-12 * max(1.0, abs(s))
+        assert abs(final[key] - s) <= 1e-12 * max(1.0, abs(s))
+
+
+def test_state_store_variant_resumes(spark, scratch):
+    base = dt.datetime(2026, 3, 3, 9)
+    values = [10, 20, 30, 15, 1]
+    rows = [(0, i, base + dt.timedelta(seconds=i), f"q,{v}") for i, v in enumerate(values)]
+    landing, run = f"{scratch}/landing", MetricRun(f"{scratch}/run")
+    source = TopicSource(path=landing, max_files_per_trigger=1)
+    _land(spark, landing, 0, rows[:2])
+    jobs.smoothed_values_with_state(spark, source, run)
+    _land(spark, landing, 1, rows[2:])
+    got = {r.msg_offset: r.smoothed for r in jobs.smoothed_values_with_state(spark, source, run).collect()}
+    assert [got[i] for i in range(5)] == sequential(values)

@@ -80,7 +80,37 @@ def mean_leaderboard(spark: SparkSession, folder: str, run: MetricRun | None = N
     return sinks.latest_snapshot(spark, run.snapshots, schema).orderBy("rank")
 
 
-def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: MetricRun) -> DataFrame:
+def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: MetricRun,
+                           chunk_rows: int = 1_000_000) -> DataFrame:
+    """Smooth every message of the topic; each micro-batch is one distributed scan.
+
+    The keyed state is a table under the run folder, written in full by every
+    micro-batch under its batch id.  Batch ``N`` continues from the state of
+    the last batch before it, so a replayed batch recomputes the same rows
+    and a restarted query carries on exactly where it stopped.
+    """
+    pairs = kv.kept_pairs(pair_stream(spark, source))
+    out, state_root = f"{run.root}/smoothed", f"{run.root}/state"
+    state_schema = spark.createDataFrame([], "key string, state double").schema
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        states = sinks.all_batches(spark, state_root, state_schema).where(F.col("batch_id") < batch_id)
+        last = states.agg(F.max("batch_id")).first()[0]
+        previous = states.where(F.col("batch_id") == last).select("key", "state") if last is not None else None
+        rows, new_states = kv.smooth_scan(batch, previous, chunk_rows)
+        rows.select("topic_partition", "msg_offset", "key", "value", "smoothed") \
+            .write.mode("overwrite").parquet(sinks.batch_folder(out, batch_id))
+        merged = new_states if previous is None else \
+            previous.join(new_states, "key", "left_anti").unionByName(new_states)
+        merged.write.mode("overwrite").parquet(sinks.batch_folder(state_root, batch_id))
+
+    sinks.run_until_caught_up(pairs.writeStream.outputMode("append").foreachBatch(step), run.checkpoint("smoothed"))
+    schema = spark.createDataFrame([], kv.SMOOTHED_SCHEMA).schema
+    return sinks.all_batches(spark, out, schema).drop("batch_id")
+
+
+def smoothed_values_with_state(spark: SparkSession, source: TopicSource, run: MetricRun) -> DataFrame:
+    """Smoothing with per-key state in the streaming state store, for small, frequent micro-batches."""
     pairs = kv.kept_pairs(pair_stream(spark, source))
     smoothed = kv.smoothed_values(pairs)
     out = f"{run.root}/smoothed"

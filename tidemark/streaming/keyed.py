@@ -121,3 +121,49 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", max_rows:
     ordered = df.orderBy(*order).withColumn("_sorted_id", F.monotonically_increasing_id()).checkpoint()
     return dense_positions(ordered, "_sorted_id", position=name).withColumn(
         name, F.col(name).cast("int")).drop("_sorted_id")
+
+
+def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, chunk_rows: int = 1_000_000,
+                window: int = SMOOTHING_WINDOW) -> tuple[DataFrame, DataFrame]:
+    """Exponential smoothing of every message, distributed: ``(rows with smoothed, final state per key)``.
+
+    ``state = (state + v) / 2`` is a linear recurrence, so it splits into
+    chunks.  Each key's messages are cut into time chunks sized so that even
+    the busiest key has about ``chunk_rows`` per chunk; within a chunk the
+    fold runs from 0 over a ``window``-row frame; the state entering each
+    chunk is a fold over the preceding chunks' summaries; and a message's
+    value is its in-chunk fold plus the entering state halved once per
+    message so far.  ``initial`` holds ``(key, state)`` to continue from
+    (0 otherwise).  Contributions older than ``window`` messages or chunks
+    weigh at most 2**-64 and are dropped.
+    """
+    micros = F.unix_micros("msg_time")
+    lo, hi = pairs.agg(F.min(micros), F.max(micros)).first()
+    empty_states = pairs.sparkSession.createDataFrame([], "key string, state double")
+    if lo is None:
+        return pairs.withColumn("smoothed", F.lit(None).cast("double")), empty_states
+    busiest = pairs.groupBy("key").count().agg(F.max("count")).first()[0]
+    chunks = max(1, -(-busiest // chunk_rows))
+    width = max(1, -(-(hi - lo + 1) // chunks))
+    in_chunk = Window.partitionBy("key", "_chunk").orderBy(*ARRIVAL)
+    rows = (pairs.withColumn("_chunk", F.floor((micros - F.lit(lo)) / F.lit(width)))
+            .withColumn("_rank", F.row_number().over(in_chunk))
+            .withColumn("_local", smooth_fold(F.collect_list("value").over(in_chunk.rowsBetween(-(window - 1), 0)))))
+    summary = rows.groupBy("key", "_chunk").agg(F.count(F.lit(1)).alias("_len"),
+                                                F.max_by("_local", "_rank").alias("_fold"))
+    if initial is not None:
+        summary = summary.join(initial.select("key", F.col("state").alias("_init")), "key", "left")
+    else:
+        summary = summary.withColumn("_init", F.lit(None).cast("double"))
+    by_chunk = Window.partitionBy("key").orderBy("_chunk")
+    before = F.collect_list(F.struct("_len", "_fold")).over(by_chunk.rowsBetween(-window, -1))
+    start = F.when(F.row_number().over(by_chunk) <= window + 1, F.coalesce("_init", F.lit(0.0))).otherwise(F.lit(0.0))
+    carried = summary.withColumn("_carry", F.aggregate(
+        before, start, lambda acc, c: acc * F.pow(F.lit(2.0), -c["_len"]) + c["_fold"]))
+    out = (rows.join(carried.select("key", "_chunk", "_carry"), ["key", "_chunk"])
+           .withColumn("smoothed", F.col("_local") + F.col("_carry") * F.pow(F.lit(2.0), -F.col("_rank")))
+           .drop("_chunk", "_rank", "_local", "_carry"))
+    last = carried.groupBy("key").agg(F.max_by(F.struct("_carry", "_len", "_fold"), "_chunk").alias("_l"))
+    states = last.select("key", (F.col("_l._carry") * F.pow(F.lit(2.0), -F.col("_l._len")) + F.col("_l._fold"))
+                         .alias("state"))
+    return out, states

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -77,7 +77,8 @@ def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema.add("batch_id", "int"))
+            with_batch = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+            return spark.createDataFrame([], with_batch)
         raise
 
 
