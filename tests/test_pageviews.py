@@ -82,6 +82,28 @@ def test_empty_log(spark):
     assert tuple(pv.page_size_stats(log).first()) == (None, None, None)
 
 
-def test_top_projects_plan_has_one_exchange_before_top_n(spark, sf001):
-    plan = jobs.top_projects(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan
+def test_top_projects_plan_is_a_distributed_top_n(spark, sf001, capsys):
+    jobs.top_projects(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "partial_sum" in plan
+    assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_fail_mode_names_the_line(spark):
+    from pyspark.errors import PySparkException
+    good = _lines(spark, ["en A 1 2", "de B 3 4"])
+    assert valid_pageviews(good, on_error="fail").count() == 2
+    bad = _lines(spark, ["en A 1 2", "de B x 4"])
+    with pytest.raises(Exception, match="invalid page-view line 2"):
+        valid_pageviews(bad, on_error="fail").collect()
+
+
+def test_parsed_log_quarantine_and_counts(spark, odd, scratch):
+    from tidemark.sources.pageview import read_parsed_log
+    from tidemark.tables import read_table
+    typed = jobs.parse_pageview_log(spark, odd, output=f"{scratch}/log")
+    _, quarantine, counts = read_parsed_log(spark, f"{scratch}/log")
+    by_status = {r.status: r.lines for r in counts.collect()}
+    assert by_status["valid"] == typed.count()
+    assert by_status["valid"] + by_status["rejected"] == read_table(spark, odd, "pageview_lines").count()
+    assert quarantine.where("reason is null or line_id is null").count() == 0

@@ -94,3 +94,13 @@ def test_join_row_counts_on_persons_and_groups(spark):
     counts = {how: person.join(group, cond, how).count()
               for how in ["inner", "full", "left", "right", "left_semi", "left_anti"]}
     assert counts == {"inner": 3, "full": 4, "left": 3, "right": 4, "left_semi": 3, "left_anti": 0}
+
+
+def test_join_large_strategies(spark, capsys):
+    left = spark.range(100).withColumnRenamed("id", "k")
+    right = spark.range(50).withColumnRenamed("id", "k")
+    for strategy, node in (("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")):
+        joined = rel.join_large(left, right, "k", strategy=strategy)
+        assert joined.count() == 50
+        joined.explain()
+        assert node in capsys.readouterr().out

@@ -132,3 +132,19 @@ def test_service_sinks(spark, sf0001, scratch):
     assert rows[("edits_per_window", "topic")] >= batch_windows
     sample = sinks.read_messages(spark, f"{scratch}/service/topics/bot_counts").first().value
     assert set(json.loads(sample)) == {"window_start", "window_end", "bots", "non_bots"}
+
+
+def test_capture_files_stream(spark, scratch):
+    from tidemark.sources.feed import extract_feed_events, read_capture_files
+    os.makedirs(f"{scratch}/captures")
+    # Made-up capture files for the test.
+    with open(f"{scratch}/captures/a.sse", "w") as fh:
+        fh.write("event: message\ndata: {\"id\": 1}\n\n:ok\n\nevent: message\ndata: {\"id\":\ndata: 2}\n\ndata: cut")
+    with open(f"{scratch}/captures/b.sse", "w") as fh:
+        fh.write("data: {\"id\": 3}\n\n")
+    events = extract_feed_events(read_capture_files(spark, f"{scratch}/captures"), keys=["capture"])
+    out = f"{scratch}/out"
+    sinks.run_until_caught_up(events.writeStream.outputMode("append").foreachBatch(sinks.append_writer(out)),
+                              f"{scratch}/ck")
+    got = sorted((os.path.basename(r.capture), r.event_no, r.payload) for r in spark.read.parquet(out).collect())
+    assert got == [("a.sse", 1, '{"id": 1}'), ("a.sse", 2, '{"id":\n2}'), ("b.sse", 1, '{"id": 3}')]

@@ -111,3 +111,14 @@ def teenager_flag(age: Column) -> Column:
 def with_types(df: DataFrame, types: dict[str, DataType | str]) -> DataFrame:
     """Cast the named columns, keeping the others."""
     return df.withColumns({name: F.col(name).cast(t) for name, t in types.items()})
+
+
+def join_large(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: str = "merge") -> DataFrame:
+    """Join two large tables with an explicit shuffle strategy: ``merge`` (sort-merge) or ``shuffle_hash``.
+
+    Both sides are shuffled on the key; adaptive execution still splits
+    skewed partitions of a sort-merge join.
+    """
+    if strategy not in ("merge", "shuffle_hash"):
+        raise ValueError("strategy must be 'merge' or 'shuffle_hash'")
+    return left.hint(strategy).join(right, on, how)

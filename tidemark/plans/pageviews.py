@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import pageviews as pv
-from tidemark.sources.pageview import parse_pageview_lines, valid_pageviews
+from tidemark.session import run_folder
+from tidemark.sources.pageview import parse_pageview_lines, read_parsed_log, valid_pageviews, write_parsed_log
 from tidemark.tables import read_table
 
 
@@ -14,9 +15,16 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return valid_pageviews(read_table(spark, folder, "pageview_lines"))
 
 
-def parse_pageview_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed page-view records of every valid raw line."""
-    return _log(spark, folder)
+def parse_pageview_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse the raw log into a typed table and a quarantine of rejected lines; return the typed table.
+
+    Both are written in one pass under ``output`` (a new run folder by
+    default), partitioned by status; the counts per status are one small
+    aggregate over it (:func:`tidemark.sources.pageview.read_parsed_log`).
+    """
+    output = output or run_folder(spark, "pageview-log")
+    write_parsed_log(read_table(spark, folder, "pageview_lines"), output)
+    return read_parsed_log(spark, output)[0]
 
 
 def pageview_record_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,13 @@ def extract_feed_events(captures: DataFrame, body: str = "body", keys: list[str]
     keys = keys or ["capture_id"]
     return (captures.select(*keys, F.posexplode(feed_events(F.col(body))).alias("_pos", "payload"))
             .select(*keys, (F.col("_pos") + 1).cast("int").alias("event_no"), "payload"))
+
+
+def read_capture_files(spark, path: str, streaming: bool = True) -> DataFrame:
+    """Landed capture files, one row per file: ``capture`` (the file path) and ``body`` (its whole text).
+
+    As a stream, every new file that lands becomes part of the next micro-batch.
+    """
+    reader = spark.readStream if streaming else spark.read
+    files = reader.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("capture"), F.col("value").alias("body"))

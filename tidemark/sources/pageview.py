@@ -35,10 +35,20 @@ def parse_pageview_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     )
 
 
-def valid_pageviews(lines: DataFrame, text: str = "line") -> DataFrame:
-    """Typed page-view records of the valid lines."""
+def valid_pageviews(lines: DataFrame, text: str = "line", on_error: str = "drop") -> DataFrame:
+    """Typed page-view records of the valid lines.
+
+    ``on_error="drop"`` skips invalid lines; ``"fail"`` makes the job fail at
+    the first invalid line it meets, naming the line and the reason.
+    """
     parsed = parse_pageview_lines(lines, text)
     keep = [c for c in PAGEVIEW_COLUMNS if c in parsed.columns]
+    if on_error == "fail":
+        where = F.col("line_id").cast("string") if "line_id" in parsed.columns else F.col(text)
+        failure = F.raise_error(F.concat(F.lit("invalid page-view line "), where, F.lit(": "), F.col("reason")))
+        return parsed.where(F.col("reason").isNull() | failure.isNull()).select(*keep)
+    if on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     return parsed.where(F.col("reason").isNull()).select(*keep)
 
 
@@ -47,3 +57,28 @@ def rejected_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     parsed = parse_pageview_lines(lines, text)
     keep = [c for c in ("line_id", "hour", text, "reason") if c in parsed.columns]
     return parsed.where(F.col("reason").isNotNull()).select(*keep)
+
+
+def write_parsed_log(lines: DataFrame, path: str, text: str = "line") -> None:
+    """Parse the raw lines once and write them partitioned by ``status``.
+
+    ``status=valid`` holds the typed records, ``status=rejected`` the raw
+    line with its id and reason (the quarantine).  One pass over the raw
+    log feeds both.
+    """
+    parsed = parse_pageview_lines(lines, text)
+    valid = F.col("reason").isNull()
+    out = parsed.select(
+        *[c for c in PAGEVIEW_COLUMNS if c in parsed.columns],
+        F.when(~valid, F.col(text)).alias("raw_line"), "reason",
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"))
+    out.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+def read_parsed_log(spark, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(typed records, quarantine, counts per status)`` of a log written by :func:`write_parsed_log`."""
+    table = spark.read.parquet(path)
+    typed = table.where(F.col("status") == "valid").select(*PAGEVIEW_COLUMNS)
+    quarantine = table.where(F.col("status") == "rejected").select("line_id", "hour", "raw_line", "reason")
+    counts = table.groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
+    return typed, quarantine, counts
