@@ -88,20 +88,16 @@ def moving_average(df: DataFrame, value: str, order: str, before: int = 1, after
     numbered = dense_positions(df, order, rows_per_bucket=size, position="_pos")
     slot = (F.col("_pos") - 1) % size
     home = F.floor((F.col("_pos") - 1) / size)
-    own = numbered.withColumn("_bucket", home).withColumn("_copy", F.lit(False))
-    parts = [own]
-    if after:
-        parts.append(numbered.where(slot < after)
-                     .withColumn("_bucket", home - 1).withColumn("_copy", F.lit(True)))
-    if before:
-        parts.append(numbered.where(slot >= size - before)
-                     .withColumn("_bucket", home + 1).withColumn("_copy", F.lit(True)))
-    rows = parts[0]
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    frame = Window.partitionBy("_bucket").orderBy("_pos").rowsBetween(-before, after)
+    # Every row goes to its own bucket; the first ``after`` rows of a bucket
+    # also go to the bucket before, the last ``before`` rows to the one after.
+    places = F.array(
+        F.struct(home.alias("b"), F.lit(False).alias("c")),
+        F.when(slot < after, F.struct((home - 1).alias("b"), F.lit(True).alias("c"))),
+        F.when(slot >= size - before, F.struct((home + 1).alias("b"), F.lit(True).alias("c"))))
+    rows = numbered.select("*", F.explode(F.filter(places, lambda p: p.isNotNull())).alias("_place"))
+    frame = Window.partitionBy("_place.b").orderBy("_pos").rowsBetween(-before, after)
     return (rows.withColumn(result, F.avg(value).over(frame))
-            .where(~F.col("_copy")).drop("_bucket", "_copy", "_pos"))
+            .where(~F.col("_place.c")).drop("_place", "_pos"))
 
 
 def teenager_flag(age: Column) -> Column:
