@@ -83,7 +83,7 @@ def test_edit_cells(spark, request, which):
 
 
 def brute_force_feed(body):
-    """Reference parse, line by line."""
+    """Brute-force parse, line by line."""
     events, blocks = [], body.split("\n\n")
     for block in blocks[:-1]:
         kind, data = None, []

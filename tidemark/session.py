@@ -38,6 +38,17 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """A shuffle-partition count that keeps each partition near ``partition_bytes`` of input.
+
+    Adaptive execution coalesces small partitions at run time, so erring
+    high is cheap; erring low makes tasks spill.  At 100 TB of input this
+    gives about 400,000 partitions.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
