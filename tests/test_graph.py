@@ -56,3 +56,10 @@ def test_unknown_endpoints_become_vertices(spark):
     deg = {r.id: (r.in_degree, r.out_degree) for r in gr.degrees(g).collect()}
     assert deg == {1: (1, 1), 8: (0, 1), 9: (2, 1)}
     assert sum(v[0] for v in deg.values()) == edges.count()
+
+
+def test_join_vertices_defaults(spark):
+    g = _social(spark)
+    extra = spark.createDataFrame([(1, 5)], "id long, score long")
+    got = {r.id: r.score for r in gr.join_vertices(g, extra, {"score": 0}).collect()}
+    assert got[1] == 5 and got[7] == 0 and len(got) == 7

@@ -87,3 +87,9 @@ def oldest_follower(g: Graph, age: str = "age", name: str = "name") -> DataFrame
     return g.vertices.join(best, "id", "left").select(
         "id", F.col(name).alias(name), F.col("_best.src").alias("follower_id"),
         F.col("_best._name").alias("follower_name"), F.col("_best._age").alias("follower_age"))
+
+
+def join_vertices(g: Graph, table: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Attach the columns of ``table`` (keyed by ``id``) to every vertex; missing values take ``defaults``."""
+    joined = g.vertices.join(table, "id", "left")
+    return joined.fillna(defaults) if defaults else joined
