@@ -148,3 +148,19 @@ def test_capture_files_stream(spark, scratch):
                               f"{scratch}/ck")
     got = sorted((os.path.basename(r.capture), r.event_no, r.payload) for r in spark.read.parquet(out).collect())
     assert got == [("a.sse", 1, '{"id": 1}'), ("a.sse", 2, '{"id":\n2}'), ("b.sse", 1, '{"id": 3}')]
+
+
+def test_edit_table_resumes_without_loss_or_copies(spark, sf001, scratch):
+    _land_table_in_slices(spark, sf001, f"{scratch}/all", slices=3)
+    parts = sorted(os.listdir(f"{scratch}/all"))
+    landing, run = f"{scratch}/landing", jobs.MetricRun(f"{scratch}/run")
+    source = TopicSource(path=landing, max_files_per_trigger=1)
+    os.makedirs(landing)
+    os.rename(f"{scratch}/all/{parts[0]}", f"{landing}/{parts[0]}")
+    jobs.parse_edit_stream(spark, sf001, run, source=source)
+    for name in parts[1:]:
+        os.rename(f"{scratch}/all/{name}", f"{landing}/{name}")
+    # The first slice lands again, as a redelivery of whole files.
+    spark.read.parquet(f"{landing}/{parts[0]}").coalesce(1).write.parquet(f"{landing}/again")
+    final = jobs.parse_edit_stream(spark, sf001, run, source=source)
+    assert_same_rows(final, sf001, jobs.EDIT_TABLE_SQL)

@@ -227,7 +227,7 @@ FROM timed GROUP BY ALL
 
 
 def parse_edit_stream(spark: SparkSession, folder: str, run: MetricRun | None = None,
-                      redelivery_window: str = "1 hour") -> DataFrame:
+                      redelivery_window: str = "1 hour", source: TopicSource | None = None) -> DataFrame:
     """Decode the topic as a stream into a clean edit table, once per message.
 
     Each micro-batch writes its decoded rows under its batch id in the edit
@@ -238,7 +238,7 @@ def parse_edit_stream(spark: SparkSession, folder: str, run: MetricRun | None =
     from tidemark.sources.topics import distinct_messages
 
     run = run or MetricRun(run_folder(spark, "edit-table"))
-    messages = distinct_messages(read_topic(spark, edit_source(folder)), redelivery_window)
+    messages = distinct_messages(read_topic(spark, source or edit_source(folder)), redelivery_window)
     decoded = metrics.decode_payloads(messages)
     table, quarantine = f"{run.root}/edits", f"{run.root}/quarantine"
 
