@@ -13,6 +13,8 @@ BATCH_CASES = [
     (jobs.edits_per_period, jobs.EDITS_PER_PERIOD_SQL),
     (jobs.articles_changed_per_period, jobs.ARTICLES_CHANGED_PER_PERIOD_SQL),
     (jobs.bot_share_per_hour, jobs.BOT_SHARE_PER_HOUR_SQL),
+    (jobs.edits_per_wiki, jobs.EDITS_PER_WIKI_SQL),
+    (jobs.top_editors, jobs.TOP_EDITORS_SQL),
 ]
 
 STREAM_CASES = [

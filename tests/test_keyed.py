@@ -33,6 +33,7 @@ def test_leaderboard_order(spark, request, which):
 
 
 def test_payload_rules(spark):
+    # Made-up payloads for the test, broken on purpose.
     payloads = ["q,15", "Q,13", "j, 21", "p,7,7", "q,25.5", "", None, "n;5", "c,", "p,x11", ",19", "a,+3", "a,-2.5 ",
                 "a,5.", "a,.5", "a,1e3"]
     df = spark.createDataFrame([(p,) for p in payloads], "value string")

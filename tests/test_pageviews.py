@@ -41,6 +41,7 @@ def _lines(spark, texts):
 
 
 def test_parser_rules(spark):
+    # Made-up log lines for the test, several broken on purpose.
     lines = _lines(spark, [
         "en The_Cat 9 1000", "en.m Theory_of_cat 10 1000", "de the_(Cat) 1 900", "de Hund 1 100",
         "", "de Hund 1", "de Hund - 5", "de  Hund 1 5", "de Hund 1 5\t", "de Hund 1 12x",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EDIT_FIELDS = ["title", "user", "bot", "timestamp", "id", "log_action_comment"]
+EDIT_FIELDS = ["title", "user", "bot", "timestamp", "id", "log_action_comment", "wiki"]
 _CORRUPT = "_corrupt"
 _SCHEMA = ", ".join(f"`{name}` VARIANT" for name in EDIT_FIELDS) + f", `{_CORRUPT}` STRING"
 
@@ -61,6 +61,7 @@ def decode_edit(value: Column) -> Column:
         F.when(ok, event_time(e["timestamp"])).alias("event_time"),
         field("id", "BIGINT", "bigint").alias("id"),
         field("log_action_comment", "STRING", "string").alias("log_action_comment"),
+        field("wiki", "STRING", "string").alias("wiki"),
         malformed.alias("malformed"),
     )
 

@@ -125,6 +125,16 @@ def edit_log(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.edit_log(decoded_edits(spark, folder))
 
 
+def edits_per_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly activity per wiki: edits, distinct editors and bot edits."""
+    return metrics.edits_per_wiki(decoded_edits(spark, folder))
+
+
+def top_editors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten users with the most edits over the whole stream."""
+    return metrics.top_editors(decoded_edits(spark, folder), 10)
+
+
 # DuckDB statements over the landed ``edit_stream``: one row per message, the
 # JSON fields taken only when they have the expected JSON type.
 DECODED_EDITS_SQL = """
@@ -146,6 +156,7 @@ WITH msgs AS (
          CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS id,
          CASE WHEN json_type(j, '$.log_action_comment') = 'VARCHAR'
               THEN json_extract_string(j, '$.log_action_comment') END AS log_action_comment,
+         CASE WHEN json_type(j, '$.wiki') = 'VARCHAR' THEN json_extract_string(j, '$.wiki') END AS wiki,
          j IS NULL AS malformed
   FROM parsed
 ), timed AS (
@@ -161,6 +172,18 @@ EDIT_TABLE_SQL = DECODED_EDITS_SQL + """
 SELECT topic_partition, msg_offset, msg_time, title, "user", bot, event_time, id, malformed FROM decoded
 """
 
+EDITS_PER_WIKI_SQL = DECODED_EDITS_SQL + """
+SELECT make_timestamp((us // 3600000000) * 3600000000) AS hour_start, wiki, count(*)::BIGINT AS edits,
+       count(DISTINCT "user")::BIGINT AS editors, count(*) FILTER (WHERE bot)::BIGINT AS bot_edits
+FROM timed GROUP BY ALL
+"""
+
+TOP_EDITORS_SQL = DECODED_EDITS_SQL + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, "user")::INTEGER AS rank, "user", count(*)::BIGINT AS edits,
+       count(*) FILTER (WHERE bot)::BIGINT AS bot_edits
+FROM decoded WHERE "user" IS NOT NULL GROUP BY "user" ORDER BY rank LIMIT 10
+"""
+
 _MINUTE = "make_timestamp((us // 60000000) * 60000000)"
 _MINUTE_END = "make_timestamp((us // 60000000) * 60000000 + 60000000)"
 

@@ -10,7 +10,7 @@ allows (see there).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.edits import decode_edit
@@ -158,6 +158,23 @@ def bot_share_per_hour(edits: DataFrame) -> DataFrame:
         share(F.col("bots"), F.col("non_bots")).alias("share"))
 
 
+def edits_per_wiki(edits: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Per window and wiki: edits, distinct editors and bot edits (unflagged edits are not bot edits)."""
+    counts = _windowed(edits, duration, "wiki").agg(
+        F.count(F.lit(1)).alias("edits"), F.count_distinct("user").alias("editors"),
+        F.count_if(F.col("bot")).alias("bot_edits"))
+    return counts.select(F.col("w.start").alias("hour_start"), "wiki", "edits", "editors", "bot_edits")
+
+
+def top_editors(edits: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the most edits (ties by user name), with their bot edits."""
+    per_user = edits.where(F.col("user").isNotNull()).groupBy("user").agg(
+        F.count(F.lit(1)).alias("edits"), F.count_if(F.col("bot")).alias("bot_edits"))
+    best = per_user.orderBy(F.desc("edits"), F.asc("user")).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("edits"), F.asc("user")))
+    return best.select(rank.alias("rank"), "user", "edits", "bot_edits")
+
+
 def edit_log(edits: DataFrame) -> DataFrame:
     return edits.select("topic_partition", "msg_offset", "title", "event_time", "log_action_comment")
 
