@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -59,12 +60,19 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQ
     return query
 
 
+_NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def _nothing_written(exc: AnalysisException) -> bool:
+    return exc.getCondition() in _NOTHING_WRITTEN
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The snapshot of the highest batch id under ``path`` (empty if there is none yet)."""
     try:
         snaps = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if _nothing_written(exc):
             return spark.createDataFrame([], schema)
         raise
     last = snaps.agg(F.max("batch_id")).scalar()
@@ -75,8 +83,8 @@ def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Every row written under ``path`` with its ``batch_id``."""
     try:
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if _nothing_written(exc):
             with_batch = StructType([*schema.fields, StructField("batch_id", IntegerType())])
             return spark.createDataFrame([], with_batch)
         raise
