@@ -95,3 +95,17 @@ def test_word_count_folder_roundtrip(spark, scratch):
     written = sorted(open(os.path.join(f"{scratch}/out", f)).read() for f in os.listdir(f"{scratch}/out")
                      if f.startswith("part-"))
     assert "a\t2\n" in "".join(written)
+
+
+def test_xml_and_orc_round_trips(spark, odd, scratch):
+    from tidemark.sources.files import read_format
+    from tidemark.tables import read_table
+    people = read_table(spark, odd, "people")
+    people.write.format("xml").option("rowTag", "person").save(f"{scratch}/people-xml")
+    back = read_format(spark, f"{scratch}/people-xml", "xml", people.schema, rowTag="person",
+                       ignoreSurroundingSpaces="false")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, people.collect()), key=repr)
+    deps = read_table(spark, odd, "departments")
+    deps.write.orc(f"{scratch}/deps-orc")
+    again = read_format(spark, f"{scratch}/deps-orc", "orc")
+    assert again.schema == deps.schema and again.exceptAll(deps).count() == 0 and deps.exceptAll(again).count() == 0
