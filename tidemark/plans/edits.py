@@ -72,21 +72,37 @@ def run_snapshot_metric(spark: SparkSession, source: TopicSource,
     return sinks.latest_snapshot(spark, run.snapshots, result.schema)
 
 
-def _streamed(label: str, metric: Callable[[DataFrame], DataFrame], publish: bool = False):
-    def job(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-        run = run or MetricRun(run_folder(spark, label))
-        return run_snapshot_metric(spark, edit_source(folder), metric, run, publish)
+def _run(spark: SparkSession, label: str, run: MetricRun | None) -> MetricRun:
+    return run or MetricRun(run_folder(spark, label))
 
-    job.__name__ = label.replace("-", "_")
-    job.__doc__ = f"Streaming job: {metric.__doc__ or label} (final complete result)."
-    return job
 
+def edits_per_user(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Edits per one-minute window, user and bot flag, streamed; the final complete counts."""
+    return run_snapshot_metric(spark, edit_source(folder), metrics.edits_per_user,
+                               _run(spark, "edits-per-user", run))
 
-edits_per_user = _streamed("edits-per-user", metrics.edits_per_user)
-edits_per_window = _streamed("edits-per-window", metrics.edits_per_window, publish=True)
-bot_counts = _streamed("bot-counts", metrics.bot_counts, publish=True)
-bot_share = _streamed("bot-share", metrics.bot_share)
-edits_per_id = _streamed("edits-per-id", metrics.edits_per_id, publish=True)
+
+def edits_per_window(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Edit events per one-minute window, streamed and published; the final complete counts."""
+    return run_snapshot_metric(spark, edit_source(folder), metrics.edits_per_window,
+                               _run(spark, "edits-per-window", run), publish=True)
+
+
+def bot_counts(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Bot and non-bot edits per one-minute window, streamed and published; the final complete counts."""
+    return run_snapshot_metric(spark, edit_source(folder), metrics.bot_counts,
+                               _run(spark, "bot-counts", run), publish=True)
+
+
+def bot_share(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Share of bot edits among flagged edits per one-minute window, streamed; the final result."""
+    return run_snapshot_metric(spark, edit_source(folder), metrics.bot_share, _run(spark, "bot-share", run))
+
+
+def edits_per_id(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Messages per ten-minute window and edit id, streamed and published; the final complete counts."""
+    return run_snapshot_metric(spark, edit_source(folder), metrics.edits_per_id,
+                               _run(spark, "edits-per-id", run), publish=True)
 
 
 def edits_hourly_rollup(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
@@ -96,7 +112,7 @@ def edits_hourly_rollup(spark: SparkSession, folder: str, run: MetricRun | None
     still count); the hourly totals are a second aggregation over each
     trigger's full minute table, so no chained streaming aggregation is needed.
     """
-    run = run or MetricRun(run_folder(spark, "edits-hourly-rollup"))
+    run = _run(spark, "edits-hourly-rollup", run)
     minutes = metrics.edits_per_window(decoded_edit_stream(spark, edit_source(folder), "complete"))
     write_hours = sinks.snapshot_writer(run.snapshots)
 
