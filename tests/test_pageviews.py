@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import pageviews as pv
 from tidemark.plans import pageviews as jobs
@@ -91,7 +90,6 @@ def test_top_projects_plan_is_a_distributed_top_n(spark, sf001, capsys):
 
 
 def test_fail_mode_names_the_line(spark):
-    from pyspark.errors import PySparkException
     good = _lines(spark, ["en A 1 2", "de B 3 4"])
     assert valid_pageviews(good, on_error="fail").count() == 2
     bad = _lines(spark, ["en A 1 2", "de B x 4"])
