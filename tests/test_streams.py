@@ -164,3 +164,13 @@ def test_edit_table_resumes_without_loss_or_copies(spark, sf001, scratch):
     spark.read.parquet(f"{landing}/{parts[0]}").coalesce(1).write.parquet(f"{landing}/again")
     final = jobs.parse_edit_stream(spark, sf001, run, source=source)
     assert_same_rows(final, sf001, jobs.EDIT_TABLE_SQL)
+
+
+def test_table_written_as_folder_streams_too(spark, sf0001, scratch):
+    from tidemark.tables import is_folder, read_table
+    read_table(spark, sf0001, "edit_stream").write.parquet(f"{scratch}/edit_stream.parquet")
+    assert is_folder(spark, f"{scratch}/edit_stream.parquet")
+    assert not is_folder(spark, f"{sf0001}/edit_stream.parquet")
+    from_folder = jobs.edits_per_window(spark, scratch)
+    from_file = jobs.edits_per_window(spark, sf0001)
+    assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_file.collect()))
