@@ -18,7 +18,8 @@ PAGEVIEW_COLUMNS = ["line_id", "hour", "project", "title", "requests", "size"]
 
 def parse_pageview_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``project, title, requests, size`` and ``reason`` (null for a valid line)."""
-    fields = F.split(F.col(text), " ", -1)
+    # At most five pieces: the four fields and the untouched rest of the line.
+    fields = F.split(F.col(text), " ", 5)
     requests = strict_long(F.get(fields, 2))
     size = strict_long(F.get(fields, 3))
     reason = (F.when(F.col(text).isNull() | (F.col(text) == ""), F.lit("empty line"))
