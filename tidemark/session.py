@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
-# handling, Arrow transfer for the few Python stages and RocksDB keyed state
-# for long-running streams.
+# handling, Arrow transfer for the few Python stages, and RocksDB keyed state
+# for long-running streams that checkpoints only each batch's changes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
