@@ -31,6 +31,7 @@ def build_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
 
 
 def filter_vertices(g: Graph, predicate: Column) -> DataFrame:
+    """Vertices satisfying ``predicate``, attributes unchanged."""
     return g.vertices.where(predicate)
 
 

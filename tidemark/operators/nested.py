@@ -26,6 +26,7 @@ def fill_text(df: DataFrame, columns: list[str], marker: str = MISSING) -> DataF
 
 
 def any_equals(columns: list[str], marker: str = MISSING) -> Column:
+    """True where any of ``columns`` equals ``marker``."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | (F.col(c) == marker)

@@ -101,6 +101,7 @@ def moving_average(df: DataFrame, value: str, order: str, before: int = 1, after
 
 
 def teenager_flag(age: Column) -> Column:
+    """Age below 20; null when the age is null."""
     return age < 20
 
 

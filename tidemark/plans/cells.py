@@ -11,10 +11,12 @@ from tidemark.tables import read_table
 
 
 def sales_cell_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Current ``cf:sales`` and ``cf:refund`` values of every row that has either."""
     return store.scan_cells(read_table(spark, folder, "cells"), "cf", ["sales", "refund"])
 
 
 def sum_by_key_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and number of valid current ``cf:sales`` cells per row-key prefix."""
     return ops.sum_by_key_prefix(read_table(spark, folder, "cells"), "cf", "sales")
 
 

@@ -11,6 +11,7 @@ from tidemark.tables import read_table
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token of every corpus line, with its 1-based position."""
     lines = read_table(spark, folder, "corpus_lines")
     return text.tokenize(lines, "value", ["line_id", "doc_path"])
 

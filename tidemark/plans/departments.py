@@ -27,35 +27,42 @@ def listed_employees(departments: DataFrame) -> DataFrame:
 
 
 def filled_employees(departments: DataFrame) -> DataFrame:
+    """Listed employees with missing text fields replaced by ``--``."""
     flat = listed_employees(departments).select("record_id", "pos", *EMPLOYEE_FIELDS)
     return nested.fill_text(flat, ["firstName", "lastName", "email"])
 
 
 def department_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per listed employee, with the department's id and name."""
     return listed_employees(_departments(spark, folder))
 
 
 def employees_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed employees whose first name is Saga or Toivo."""
     flat = listed_employees(_departments(spark, folder))
     return flat.where(F.col("firstName").isin(NAMED_FIRST_NAMES)).select(
         "record_id", "pos", *EMPLOYEE_FIELDS)
 
 
 def fill_missing_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed employees with missing first names, last names and emails shown as ``--``."""
     return filled_employees(_departments(spark, folder))
 
 
 def employees_missing_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed employees lacking a first or a last name."""
     filled = filled_employees(_departments(spark, folder))
     return filled.where(nested.any_equals(["firstName", "lastName"]))
 
 
 def last_names_per_first_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct last names each first name occurs with."""
     filled = filled_employees(_departments(spark, folder))
     return filled.groupBy("firstName").agg(F.count_distinct("lastName").alias("distinct_last_names"))
 
 
 def salary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, total, mean, sample deviation and extremes of listed salaries."""
     flat = listed_employees(_departments(spark, folder))
     return flat.agg(
         F.count("salary").alias("n"), F.sum("salary").alias("total"), F.avg("salary").alias("mean"),

@@ -24,6 +24,7 @@ EDIT_TOPIC = "edit_stream"
 
 
 def edit_source(folder: str) -> TopicSource:
+    """The landed edit topic of a table folder."""
     return TopicSource(folder=folder, table=EDIT_TOPIC)
 
 
@@ -126,18 +127,22 @@ def edits_hourly_rollup(spark: SparkSession, folder: str, run: MetricRun | None
 
 
 def edits_per_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit counts per minute, hour, day, week, month and year."""
     return metrics.edits_per_period(decoded_edits(spark, folder))
 
 
 def articles_changed_per_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct articles changed, and edits, per minute, hour, day, week, month and year."""
     return metrics.articles_changed_per_period(decoded_edits(spark, folder))
 
 
 def bot_share_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly edits split into bot, non-bot and unflagged, with the bot share."""
     return metrics.bot_share_per_hour(decoded_edits(spark, folder))
 
 
 def edit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, event time and log action comment of every distinct message."""
     return metrics.edit_log(decoded_edits(spark, folder))
 
 

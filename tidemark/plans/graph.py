@@ -12,16 +12,19 @@ EDGE_ATTRS = ["src", "dst", "likes", "src_name", "src_age", "dst_name", "dst_age
 
 
 def follower_graph(spark: SparkSession, folder: str) -> gr.Graph:
+    """The follower graph: members plus every edge endpoint without a member row."""
     members = read_table(spark, folder, "members").select("id", "name", "age")
     follows = read_table(spark, folder, "follows").select("src", "dst", "likes")
     return gr.build_graph(members, follows)
 
 
 def build_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph's vertex set: every member and every unknown edge endpoint."""
     return follower_graph(spark, folder).vertices
 
 
 def members_over_30(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose known age is above 30."""
     members = read_table(spark, folder, "members").select("id", "name", "age")
     return members.where(F.col("age") > 30)
 
@@ -33,26 +36,32 @@ def _member_graph(spark: SparkSession, folder: str) -> gr.Graph:
 
 
 def follow_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every follow edge with both endpoints' names and ages."""
     return gr.triplets(_member_graph(spark, folder)).select(*EDGE_ATTRS)
 
 
 def strong_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow edges with more than five likes, with both endpoints' names and ages."""
     return gr.strong_edges(_member_graph(spark, folder), 5).select(*EDGE_ATTRS)
 
 
 def member_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """In- and out-degree of every vertex, parallel edges counted."""
     return gr.degrees(follower_graph(spark, folder)).select("id", "name", "age", "in_degree", "out_degree")
 
 
 def balanced_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices followed by as many edges as they follow."""
     return gr.balanced_vertices(follower_graph(spark, folder)).select("id", "name", "age", "degree")
 
 
 def oldest_follower(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex with its oldest follower (lowest id on equal ages)."""
     return gr.oldest_follower(follower_graph(spark, folder))
 
 
 def distinct_follow_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct followers and distinct followed members of every vertex."""
     d = gr.degrees(follower_graph(spark, folder), distinct=True)
     return d.select("id", F.col("in_degree").alias("followers"), F.col("out_degree").alias("following"))
 

@@ -21,6 +21,7 @@ KEYED_TOPIC = "keyed_messages"
 
 
 def keyed_source(folder: str) -> TopicSource:
+    """The landed keyed topic of a table folder."""
     return TopicSource(folder=folder, table=KEYED_TOPIC)
 
 
@@ -45,6 +46,7 @@ def parse_key_values_stream(spark: SparkSession, source: TopicSource, run: Metri
 
 
 def parse_key_values(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Kept ``(key, value)`` pairs of the keyed topic, streamed, with dropped payloads counted."""
     return parse_key_values_stream(spark, keyed_source(folder), run or MetricRun(run_folder(spark, "key-values")))
 
 
@@ -126,6 +128,7 @@ def smoothed_values(spark: SparkSession, folder: str, run: MetricRun | None = No
 
 
 def final_smoothed_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: number of kept messages and the smoothed state after the last one."""
     pairs = kv.kept_pairs(kv.parse_pairs(distinct_messages(read_topic_batch(spark, folder, KEYED_TOPIC))))
     return kv.final_smoothed_state(pairs)
 

@@ -28,40 +28,49 @@ def parse_pageview_log(spark: SparkSession, folder: str, output: str | None = No
 
 
 def pageview_record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of valid and rejected raw lines."""
     parsed = parse_pageview_lines(read_table(spark, folder, "pageview_lines"))
     return parsed.agg(F.count_if(F.col("reason").isNull()).alias("n_records"),
                       F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))
 
 
 def pageview_first_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first fifteen records in ingest order."""
     return pv.first_records(_log(spark, folder), 15)
 
 
 def page_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest, largest and mean page size."""
     return pv.page_size_stats(_log(spark, folder))
 
 
 def largest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record tied for the largest page size."""
     return pv.largest_pages(_log(spark, folder))
 
 
 def largest_most_popular(spark: SparkSession, folder: str) -> DataFrame:
+    """Among the largest pages, every record tied for the most requests."""
     return pv.largest_most_popular(_log(spark, folder))
 
 
 def top_page_by_size_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The one record with the largest size, then most requests, then lowest line id."""
     return pv.top_record(_log(spark, folder))
 
 
 def longest_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record tied for the longest title, in code points."""
     return pv.longest_titles(_log(spark, folder))
 
 
 def above_average_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose size is above the mean size."""
     return pv.above_average_size(_log(spark, folder))
 
 
 def views_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and records per project."""
     return pv.views_per_project(_log(spark, folder))
 
 
@@ -71,30 +80,37 @@ def top_projects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_prefix_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose title starts with The, and how many of them lie outside en."""
     return pv.title_prefix_counts(_log(spark, folder), "The", "en")
 
 
 def single_view_percentage(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of records with exactly one request."""
     return pv.single_view_percentage(_log(spark, folder))
 
 
 def title_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every title term."""
     return pv.title_term_counts(_log(spark, folder))
 
 
 def unique_term_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct title terms."""
     return pv.unique_term_count(_log(spark, folder))
 
 
 def most_frequent_term(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent title term and its count."""
     return pv.most_frequent_term(_log(spark, folder))
 
 
 def normalized_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with its normalised title."""
     return pv.normalized_titles(_log(spark, folder))
 
 
 def pageviews_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, records and bytes per hour and project, for time-series charts."""
     return pv.pageviews_per_hour(_log(spark, folder))
 
 

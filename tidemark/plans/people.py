@@ -42,24 +42,29 @@ def people_teams_inner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_teams_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person with its team, or nulls when its group names none."""
     return _pair(spark, folder, "left")
 
 
 def people_teams_right(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team with each of its people, or alone."""
     return _pair(spark, folder, "right")
 
 
 def people_teams_full(spark: SparkSession, folder: str) -> DataFrame:
+    """People and teams paired by group id, unmatched of both sides kept."""
     return _pair(spark, folder, "full")
 
 
 def people_with_team(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose group id names a team."""
     people = _people(spark, folder)
     teams = _teams(spark, folder)
     return people.join(teams, people["group_id"] == teams["team_id"], "left_semi").select(*PERSON_COLUMNS)
 
 
 def people_without_team(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose group id names no team or is missing."""
     people = _people(spark, folder)
     teams = _teams(spark, folder)
     return people.join(teams, people["group_id"] == teams["team_id"], "left_anti").select(*PERSON_COLUMNS)
@@ -83,6 +88,7 @@ def people_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_under_20(spark: SparkSession, folder: str) -> DataFrame:
+    """People with a known age below 20."""
     return _people(spark, folder).where(F.col("age") < 20).select(*PERSON_COLUMNS)
 
 
@@ -93,10 +99,12 @@ def people_teenagers_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct person names, compared exactly."""
     return _people(spark, folder).select("name").distinct()
 
 
 def people_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Per name: rows, known ages, mean age and largest id."""
     return _people(spark, folder).groupBy("name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("age").alias("age_count"),
         F.avg("age").alias("avg_age"), F.max("id").alias("max_id"))
@@ -110,6 +118,7 @@ def people_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows bound by name to (name, age, id) with exact whole-number types."""
     return rel.conform(_people(spark, folder), PERSON_RECORD)
 
 

@@ -25,14 +25,17 @@ def lower_and_mark(titles: pd.Series) -> pd.Series:
 
 
 def cut_at_underscores(titles: pd.Series) -> pd.Series:
+    """User splitter: cut a title at underscores."""
     return titles.str.split("_")
 
 
 def non_empty(terms: pd.Series) -> pd.Series:
+    """User filter: keep non-empty terms."""
     return terms.str.len() > 0
 
 
 def add(counts: pd.Series) -> int:
+    """User merge: the sum of counts."""
     return int(counts.sum())
 
 
@@ -50,5 +53,6 @@ def term_counts_with(log: DataFrame, normalize: Callable[[pd.Series], pd.Series]
 
 def user_function_term_counts(spark: SparkSession, folder: str, normalize=lower_and_mark,
                               split=cut_at_underscores, keep=non_empty, merge=add) -> DataFrame:
+    """Title term counts through the four user functions."""
     log = valid_pageviews(read_table(spark, folder, "pageview_lines"))
     return term_counts_with(log, normalize, split, keep, merge)

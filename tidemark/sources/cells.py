@@ -49,4 +49,5 @@ def write_snapshot(cells: DataFrame, path: str) -> None:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A store snapshot written by :func:`write_snapshot`."""
     return spark.read.parquet(path).select(*CELL_COLUMNS)

@@ -67,11 +67,13 @@ def _bounds(*cols: str) -> list[Column]:
 
 
 def edits_per_user(edits: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """Edits per window, user and bot flag; null users and flags are groups of their own."""
     counts = _windowed(edits, duration, "user", "bot").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(*_bounds("user", "bot", "n"))
 
 
 def edits_per_window(edits: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """Edit events per window (events, not distinct articles)."""
     counts = _windowed(edits, duration).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(*_bounds("n"))
 
@@ -99,11 +101,13 @@ def share(bots: Column, non_bots: Column) -> Column:
 
 
 def bot_share(edits: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """Bot and non-bot counts per window with the bot share of flagged edits."""
     counts = bot_counts(edits, duration)
     return counts.withColumn("share", share(F.col("bots"), F.col("non_bots")))
 
 
 def edits_per_id(edits: DataFrame, duration: str = "10 minutes") -> DataFrame:
+    """Messages per window and edit id; a null id is a group of its own."""
     counts = _windowed(edits, duration, "id").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(*_bounds("id", "n"))
 
@@ -176,10 +180,12 @@ def top_editors(edits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def edit_log(edits: DataFrame) -> DataFrame:
+    """Title, event time and log action comment of every message."""
     return edits.select("topic_partition", "msg_offset", "title", "event_time", "log_action_comment")
 
 
 def edit_table(edits: DataFrame) -> DataFrame:
+    """The decoded edit table, one row per message, with the malformed flag."""
     return edits.select("topic_partition", "msg_offset", "msg_time", "title", "user", "bot",
                         "event_time", "id", "malformed")
 

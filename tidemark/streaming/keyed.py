@@ -38,6 +38,7 @@ def parse_pairs(messages: DataFrame) -> DataFrame:
 
 
 def kept_pairs(parsed: DataFrame) -> DataFrame:
+    """The messages whose payload parsed, as flat ``key`` and ``value`` columns."""
     return parsed.where(F.col("pair").isNotNull()).select(
         "topic_partition", "msg_offset", "msg_time", "pair.key", "pair.value")
 

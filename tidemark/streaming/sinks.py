@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def batch_folder(path: str, batch_id: int) -> str:
+    """The folder a sink writes micro-batch ``batch_id`` to."""
     return f"{path}/batch_id={batch_id}"
 
 
