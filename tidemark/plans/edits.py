@@ -19,6 +19,7 @@ from tidemark.session import run_folder
 from tidemark.sources.topics import TopicSource, read_topic, read_topic_batch
 from tidemark.streaming import edits as metrics
 from tidemark.streaming import sinks
+from tidemark.streaming.edits import EDIT_TABLE_SCHEMA
 
 EDIT_TOPIC = "edit_stream"
 
@@ -28,9 +29,26 @@ def edit_source(folder: str) -> TopicSource:
     return TopicSource(folder=folder, table=EDIT_TOPIC)
 
 
-def decoded_edit_stream(spark: SparkSession, source: TopicSource, output_mode: str) -> DataFrame:
-    """Timed, de-duplicated, watermarked edits of the topic for the given output mode."""
-    return metrics.stream_edits(read_topic(spark, source), output_mode)
+def land_decoded_edits(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
+                       redelivery_window: str = "1 hour") -> None:
+    """First hop: decode the topic once into a Parquet edit table, each message once.
+
+    Spark's file sink commits every micro-batch atomically to the table's
+    log, so readers, batch or streaming, never see a partial or repeated batch.
+    """
+    decoded = metrics.decoded_edit_table(read_topic(spark, source), redelivery_window)
+    sinks.run_until_caught_up(
+        decoded.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+
+
+def edit_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The landed edit table as a stream, with its declared schema."""
+    return spark.readStream.schema(EDIT_TABLE_SCHEMA).parquet(table)
+
+
+def read_edit_table(spark: SparkSession, table: str) -> DataFrame:
+    """The landed edit table as a batch (only committed micro-batches)."""
+    return spark.read.schema(EDIT_TABLE_SCHEMA).parquet(table)
 
 
 def decoded_edits(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +70,10 @@ class MetricRun:
     def topic(self) -> str:
         return f"{self.root}/topic"
 
+    @property
+    def edits(self) -> str:
+        return f"{self.root}/edits"
+
     def checkpoint(self, sink: str) -> str:
         return f"{self.root}/checkpoints/{sink}"
 
@@ -60,13 +82,18 @@ def run_snapshot_metric(spark: SparkSession, source: TopicSource,
                         metric: Callable[[DataFrame], DataFrame], run: MetricRun,
                         publish: bool = False) -> DataFrame:
     """Run ``metric`` over the topic: full result to snapshots each trigger, and optionally
-    changed rows as JSON messages to the run's topic folder.  Returns the final snapshot."""
-    result = metric(decoded_edit_stream(spark, source, "complete"))
+    changed rows as JSON messages to the run's topic folder.  Returns the final snapshot.
+
+    The topic is decoded once into the run's edit table; the metric streams
+    from that table.
+    """
+    land_decoded_edits(spark, source, run.edits, run.checkpoint("edits"))
+    result = metric(metrics.metric_input(edit_table_stream(spark, run.edits)))
     sinks.run_until_caught_up(
         result.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(run.snapshots)),
         run.checkpoint("snapshot"))
     if publish:
-        changed = metric(decoded_edit_stream(spark, source, "update"))
+        changed = metric(metrics.metric_input(edit_table_stream(spark, run.edits)))
         sinks.run_until_caught_up(
             changed.writeStream.outputMode("update").foreachBatch(sinks.topic_writer(run.topic)),
             run.checkpoint("topic"))
@@ -114,7 +141,8 @@ def edits_hourly_rollup(spark: SparkSession, folder: str, run: MetricRun | None
     trigger's full minute table, so no chained streaming aggregation is needed.
     """
     run = _run(spark, "edits-hourly-rollup", run)
-    minutes = metrics.edits_per_window(decoded_edit_stream(spark, edit_source(folder), "complete"))
+    land_decoded_edits(spark, edit_source(folder), run.edits, run.checkpoint("edits"))
+    minutes = metrics.edits_per_window(metrics.metric_input(edit_table_stream(spark, run.edits)))
     write_hours = sinks.snapshot_writer(run.snapshots)
 
     def roll(batch: DataFrame, batch_id: int) -> None:
@@ -274,29 +302,18 @@ def parse_edit_stream(spark: SparkSession, folder: str, run: MetricRun | None =
                       redelivery_window: str = "1 hour", source: TopicSource | None = None) -> DataFrame:
     """Decode the topic as a stream into a clean edit table, once per message.
 
-    Each micro-batch writes its decoded rows under its batch id in the edit
-    table and its malformed messages, with their raw text, to a quarantine
-    table; a replayed batch overwrites its own folders, so nothing is
-    written twice.  Returns the edit table.
+    Malformed messages stay in the table flagged, with their raw text, and
+    :func:`quarantined_edits` reads them apart.  Returns the edit table.
     """
-    from tidemark.sources.topics import distinct_messages
-
     run = run or MetricRun(run_folder(spark, "edit-table"))
-    messages = distinct_messages(read_topic(spark, source or edit_source(folder)), redelivery_window)
-    decoded = metrics.decode_payloads(messages)
-    table, quarantine = f"{run.root}/edits", f"{run.root}/quarantine"
+    land_decoded_edits(spark, source or edit_source(folder), run.edits, run.checkpoint("edits"), redelivery_window)
+    return metrics.edit_table(read_edit_table(spark, run.edits))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        metrics.edit_table(batch).write.mode("overwrite").parquet(sinks.batch_folder(table, batch_id))
-        (batch.where(F.col("malformed")).select("topic_partition", "msg_offset", "msg_time", "value")
-         .write.mode("overwrite").parquet(sinks.batch_folder(quarantine, batch_id)))
-        batch.unpersist()
 
-    sinks.run_until_caught_up(decoded.writeStream.outputMode("append").foreachBatch(write),
-                              run.checkpoint("edits"))
-    schema = metrics.edit_table(decoded).schema
-    return sinks.all_batches(spark, table, schema).select(*schema.fieldNames())
+def quarantined_edits(spark: SparkSession, table: str) -> DataFrame:
+    """Malformed messages of a landed edit table with their raw text."""
+    edits = read_edit_table(spark, table)
+    return edits.where(F.col("malformed")).select("topic_partition", "msg_offset", "msg_time", "raw")
 
 
 def stream_edits_to_cells(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
@@ -325,7 +342,7 @@ def late_filtered_minute_counts(spark: SparkSession, source: TopicSource,
     the result is each window's last update.
     """
     run = run or MetricRun(run_folder(spark, "late-edit-filter"))
-    counts = metrics.edits_per_window(decoded_edit_stream(spark, source, "update"))
+    counts = metrics.edits_per_window(metrics.late_dropping_edits(read_topic(spark, source)))
     sinks.run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(sinks.append_writer(f"{run.root}/updates")),
         run.checkpoint("updates"))

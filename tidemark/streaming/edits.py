@@ -3,15 +3,18 @@
 Every metric is a function of a DataFrame of decoded edits (batch or
 streaming) with ``event_time``, ``user``, ``bot``, ``id`` and ``title``.
 Windows are tumbling, epoch-aligned and half-open; empty windows give no
-row.  Streams are prepared by :func:`stream_edits`: a one-minute watermark on
-event time, and redelivered messages removed in the way the output mode
-allows (see there).
+row.  A stream of edits is prepared in two hops: :func:`decoded_edit_table`
+decodes the topic once and removes redelivered copies within a bounded
+window of broker time, and :func:`metric_input` puts the one-minute
+event-time watermark on the landed table for the metrics.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from tidemark.functions.edits import decode_edit
 from tidemark.sources.topics import MESSAGE_KEY, distinct_messages
@@ -36,19 +39,48 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_payloads(distinct_messages(messages))
 
 
-def stream_edits(messages: DataFrame, output_mode: str, watermark: str = WATERMARK) -> DataFrame:
-    """Decoded, timed, de-duplicated edits of a topic stream, behind an event-time watermark.
+# Declared schema of the landed edit table, for streaming reads of it.
+EDIT_TABLE_SCHEMA = StructType([
+    StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType()),
+    StructField("msg_time", TimestampType()), StructField("title", StringType()),
+    StructField("user", StringType()), StructField("bot", BooleanType()),
+    StructField("event_time", TimestampType()), StructField("id", LongType()),
+    StructField("log_action_comment", StringType()), StructField("wiki", StringType()),
+    StructField("malformed", BooleanType()), StructField("raw", StringType()),
+])
 
-    Spark allows one watermark per lineage, so the de-duplication follows the
-    output mode.  For ``complete`` output, which keeps every window and
-    counts late events, copies are removed by exact key state before the
-    watermark.  For ``update`` output, copies are removed within the
-    event-time watermark, so both states stay bounded and late events are
-    dropped with their closed windows.
+EDIT_TABLE_COLUMNS = ["topic_partition", "msg_offset", "msg_time", "title", "user", "bot", "event_time",
+                      "id", "log_action_comment", "wiki", "malformed", "raw"]
+
+
+def decoded_edit_table(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+    """First hop: one decoded row per distinct message; ``raw`` keeps the text of malformed ones.
+
+    On a stream, copies are removed within ``redelivery_window`` of broker
+    time, so the de-duplication state stays bounded.
+    """
+    decoded = decode_payloads(distinct_messages(messages, redelivery_window))
+    return decoded.withColumn("raw", F.when(F.col("malformed"), F.col("value"))).select(*EDIT_TABLE_COLUMNS)
+
+
+def metric_input(edits: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Second hop: edits with a readable event time, behind the event-time watermark when streaming.
+
+    The decoded table holds each message once, so the metrics need no
+    de-duplication and their state is only their windows.
+    """
+    kept = timed(edits)
+    return kept.withWatermark("event_time", watermark) if kept.isStreaming else kept
+
+
+def late_dropping_edits(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Edits straight from the topic for update-mode metrics that drop late events.
+
+    The event-time watermark comes first and copies are removed within it,
+    so an event for a window the watermark has closed is dropped and both
+    states stay bounded.
     """
     edits = timed(decode_payloads(messages))
-    if output_mode == "complete":
-        return edits.dropDuplicates(MESSAGE_KEY).withWatermark("event_time", watermark)
     return edits.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 

@@ -1,9 +1,10 @@
 """The edit-analytics service: one topic feeding windowed metrics to snapshot and topic sinks.
 
-Five metrics are kept as full snapshots (complete mode, late events
-counted) and three publish their changed rows as JSON messages (update mode,
-late events dropped once their window closes).  Each sink is its own
-streaming query with its own checkpoint, so each restarts independently.
+A decoder query lands the topic once as a Parquet edit table (each message
+once).  From it, five metrics are kept as full snapshots (complete mode,
+late events counted) and three publish their changed rows as JSON messages
+(update mode, late events dropped once their window closes).  Each query has
+its own checkpoint, so each restarts independently.
 """
 
 from __future__ import annotations
@@ -50,12 +51,32 @@ class EditAnalyticsService:
     def topic_path(self, name: str) -> str:
         return f"{self.root}/topics/{name}"
 
-    def _edits(self, mode: str) -> DataFrame:
-        return metrics.stream_edits(read_topic(self.spark, self.source), mode)
+    @property
+    def edit_table(self) -> str:
+        return f"{self.root}/edits"
+
+    def _edits(self) -> DataFrame:
+        return metrics.metric_input(self.spark.readStream.schema(metrics.EDIT_TABLE_SCHEMA).parquet(self.edit_table))
+
+    def _decoder(self, catch_up_only: bool) -> StreamingQuery:
+        decoded = metrics.decoded_edit_table(read_topic(self.spark, self.source))
+        writer = (decoded.writeStream.format("parquet").option("path", self.edit_table).outputMode("append")
+                  .option("checkpointLocation", f"{self.root}/checkpoints/edits"))
+        writer = writer.trigger(availableNow=True) if catch_up_only else \
+            writer.trigger(processingTime=self.trigger_interval)
+        return writer.start()
 
     def start(self, catch_up_only: bool = False) -> list[StreamingQuery]:
-        """Start all eight queries; with ``catch_up_only`` they stop once the input is consumed."""
-        queries = []
+        """Start the decoder and all eight metric queries.
+
+        The decoder lands the topic once as a Parquet edit table; every
+        metric streams from that table.  With ``catch_up_only`` the decoder
+        first consumes everything available, then the metrics do.
+        """
+        decoder = self._decoder(catch_up_only)
+        if catch_up_only:
+            decoder.awaitTermination()
+        queries = [decoder]
         plans = [(name, fn, "complete") for name, fn in SNAPSHOT_METRICS.items()] + \
                 [(name, fn, "update") for name, fn in TOPIC_METRICS.items()]
         for name, fn, mode in plans:
@@ -64,7 +85,7 @@ class EditAnalyticsService:
             else:
                 sink = sinks.topic_writer(self.topic_path(name), self.bootstrap_servers, f"edits.{name}")
                 path = f"{self.root}/checkpoints/topic-{name}"
-            writer = (fn(self._edits(mode)).writeStream.outputMode(mode).foreachBatch(sink)
+            writer = (fn(self._edits()).writeStream.outputMode(mode).foreachBatch(sink)
                       .queryName(f"{mode}-{name}-{abs(hash(self.root)) % 10**8}")
                       .option("checkpointLocation", path))
             writer = writer.trigger(availableNow=True) if catch_up_only else \
@@ -86,7 +107,7 @@ class EditAnalyticsService:
         """One row per sink: its name, kind and number of rows (snapshot rows or messages sent)."""
         parts = []
         for name, fn in SNAPSHOT_METRICS.items():
-            schema = fn(self._edits("complete")).schema
+            schema = fn(self._edits()).schema
             snap = sinks.latest_snapshot(self.spark, self.snapshot_path(name), schema)
             parts.append(snap.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("metric"), F.lit("snapshot").alias("sink"), "rows"))
