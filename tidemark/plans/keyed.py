@@ -96,6 +96,7 @@ def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: Metric
     state_schema = spark.createDataFrame([], "key string, state double").schema
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         states = sinks.all_batches(spark, state_root, state_schema).where(F.col("batch_id") < batch_id)
         last = states.agg(F.max("batch_id")).first()[0]
         previous = states.where(F.col("batch_id") == last).select("key", "state") if last is not None else None
@@ -105,6 +106,7 @@ def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: Metric
         merged = new_states if previous is None else \
             previous.join(new_states, "key", "left_anti").unionByName(new_states)
         merged.write.mode("overwrite").parquet(sinks.batch_folder(state_root, batch_id))
+        batch.unpersist()
 
     sinks.run_until_caught_up(pairs.writeStream.outputMode("append").foreachBatch(step), run.checkpoint("smoothed"))
     schema = spark.createDataFrame([], kv.SMOOTHED_SCHEMA).schema

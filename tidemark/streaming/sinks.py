@@ -40,7 +40,9 @@ def topic_writer(path: str | None = None, bootstrap_servers: str | None = None,
     """foreachBatch function publishing each row as one JSON message.
 
     Messages go to a Kafka topic when ``bootstrap_servers`` is given, else to
-    text files (one message per line) under ``path``.
+    text files (one message per line) under ``path``.  The files are written
+    once per batch id; Kafka delivery is at least once, so a replayed batch
+    may send its rows again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
