@@ -73,8 +73,10 @@ def mean_leaderboard(spark: SparkSession, folder: str, run: MetricRun | None = N
     write = sinks.snapshot_writer(run.snapshots)
 
     def board(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         ranked = kv.rank_rows(batch, [F.col("mean").desc(), F.col("key").asc()])
         write(ranked.select(F.col("rank").cast("int").alias("rank"), "key", "mean").orderBy("rank"), batch_id)
+        batch.unpersist()
 
     sinks.run_until_caught_up(means.writeStream.outputMode("complete").foreachBatch(board),
                               run.checkpoint("snapshot"))
