@@ -174,3 +174,9 @@ def test_table_written_as_folder_streams_too(spark, sf0001, scratch):
     from_folder = jobs.edits_per_window(spark, scratch)
     from_file = jobs.edits_per_window(spark, sf0001)
     assert sorted(map(tuple, from_folder.collect())) == sorted(map(tuple, from_file.collect()))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feed_capture_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(jobs.ingest_feed_capture(spark, folder), folder, jobs.FEED_EVENTS_SQL)

@@ -402,3 +402,31 @@ SELECT row_key, 'cf' AS family, qualifier,
 FROM cells WHERE value IS NOT NULL GROUP BY row_key, qualifier
 """
 
+
+# DuckDB statement over ``feed_capture``: blocks end at a blank line, the last
+# (unterminated) block is dropped, comments are skipped, and an event counts
+# when its type is message or absent and it has data lines.
+FEED_EVENTS_SQL = """
+WITH blocks AS (
+  SELECT capture_id, string_split(body, chr(10) || chr(10)) AS b FROM feed_capture
+), ended AS (
+  SELECT capture_id, unnest(b[1:len(b) - 1]) AS block, generate_subscripts(b[1:len(b) - 1], 1) AS block_no
+  FROM blocks
+), parsed AS (
+  SELECT capture_id, block_no,
+         list_filter(string_split(block, chr(10)), lambda l: NOT starts_with(l, ':')) AS lines
+  FROM ended
+), events AS (
+  SELECT capture_id, block_no,
+         list_transform(list_filter(lines, lambda l: starts_with(l, 'event:')),
+                        lambda l: regexp_replace(l, '^event: ?', '')) AS types,
+         list_transform(list_filter(lines, lambda l: starts_with(l, 'data:')),
+                        lambda l: regexp_replace(l, '^data: ?', '')) AS data
+  FROM parsed
+), counted AS (
+  SELECT capture_id, block_no, array_to_string(data, chr(10)) AS payload FROM events
+  WHERE len(data) > 0 AND (len(types) = 0 OR types[-1] = 'message')
+)
+SELECT capture_id, row_number() OVER (PARTITION BY capture_id ORDER BY block_no)::INTEGER AS event_no, payload
+FROM counted
+"""
