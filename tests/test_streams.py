@@ -180,3 +180,19 @@ def test_table_written_as_folder_streams_too(spark, sf0001, scratch):
 def test_feed_capture_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(jobs.ingest_feed_capture(spark, folder), folder, jobs.FEED_EVENTS_SQL)
+
+
+def test_service_runs_continuously_until_stopped(spark, sf0001, scratch):
+    from tidemark.streaming.service import EditAnalyticsService
+    service = EditAnalyticsService(spark, jobs.edit_source(sf0001), f"{scratch}/live", trigger_interval="1 second")
+    queries = service.start()
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert all(q.isActive for q in queries) and len(queries) == 9
+    finally:
+        for query in queries:
+            query.stop()
+    rows = {(r.metric, r.sink): r.rows for r in service.summary().collect()}
+    batch = metrics.edits_per_window(jobs.decoded_edits(spark, sf0001)).count()
+    assert rows[("edits_per_window", "snapshot")] == batch

@@ -76,6 +76,9 @@ class EditAnalyticsService:
         decoder = self._decoder(catch_up_only)
         if catch_up_only:
             decoder.awaitTermination()
+        else:
+            # The metrics read the edit table, so let the decoder create it first.
+            decoder.processAllAvailable()
         queries = [decoder]
         plans = [(name, fn, "complete") for name, fn in SNAPSHOT_METRICS.items()] + \
                 [(name, fn, "update") for name, fn in TOPIC_METRICS.items()]
