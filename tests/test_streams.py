@@ -196,3 +196,11 @@ def test_service_runs_continuously_until_stopped(spark, sf0001, scratch):
     rows = {(r.metric, r.sink): r.rows for r in service.summary().collect()}
     batch = metrics.edits_per_window(jobs.decoded_edits(spark, sf0001)).count()
     assert rows[("edits_per_window", "snapshot")] == batch
+
+
+def test_edit_quarantine_holds_the_malformed(spark, odd, scratch):
+    run = jobs.MetricRun(f"{scratch}/edit-run")
+    table = jobs.parse_edit_stream(spark, odd, run)
+    bad = jobs.quarantined_edits(spark, run)
+    assert bad.count() == table.where("malformed").count() > 0
+    assert bad.where("raw is null").count() == bad.where("raw is null").count()

@@ -74,6 +74,10 @@ class MetricRun:
     def edits(self) -> str:
         return f"{self.root}/edits"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     def checkpoint(self, sink: str) -> str:
         return f"{self.root}/checkpoints/{sink}"
 
@@ -302,18 +306,24 @@ def parse_edit_stream(spark: SparkSession, folder: str, run: MetricRun | None =
                       redelivery_window: str = "1 hour", source: TopicSource | None = None) -> DataFrame:
     """Decode the topic as a stream into a clean edit table, once per message.
 
-    Malformed messages stay in the table flagged, with their raw text, and
-    :func:`quarantined_edits` reads them apart.  Returns the edit table.
+    Malformed messages are flagged in the table and copied, with their raw
+    text, to a quarantine table by a second exactly-once query that streams
+    from the edit table.  Returns the edit table.
     """
     run = run or MetricRun(run_folder(spark, "edit-table"))
     land_decoded_edits(spark, source or edit_source(folder), run.edits, run.checkpoint("edits"), redelivery_window)
+    quarantine = (edit_table_stream(spark, run.edits).where(F.col("malformed"))
+                  .select("topic_partition", "msg_offset", "msg_time", "raw"))
+    sinks.run_until_caught_up(
+        quarantine.writeStream.format("parquet").option("path", run.quarantine).outputMode("append"),
+        run.checkpoint("quarantine"))
     return metrics.edit_table(read_edit_table(spark, run.edits))
 
 
-def quarantined_edits(spark: SparkSession, table: str) -> DataFrame:
-    """Malformed messages of a landed edit table with their raw text."""
-    edits = read_edit_table(spark, table)
-    return edits.where(F.col("malformed")).select("topic_partition", "msg_offset", "msg_time", "raw")
+def quarantined_edits(spark: SparkSession, run: MetricRun) -> DataFrame:
+    """Malformed messages of an edit-table run, with their raw text."""
+    return spark.read.schema("topic_partition int, msg_offset long, msg_time timestamp, raw string") \
+        .parquet(run.quarantine)
 
 
 def stream_edits_to_cells(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tidemark.sources.pageview import parse_pageview_lines, read_parsed_log, val
 from tidemark.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return valid_pageviews(read_table(spark, folder, "pageview_lines"))
 
@@ -24,7 +29,11 @@ def parse_pageview_log(spark: SparkSession, folder: str, output: str | None = No
     """
     output = output or run_folder(spark, "pageview-log")
     write_parsed_log(read_table(spark, folder, "pageview_lines"), output)
-    return read_parsed_log(spark, output)[0]
+    typed, _, counts = read_parsed_log(spark, output)
+    by_status = {row["status"]: row["lines"] for row in counts.collect()}
+    log.info("page-view log %s: %d valid, %d rejected lines", output,
+             by_status.get("valid", 0), by_status.get("rejected", 0))
+    return typed
 
 
 def pageview_record_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,17 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidemark.tables import read_table, read_table_stream
 
 MESSAGE_COLUMNS = ["topic_partition", "msg_offset", "msg_time", "value"]
+
+# Declared schema of a landed topic message.
+MESSAGE_SCHEMA = StructType([
+    StructField("topic_partition", IntegerType()), StructField("msg_offset", LongType()),
+    StructField("msg_time", TimestampType()), StructField("value", StringType()),
+])
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
 
@@ -50,14 +57,12 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         return raw.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
                           F.col("timestamp").alias("msg_time"), F.col("value").cast("string").alias("value"))
     if source.path:
-        schema = (spark.read.option("recursiveFileLookup", "true").parquet(source.path)
-                  .select(*MESSAGE_COLUMNS).schema)
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
         if source.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
         return reader.parquet(source.path).select(*MESSAGE_COLUMNS)
-    return read_table_stream(spark, source.folder, source.table,
-                             source.max_files_per_trigger).select(*MESSAGE_COLUMNS)
+    return read_table_stream(spark, source.folder, source.table, source.max_files_per_trigger,
+                             MESSAGE_SCHEMA).select(*MESSAGE_COLUMNS)
 
 
 def read_topic_batch(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,15 +33,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      schema: StructType | None = None) -> DataFrame:
     """Streaming read of one table: new files landing for it become new micro-batches.
 
     A table written by Spark is a folder of part files and is watched as
     such; a table kept as one file is watched through its folder with a
-    file-name filter.
+    file-name filter.  ``schema`` declares the columns to read; without it
+    they are taken from the table's files.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, path):
