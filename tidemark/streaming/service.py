@@ -71,7 +71,9 @@ class EditAnalyticsService:
 
         The decoder lands the topic once as a Parquet edit table; every
         metric streams from that table.  With ``catch_up_only`` the decoder
-        first consumes everything available, then the metrics do.
+        first consumes everything available, then the metrics do.  The metrics
+        start once the decoder has landed the topic's current messages, so
+        the topic should hold at least one message when the service starts.
         """
         decoder = self._decoder(catch_up_only)
         if catch_up_only:
