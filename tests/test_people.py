@@ -104,3 +104,13 @@ def test_join_large_strategies(spark, capsys):
         assert joined.count() == 50
         joined.explain()
         assert node in capsys.readouterr().out
+
+
+def test_shuffle_sizing_and_checkpoint_root(spark):
+    from tidemark.session import checkpoint_root, run_folder, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
+    first, second = run_folder(spark, "x"), run_folder(spark, "x")
+    assert first != second and first.startswith(root)
