@@ -124,3 +124,19 @@ def test_state_store_variant_resumes(spark, scratch):
     _land(spark, landing, 1, rows[2:])
     got = {r.msg_offset: r.smoothed for r in jobs.smoothed_values_with_state(spark, source, run).collect()}
     assert [got[i] for i in range(5)] == sequential(values)
+
+
+def test_bursts_are_cut_into_several_chunks(spark):
+    base = dt.datetime(2026, 3, 3, 9)
+    steady = [(0, i, base + dt.timedelta(seconds=3.6 * i), "hot", 1.0) for i in range(1000)]
+    burst = [(1, i, base + dt.timedelta(minutes=30, milliseconds=5 * i), "hot", 2.0) for i in range(2000)]
+    pairs = spark.createDataFrame(steady + burst,
+                                  "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
+    sizes = [r["count"] for r in kv.arrival_chunks(pairs, chunk_rows=100).groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 600
+    rows, _ = kv.smooth_scan(pairs, chunk_rows=100)
+    got = {(r.topic_partition, r.msg_offset): r.smoothed for r in rows.collect()}
+    s = 0.0
+    for r in sorted(steady + burst, key=lambda r: (r[2], r[0], r[1])):
+        s = (s + r[4]) / 2
+        assert abs(got[(r[0], r[1])] - s) <= 1e-12

@@ -124,31 +124,54 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", max_rows:
         name, F.col(name).cast("int")).drop("_sorted_id")
 
 
+def arrival_chunks(pairs: DataFrame, chunk_rows: int = 1_000_000, fineness: int = 64,
+                   broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Add ``_chunk``: consecutive runs of about ``chunk_rows`` of each key's messages in arrival order.
+
+    Each key's messages are counted in time buckets ``fineness`` times finer
+    than a chunk of the busiest key would be; a running count over those
+    buckets closes a chunk every ``chunk_rows`` messages, so a burst is cut
+    into several chunks unless it falls within one fine bucket.  The bucket
+    to chunk mapping is small and joins back by broadcast when a count
+    proves it holds at most ``broadcast_rows`` rows.
+    """
+    micros = F.unix_micros("msg_time")
+    lo, hi = pairs.agg(F.min(micros), F.max(micros)).first()
+    if lo is None:
+        return pairs.withColumn("_chunk", F.lit(None).cast("long"))
+    busiest = pairs.groupBy("key").count().agg(F.max("count")).first()[0]
+    chunks = max(1, -(-busiest // chunk_rows))
+    width = max(1, -(-(hi - lo + 1) // (chunks * fineness)))
+    bucketed = pairs.withColumn("_fine", F.floor((micros - F.lit(lo)) / F.lit(width)))
+    counts = bucketed.groupBy("key", "_fine").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("key").orderBy("_fine")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    mapping = counts.select("key", "_fine", F.floor(F.coalesce(earlier, F.lit(0)) / F.lit(chunk_rows))
+                            .alias("_chunk"))
+    small = mapping.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return bucketed.join(F.broadcast(mapping) if small else mapping, ["key", "_fine"]).drop("_fine")
+
+
 def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, chunk_rows: int = 1_000_000,
                 window: int = SMOOTHING_WINDOW) -> tuple[DataFrame, DataFrame]:
     """Exponential smoothing of every message, distributed: ``(rows with smoothed, final state per key)``.
 
     ``state = (state + v) / 2`` is a linear recurrence, so it splits into
-    chunks.  Each key's messages are cut into time chunks sized so that even
-    the busiest key has about ``chunk_rows`` per chunk; within a chunk the
-    fold runs from 0 over a ``window``-row frame; the state entering each
-    chunk is a fold over the preceding chunks' summaries; and a message's
-    value is its in-chunk fold plus the entering state halved once per
-    message so far.  ``initial`` holds ``(key, state)`` to continue from
-    (0 otherwise).  Contributions older than ``window`` messages or chunks
-    weigh at most 2**-64 and are dropped.
+    chunks.  Each key's messages are cut into runs of about ``chunk_rows``
+    in arrival order (:func:`arrival_chunks`); within a chunk the fold runs
+    from 0 over a ``window``-row frame; the state entering each chunk is a
+    fold over the preceding chunks' summaries; and a message's value is its
+    in-chunk fold plus the entering state halved once per message so far.
+    ``initial`` holds ``(key, state)`` to continue from (0 otherwise).
+    Contributions older than ``window`` messages or chunks weigh at most
+    2**-64 and are dropped.
     """
-    micros = F.unix_micros("msg_time")
-    lo, hi = pairs.agg(F.min(micros), F.max(micros)).first()
-    empty_states = pairs.sparkSession.createDataFrame([], "key string, state double")
-    if lo is None:
+    if pairs.isEmpty():
+        empty_states = pairs.sparkSession.createDataFrame([], "key string, state double")
         return pairs.withColumn("smoothed", F.lit(None).cast("double")), empty_states
-    busiest = pairs.groupBy("key").count().agg(F.max("count")).first()[0]
-    chunks = max(1, -(-busiest // chunk_rows))
-    width = max(1, -(-(hi - lo + 1) // chunks))
+    chunked = arrival_chunks(pairs, chunk_rows)
     in_chunk = Window.partitionBy("key", "_chunk").orderBy(*ARRIVAL)
-    rows = (pairs.withColumn("_chunk", F.floor((micros - F.lit(lo)) / F.lit(width)))
-            .withColumn("_rank", F.row_number().over(in_chunk))
+    rows = (chunked.withColumn("_rank", F.row_number().over(in_chunk))
             .withColumn("_local", smooth_fold(F.collect_list("value").over(in_chunk.rowsBetween(-(window - 1), 0)))))
     summary = rows.groupBy("key", "_chunk").agg(F.count(F.lit(1)).alias("_len"),
                                                 F.max_by("_local", "_rank").alias("_fold"))
