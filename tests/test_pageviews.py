@@ -22,6 +22,7 @@ CASES = [
     (jobs.single_view_percentage, jobs.SINGLE_VIEW_PERCENTAGE_SQL),
     (jobs.title_term_counts, jobs.TITLE_TERM_COUNTS_SQL),
     (jobs.unique_term_count, jobs.UNIQUE_TERM_COUNT_SQL),
+    (jobs.top_terms_per_project, jobs.TOP_TERMS_PER_PROJECT_SQL),
     (jobs.most_frequent_term, jobs.MOST_FREQUENT_TERM_SQL),
     (jobs.normalized_titles, jobs.NORMALIZED_TITLES_SQL),
     (jobs.pageviews_per_hour, jobs.PAGEVIEWS_PER_HOUR_SQL),
@@ -106,3 +107,9 @@ def test_parsed_log_quarantine_and_counts(spark, odd, scratch):
     assert by_status["valid"] == typed.count()
     assert by_status["valid"] + by_status["rejected"] == read_table(spark, odd, "pageview_lines").count()
     assert quarantine.where("reason is null or line_id is null").count() == 0
+
+
+def test_top_terms_rank_filter_runs_before_the_shuffle(spark, sf001, capsys):
+    jobs.top_terms_per_project(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("WindowGroupLimit") >= 2

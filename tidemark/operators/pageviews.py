@@ -99,6 +99,19 @@ def title_term_counts(log: DataFrame) -> DataFrame:
     return title_terms_exploded(log).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def top_terms_per_project(log: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent title terms of every project (ties by term), ranked.
+
+    Term counts are partial aggregates; the per-project rank filter is
+    applied within each task before the shuffle, so a project with a huge
+    vocabulary sends at most ``k`` terms per task.
+    """
+    counts = (log.select("project", F.explode(title_terms(F.col("title"))).alias("term"))
+              .groupBy("project", "term").agg(F.count(F.lit(1)).alias("n")))
+    rank = F.row_number().over(Window.partitionBy("project").orderBy(F.desc("n"), F.asc("term")))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("project", "rank", "term", "n")
+
+
 def unique_term_count(log: DataFrame) -> DataFrame:
     """Number of distinct title terms."""
     return title_terms_exploded(log).agg(F.count_distinct("term").alias("n_terms"))

@@ -103,6 +103,11 @@ def title_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pv.title_term_counts(_log(spark, folder))
 
 
+def top_terms_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent title terms of every project."""
+    return pv.top_terms_per_project(_log(spark, folder), 5)
+
+
 def unique_term_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct title terms."""
     return pv.unique_term_count(_log(spark, folder))
@@ -211,6 +216,16 @@ TITLE_TERM_COUNTS_SQL = VALID_PAGEVIEWS_SQL + """
 SELECT term, count(*)::BIGINT AS n FROM terms GROUP BY term
 """
 
+TOP_TERMS_PER_PROJECT_SQL = VALID_PAGEVIEWS_SQL + """
+, project_terms AS (
+  SELECT project, unnest(regexp_extract_all(lower(title), '[a-z0-9]+')) AS term FROM pageviews
+)
+SELECT project, row_number() OVER (PARTITION BY project ORDER BY count(*) DESC, term)::INTEGER AS rank,
+       term, count(*)::BIGINT AS n
+FROM project_terms GROUP BY project, term
+QUALIFY rank <= 5
+"""
+
 UNIQUE_TERM_COUNT_SQL = VALID_PAGEVIEWS_SQL + """
 SELECT count(DISTINCT term)::BIGINT AS n_terms FROM terms
 """
