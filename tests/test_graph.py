@@ -27,6 +27,7 @@ def test_matches_duckdb(spark, request, which, job, sql):
 
 
 def _social(spark):
+    # A made-up social graph for the test, with a parallel edge 2 -> 1.
     vertices = spark.createDataFrame(
         [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42),
          (5, "Ed", 55), (6, "Fran", 50), (7, "Alex", 55)], "id long, name string, age int")

@@ -33,6 +33,7 @@ def test_matches_duckdb(spark, request, which, job, sql):
 
 
 def _people(spark):
+    # Made-up person records for the test.
     rows = [(1, "Michael", 15, 12), (2, "Andy", 30, 15), (3, "Justin", 19, 20),
             (4, "Andy", 12, 15), (5, "Jim", 19, 20), (6, "Andy", 12, 10)]
     return spark.createDataFrame(rows, "seq long, name string, age long, id long")
