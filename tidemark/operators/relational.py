@@ -50,17 +50,18 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def dense_positions(df: DataFrame, order: str, rows_per_bucket: int = 1_000_000,
-                    position: str = "pos") -> DataFrame:
+                    position: str = "pos", fineness: int = 16) -> DataFrame:
     """Add ``position``: 1, 2, 3, ... in ascending order of the unique numeric column ``order``.
 
-    Rows are cut into ranges of ``order``; a small table of range sizes gives
-    each range its offset, and rows are numbered within their range.  No task
-    sees more than one range.
+    Rows are cut into equal-width ranges of ``order``, ``fineness`` times
+    more than ``rows_per_bucket`` would need, so values that cluster still
+    spread over several ranges; a small table of range sizes gives each range
+    its offset, and rows are numbered within their range.
     """
     lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if not n:
         return df.withColumn(position, F.lit(None).cast("long"))
-    ranges = max(1, math.ceil(n / rows_per_bucket))
+    ranges = max(1, math.ceil(n / rows_per_bucket)) * max(1, fineness)
     width = max(1, math.ceil((hi - lo + 1) / ranges))
     bucketed = df.withColumn("_range", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
