@@ -140,3 +140,19 @@ def test_bursts_are_cut_into_several_chunks(spark):
     for r in sorted(steady + burst, key=lambda r: (r[2], r[0], r[1])):
         s = (s + r[4]) / 2
         assert abs(got[(r[0], r[1])] - s) <= 1e-12
+
+
+def test_running_mean_resumes_and_counts_drops(spark, sf001, scratch):
+    import os
+    msgs = spark.read.parquet(os.path.join(sf001, "keyed_messages.parquet"))
+    cut = msgs.approxQuantile("msg_offset", [0.5], 0.0)[0]
+    msgs.where(F.col("msg_offset") <= cut).coalesce(1).write.parquet(f"{scratch}/landing/a")
+    run, source = MetricRun(f"{scratch}/run"), TopicSource(path=f"{scratch}/landing", max_files_per_trigger=1)
+    jobs.running_mean(spark, sf001, run, source=source)
+    msgs.where(F.col("msg_offset") > cut).coalesce(1).write.parquet(f"{scratch}/landing/b")
+    assert_same_rows(jobs.running_mean(spark, sf001, run, source=source), sf001, jobs.RUNNING_MEAN_SQL)
+    parse_run = MetricRun(f"{scratch}/parse")
+    kept = jobs.parse_key_values(spark, sf001, parse_run).count()
+    totals = jobs.dropped_payloads(spark, parse_run).first()
+    distinct = msgs.select("topic_partition", "msg_offset").distinct().count()
+    assert totals.kept == kept and totals.kept + totals.dropped == distinct and totals.dropped > 0

@@ -204,3 +204,16 @@ def test_edit_quarantine_holds_the_malformed(spark, odd, scratch):
     bad = jobs.quarantined_edits(spark, run)
     assert bad.count() == table.where("malformed").count() > 0
     assert bad.where("raw is null").count() == bad.where("raw is null").count()
+
+
+def test_edit_cells_resume_across_a_stop(spark, sf001, scratch):
+    _land_table_in_slices(spark, sf001, f"{scratch}/all", slices=3)
+    parts = sorted(os.listdir(f"{scratch}/all"))
+    landing, run = f"{scratch}/landing", jobs.MetricRun(f"{scratch}/run")
+    source = TopicSource(path=landing, max_files_per_trigger=1)
+    os.makedirs(landing)
+    os.rename(f"{scratch}/all/{parts[0]}", f"{landing}/{parts[0]}")
+    jobs.stream_edits_to_cells(spark, sf001, run, source=source)
+    for name in parts[1:]:
+        os.rename(f"{scratch}/all/{name}", f"{landing}/{name}")
+    assert_same_rows(jobs.stream_edits_to_cells(spark, sf001, run, source=source), sf001, jobs.EDIT_CELLS_SQL)

@@ -326,7 +326,8 @@ def quarantined_edits(spark: SparkSession, run: MetricRun) -> DataFrame:
         .parquet(run.quarantine)
 
 
-def stream_edits_to_cells(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+def stream_edits_to_cells(spark: SparkSession, folder: str, run: MetricRun | None = None,
+                          source: TopicSource | None = None) -> DataFrame:
     """Store every decoded edit's fields as cells keyed by edit id, as the stream arrives.
 
     Each micro-batch appends its cell versions under its batch id (a replay
@@ -334,7 +335,7 @@ def stream_edits_to_cells(spark: SparkSession, folder: str, run: MetricRun | Non
     version of every cell.
     """
     run = run or MetricRun(run_folder(spark, "edit-cells"))
-    decoded = metrics.decode_payloads(read_topic(spark, edit_source(folder)))
+    decoded = metrics.decode_payloads(read_topic(spark, source or edit_source(folder)))
     cells = metrics.edit_cells(decoded)
     store = f"{run.root}/cells"
     sinks.run_until_caught_up(

@@ -56,10 +56,11 @@ def dropped_payloads(spark: SparkSession, run: MetricRun) -> DataFrame:
     return counts.agg(F.sum("kept").alias("kept"), F.sum("dropped").alias("dropped"))
 
 
-def running_mean(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+def running_mean(spark: SparkSession, folder: str, run: MetricRun | None = None,
+                 source: TopicSource | None = None) -> DataFrame:
     """Per-key mean of all values, the full result written at every trigger."""
     run = run or MetricRun(run_folder(spark, "running-mean"))
-    means = kv.running_mean(kv.kept_pairs(pair_stream(spark, keyed_source(folder))))
+    means = kv.running_mean(kv.kept_pairs(pair_stream(spark, source or keyed_source(folder))))
     sinks.run_until_caught_up(
         means.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(run.snapshots)),
         run.checkpoint("snapshot"))
