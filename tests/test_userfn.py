@@ -35,3 +35,14 @@ def test_reduce_by_key_and_map_rows(spark):
     assert kept.count() == 3
     upper = userfn.scalar_udf(lambda s: s.str.upper(), "string")
     assert df.where(F.col("k").isNotNull()).select(upper("k")).distinct().count() == 2
+
+
+def test_flat_map_rows_emits_many_per_record(spark):
+    df = spark.createDataFrame([("a b c",), ("",), ("d",)], "line string")
+
+    def words(batch):
+        rows = [(w,) for line in batch["line"] for w in line.split()]
+        return pd.DataFrame(rows, columns=["word"])
+
+    got = sorted(r.word for r in userfn.flat_map_rows(df, words, "word string").collect())
+    assert got == ["a", "b", "c", "d"]
