@@ -156,3 +156,21 @@ def test_running_mean_resumes_and_counts_drops(spark, sf001, scratch):
     totals = jobs.dropped_payloads(spark, parse_run).first()
     distinct = msgs.select("topic_partition", "msg_offset").distinct().count()
     assert totals.kept == kept and totals.kept + totals.dropped == distinct and totals.dropped > 0
+
+
+@pytest.mark.parametrize("alpha", [0.5, 0.2, 1.0])
+def test_any_factor_and_start_match_sequential_fold(spark, alpha):
+    base = dt.datetime(2026, 3, 3, 9)
+    rows = [(i % 2, i, base + dt.timedelta(milliseconds=250 * i), "k" if i % 4 else "j", float((i * 31) % 26))
+            for i in range(1200)]
+    pairs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
+    got_rows, states = kv.smooth_scan(pairs, chunk_rows=53, alpha=alpha, start_state=7.0)
+    got = {(r.topic_partition, r.msg_offset): r.smoothed for r in got_rows.collect()}
+    finals = {r.key: r.smoothed for r in kv.final_smoothed_state(pairs, alpha=alpha, initial=7.0).collect()}
+    for key in ("j", "k"):
+        s = 7.0
+        for r in sorted((r for r in rows if r[3] == key), key=lambda r: (r[2], r[0], r[1])):
+            s = s * (1 - alpha) + r[4] * alpha
+            assert abs(got[(r[0], r[1])] - s) <= 1e-9
+        assert abs(finals[key] - s) <= 1e-9
+    assert kv.smoothing_window(0.5) == 64 and kv.smoothing_window(1.0) == 1

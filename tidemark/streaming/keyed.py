@@ -7,6 +7,8 @@ do not parse are dropped and counted.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +21,13 @@ from tidemark.functions.text import decimal_value
 
 ARRIVAL = ["msg_time", "topic_partition", "msg_offset"]
 
-# Values folded per key in the batch smoothing; older state weighs at most
-# 2**-64 of its value, below double precision.
-SMOOTHING_WINDOW = 64
+def smoothing_window(alpha: float) -> int:
+    """Messages after which older state weighs at most 2**-64 at smoothing factor ``alpha``."""
+    if not 0 < alpha <= 1:
+        raise ValueError("alpha must be in (0, 1]")
+    if alpha == 1:
+        return 1
+    return max(1, math.ceil(64 / -math.log2(1 - alpha)))
 
 
 def key_value(value: Column) -> Column:
@@ -54,41 +60,49 @@ def running_mean(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
 
 
-def smooth_fold(values: Column, start: Column | float = 0.0) -> Column:
-    """Fold ``state = (state + v) / 2`` over an array of values, from ``start``."""
+def smooth_fold(values: Column, start: Column | float = 0.0, alpha: float = 0.5) -> Column:
+    """Fold ``state = (1 - alpha) * state + alpha * v`` over an array of values, from ``start``.
+
+    At ``alpha = 0.5`` this is ``(state + v) / 2`` exactly.
+    """
     start = start if isinstance(start, Column) else F.lit(float(start))
-    return F.aggregate(values, start, lambda acc, v: (acc + v) / 2)
+    keep, take = F.lit(1.0 - alpha), F.lit(float(alpha))
+    return F.aggregate(values, start, lambda acc, v: acc * keep + v * take)
 
 
-def final_smoothed_state(pairs: DataFrame, window: int = SMOOTHING_WINDOW) -> DataFrame:
+def final_smoothed_state(pairs: DataFrame, alpha: float = 0.5, initial: float = 0.0) -> DataFrame:
     """Per key: number of values and the smoothed state after the last one, in arrival order.
 
-    Only a key's last ``window`` values can move its final state within
-    double precision, so each key keeps those: the row-number filter is
-    applied per task before the shuffle, and a key holding a large share of
-    the stream sends at most ``window`` rows from each task.
+    Only a key's last :func:`smoothing_window` values can move its final
+    state within double precision, so each key keeps those: the row-number
+    filter is applied per task before the shuffle, and a key holding a large
+    share of the stream sends at most that many rows from each task.  Keys
+    with no more values than that fold from ``initial``.
     """
+    window = smoothing_window(alpha)
     newest_first = Window.partitionBy("key").orderBy(*[F.col(c).desc() for c in ARRIVAL])
     tail = pairs.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= window)
     folded = tail.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col("value"))), False)
                                      .alias("_tail"))
-    states = folded.select("key", smooth_fold(F.transform("_tail", lambda t: t["value"])).alias("smoothed"))
     counts = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(states, "key").select("key", "n", "smoothed")
+    start = F.when(F.col("n") <= window, F.lit(float(initial))).otherwise(F.lit(0.0))
+    return counts.join(folded, "key").select(
+        "key", "n", smooth_fold(F.transform("_tail", lambda t: t["value"]), start, alpha).alias("smoothed"))
 
 
 SMOOTHED_SCHEMA = "topic_partition int, msg_offset long, key string, value double, smoothed double"
 SMOOTHING_STATE = "state double, seen long"
 
 
-def _smooth_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _smooth_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                  alpha: float = 0.5, start: float = 0.0) -> Iterator[pd.DataFrame]:
     """One key's messages of one micro-batch, in arrival order, continuing from its saved state."""
-    s, seen = (state.get[0], state.get[1]) if state.exists else (0.0, 0)
+    s, seen = (state.get[0], state.get[1]) if state.exists else (start, 0)
     frame = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
     values = frame["value"].to_numpy(dtype=float)
     out = np.empty(len(values))
     for i, v in enumerate(values):
-        s = (s + v) / 2
+        s = s * (1.0 - alpha) + v * alpha
         out[i] = s
     state.update((s, seen + len(values)))
     yield pd.DataFrame({"topic_partition": frame["topic_partition"].to_numpy(),
@@ -96,14 +110,15 @@ def _smooth_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                         "key": frame["key"].to_numpy(), "value": values, "smoothed": out})
 
 
-def smoothed_values(pairs: DataFrame) -> DataFrame:
+def smoothed_values(pairs: DataFrame, alpha: float = 0.5, start: float = 0.0) -> DataFrame:
     """Per key, the smoothed state after every message; keyed state lives in the state store.
 
     On a stream each micro-batch continues from the state the checkpoint
     holds, so a restarted query carries on exactly where it stopped.
     """
+    smooth_fixed = functools.partial(_smooth_group, alpha=alpha, start=start)
     return pairs.groupBy("key").applyInPandasWithState(
-        _smooth_group, SMOOTHED_SCHEMA, SMOOTHING_STATE, "append", GroupStateTimeout.NoTimeout)
+        smooth_fixed, SMOOTHED_SCHEMA, SMOOTHING_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", max_rows: int = 1_000_000) -> DataFrame:
@@ -153,7 +168,7 @@ def arrival_chunks(pairs: DataFrame, chunk_rows: int = 1_000_000, fineness: int
 
 
 def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, chunk_rows: int = 1_000_000,
-                window: int = SMOOTHING_WINDOW) -> tuple[DataFrame, DataFrame]:
+                alpha: float = 0.5, start_state: float = 0.0) -> tuple[DataFrame, DataFrame]:
     """Exponential smoothing of every message, distributed: ``(rows with smoothed, final state per key)``.
 
     ``state = (state + v) / 2`` is a linear recurrence, so it splits into
@@ -162,17 +177,21 @@ def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, chunk_rows:
     from 0 over a ``window``-row frame; the state entering each chunk is a
     fold over the preceding chunks' summaries; and a message's value is its
     in-chunk fold plus the entering state halved once per message so far.
-    ``initial`` holds ``(key, state)`` to continue from (0 otherwise).
-    Contributions older than ``window`` messages or chunks weigh at most
-    2**-64 and are dropped.
+    ``initial`` holds ``(key, state)`` to continue from (``start_state``
+    otherwise).  With factor ``alpha`` the state decays by ``1 - alpha`` per
+    message; contributions older than :func:`smoothing_window` messages or
+    chunks weigh at most 2**-64 and are dropped.
     """
+    window = smoothing_window(alpha)
+    decay = F.lit(1.0 - alpha)
     if pairs.isEmpty():
         empty_states = pairs.sparkSession.createDataFrame([], "key string, state double")
         return pairs.withColumn("smoothed", F.lit(None).cast("double")), empty_states
     chunked = arrival_chunks(pairs, chunk_rows)
     in_chunk = Window.partitionBy("key", "_chunk").orderBy(*ARRIVAL)
     rows = (chunked.withColumn("_rank", F.row_number().over(in_chunk))
-            .withColumn("_local", smooth_fold(F.collect_list("value").over(in_chunk.rowsBetween(-(window - 1), 0)))))
+            .withColumn("_local", smooth_fold(F.collect_list("value").over(in_chunk.rowsBetween(-(window - 1), 0)),
+                                              0.0, alpha)))
     summary = rows.groupBy("key", "_chunk").agg(F.count(F.lit(1)).alias("_len"),
                                                 F.max_by("_local", "_rank").alias("_fold"))
     if initial is not None:
@@ -181,13 +200,14 @@ def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, chunk_rows:
         summary = summary.withColumn("_init", F.lit(None).cast("double"))
     by_chunk = Window.partitionBy("key").orderBy("_chunk")
     before = F.collect_list(F.struct("_len", "_fold")).over(by_chunk.rowsBetween(-window, -1))
-    start = F.when(F.row_number().over(by_chunk) <= window + 1, F.coalesce("_init", F.lit(0.0))).otherwise(F.lit(0.0))
+    first_chunks = F.row_number().over(by_chunk) <= window + 1
+    start = F.when(first_chunks, F.coalesce("_init", F.lit(float(start_state)))).otherwise(F.lit(0.0))
     carried = summary.withColumn("_carry", F.aggregate(
-        before, start, lambda acc, c: acc * F.pow(F.lit(2.0), -c["_len"]) + c["_fold"]))
+        before, start, lambda acc, c: acc * F.pow(decay, c["_len"]) + c["_fold"]))
     out = (rows.join(carried.select("key", "_chunk", "_carry"), ["key", "_chunk"])
-           .withColumn("smoothed", F.col("_local") + F.col("_carry") * F.pow(F.lit(2.0), -F.col("_rank")))
+           .withColumn("smoothed", F.col("_local") + F.col("_carry") * F.pow(decay, F.col("_rank")))
            .drop("_chunk", "_rank", "_local", "_carry"))
     last = carried.groupBy("key").agg(F.max_by(F.struct("_carry", "_len", "_fold"), "_chunk").alias("_l"))
-    states = last.select("key", (F.col("_l._carry") * F.pow(F.lit(2.0), -F.col("_l._len")) + F.col("_l._fold"))
+    states = last.select("key", (F.col("_l._carry") * F.pow(decay, F.col("_l._len")) + F.col("_l._fold"))
                          .alias("state"))
     return out, states
