@@ -115,3 +115,17 @@ def test_shuffle_sizing_and_checkpoint_root(spark):
     assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
     first, second = run_folder(spark, "x"), run_folder(spark, "x")
     assert first != second and first.startswith(root)
+
+
+def test_partitioned_moving_average_with_a_hot_key(spark):
+    rows = [("hot" if i % 3 else f"k{i % 4}", i * 5 + (i % 2), float(i % 11) if i % 7 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t long, v double")
+    got = {(r.g, r.t): r.m for r in rel.moving_average(df, "v", "t", 2, 1, "m", rows_per_bucket=9,
+                                                         partition=("g",)).collect()}
+    assert len(got) == 400
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: r[1])
+        for i, (_, t, _) in enumerate(ordered):
+            frame = [v for _, _, v in ordered[max(0, i - 2): i + 2] if v is not None]
+            want = sum(frame) / len(frame) if frame else None
+            assert (got[(key, t)] is None and want is None) or abs(got[(key, t)] - want) < 1e-9

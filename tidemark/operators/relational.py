@@ -50,43 +50,50 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def dense_positions(df: DataFrame, order: str, rows_per_bucket: int = 1_000_000,
-                    position: str = "pos", fineness: int = 16) -> DataFrame:
-    """Add ``position``: 1, 2, 3, ... in ascending order of the unique numeric column ``order``.
-
-    Rows are cut into equal-width ranges of ``order``, ``fineness`` times
-    more than ``rows_per_bucket`` would need, so values that cluster still
-    spread over several ranges; a small table of range sizes gives each range
-    its offset, and rows are numbered within their range.
+                    position: str = "pos", fineness: int = 16, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``position``: 1, 2, 3, ... in ascending order of the numeric column ``order`` within ``keys``.
+
+    ``order`` must be unique within each key.  Rows are cut into equal-width
+    ranges of ``order``, ``fineness`` times more than ``rows_per_bucket``
+    would need, so values that cluster still spread over several ranges; a
+    small table of (key, range) sizes gives each range its offset within its
+    key, and rows are numbered within their range.  A key holding most of the
+    rows is therefore numbered by many tasks.
     """
+    keys = list(keys)
     lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if not n:
         return df.withColumn(position, F.lit(None).cast("long"))
     ranges = max(1, math.ceil(n / rows_per_bucket)) * max(1, fineness)
     width = max(1, math.ceil((hi - lo + 1) / ranges))
     bucketed = df.withColumn("_range", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
-    sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    sizes = bucketed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
     numbered = bucketed.withColumn("_rn", within)
-    offsets = F.broadcast(offsets) if ranges <= BROADCAST_ROW_LIMIT else offsets
-    return (numbered.join(offsets, "_range")
+    small = offsets.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return (numbered.join(F.broadcast(offsets) if small else offsets, [*keys, "_range"])
             .withColumn(position, (F.col("_offset") + F.col("_rn")).cast("long"))
             .drop("_range", "_rn", "_offset"))
 
 
 def moving_average(df: DataFrame, value: str, order: str, before: int = 1, after: int = 1,
-                   result: str = "avg_value", rows_per_bucket: int = 1_000_000) -> DataFrame:
+                   result: str = "avg_value", rows_per_bucket: int = 1_000_000,
+                   partition: tuple[str, ...] = ()) -> DataFrame:
     """Mean of the non-null ``value`` over the rows from ``before`` rows back to ``after`` ahead.
 
-    Rows are taken in ascending ``order`` (unique) over the whole table; the
-    frame shrinks at both ends.  Rows are numbered densely, cut into buckets
-    of ``rows_per_bucket`` positions, and each bucket also receives copies of
-    the ``before`` last rows of the bucket ahead of it and the ``after`` first
-    rows of the one after it, so the window runs per bucket.
+    Rows are taken in ascending ``order`` (unique within ``partition``) over
+    the whole table, or within each ``partition`` key; the frame shrinks at
+    both ends.  Rows are numbered densely, cut into buckets of
+    ``rows_per_bucket`` positions, and each bucket also receives copies of
+    the ``before`` last rows of the bucket ahead of it and the ``after``
+    first rows of the one after it, so the window runs per bucket and no
+    task holds a whole key.
     """
+    keys = list(partition)
     size = max(rows_per_bucket, before + after, 1)
-    numbered = dense_positions(df, order, rows_per_bucket=size, position="_pos")
+    numbered = dense_positions(df, order, rows_per_bucket=size, position="_pos", keys=tuple(keys))
     slot = (F.col("_pos") - 1) % size
     home = F.floor((F.col("_pos") - 1) / size)
     # Every row goes to its own bucket; the first ``after`` rows of a bucket
@@ -96,7 +103,7 @@ def moving_average(df: DataFrame, value: str, order: str, before: int = 1, after
         F.when(slot < after, F.struct((home - 1).alias("b"), F.lit(True).alias("c"))),
         F.when(slot >= size - before, F.struct((home + 1).alias("b"), F.lit(True).alias("c"))))
     rows = numbered.select("*", F.explode(F.filter(places, lambda p: p.isNotNull())).alias("_place"))
-    frame = Window.partitionBy("_place.b").orderBy("_pos").rowsBetween(-before, after)
+    frame = Window.partitionBy(*keys, "_place.b").orderBy("_pos").rowsBetween(-before, after)
     return (rows.withColumn(result, F.avg(value).over(frame))
             .where(~F.col("_place.c")).drop("_place", "_pos"))
 
