@@ -174,3 +174,12 @@ def test_any_factor_and_start_match_sequential_fold(spark, alpha):
             assert abs(got[(r[0], r[1])] - s) <= 1e-9
         assert abs(finals[key] - s) <= 1e-9
     assert kv.smoothing_window(0.5) == 64 and kv.smoothing_window(1.0) == 1
+
+
+def test_fail_mode_names_the_message(spark):
+    # Made-up messages for the test, one broken on purpose.
+    msgs = spark.createDataFrame([(0, 1, dt.datetime(2026, 3, 3, 9), "a,1"), (0, 2, dt.datetime(2026, 3, 3, 9), "b;2")],
+                                 "topic_partition int, msg_offset long, msg_time timestamp, value string")
+    assert kv.kept_pairs(kv.parse_pairs(msgs)).count() == 1
+    with pytest.raises(Exception, match="partition 0 offset 2"):
+        kv.kept_pairs(kv.parse_pairs(msgs), on_error="fail").collect()

@@ -129,3 +129,9 @@ def test_partitioned_moving_average_with_a_hot_key(spark):
             frame = [v for _, _, v in ordered[max(0, i - 2): i + 2] if v is not None]
             want = sum(frame) / len(frame) if frame else None
             assert (got[(key, t)] is None and want is None) or abs(got[(key, t)] - want) < 1e-9
+
+
+def test_group_multi_agg_keeps_two_aggregates_of_one_column(spark):
+    got = rel.group_multi_agg(_people(spark), ["name"], [("age", "max"), ("age", "avg"), ("id", "max")])
+    andy = got.where("name = 'Andy'").first()
+    assert (andy["max(age)"], andy["avg(age)"], andy["max(id)"]) == (30, 18.0, 15)

@@ -36,6 +36,16 @@ def summarize(df: DataFrame, order: str, first: str, last: str) -> DataFrame:
                   F.max_by(last, order).alias(f"last_{last}"))
 
 
+def group_multi_agg(df: DataFrame, keys: list[str], pairs: list[tuple[str, str]]) -> DataFrame:
+    """Several aggregates per group, given as ``(column, function name)`` pairs.
+
+    Pairs rather than a dict, so two aggregates of one column (``max`` and
+    ``avg`` of age, say) both survive; each result is named ``function(column)``.
+    """
+    exprs = [getattr(F, fn)(col).alias(f"{fn}({col})") for col, fn in pairs]
+    return df.groupBy(*keys).agg(*exprs)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Bind columns by name (case-insensitively) to ``schema``, casting each field.
 

@@ -43,10 +43,21 @@ def parse_pairs(messages: DataFrame) -> DataFrame:
     return messages.select("topic_partition", "msg_offset", "msg_time", key_value(F.col("value")).alias("pair"))
 
 
-def kept_pairs(parsed: DataFrame) -> DataFrame:
-    """The messages whose payload parsed, as flat ``key`` and ``value`` columns."""
-    return parsed.where(F.col("pair").isNotNull()).select(
-        "topic_partition", "msg_offset", "msg_time", "pair.key", "pair.value")
+def kept_pairs(parsed: DataFrame, on_error: str = "drop") -> DataFrame:
+    """The messages whose payload parsed, as flat ``key`` and ``value`` columns.
+
+    ``on_error="drop"`` skips payloads that do not parse; ``"fail"`` fails the
+    job at the first one, naming its partition and offset.
+    """
+    kept = F.col("pair").isNotNull()
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("unparseable payload at partition "),
+                                         F.col("topic_partition").cast("string"), F.lit(" offset "),
+                                         F.col("msg_offset").cast("string")))
+        kept = kept | failure.isNull()
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parsed.where(kept).select("topic_partition", "msg_offset", "msg_time", "pair.key", "pair.value")
 
 
 def parse_counts(parsed: DataFrame) -> DataFrame:
