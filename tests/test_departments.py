@@ -60,3 +60,17 @@ def test_rosters(spark, tmp_path):
     assert [e.firstName for e in rows["901234"].employees] == ["matti", "veli"]
     assert rows["555"].n_employees == 0 and rows["555"].employees == []
     assert [e.firstName for e in rows["789012"].employees] == [None, "matti"]
+
+
+def test_fixture_salary_statistics_and_last_names(spark, tmp_path):
+    from pyspark.sql import functions as F
+    deps = _departments(spark).where("record_id <= 4")
+    deps.write.parquet(str(tmp_path / "departments.parquet"))
+    stats = jobs.salary_stats(spark, str(tmp_path)).first()
+    assert (stats.n, stats.total, stats.mean) == (8, 1020000, 127500.0)
+    assert round(stats.stddev, 3) == 28157.719
+    counts = {r.firstName: r.distinct_last_names for r in jobs.last_names_per_first_name(spark, str(tmp_path)).collect()}
+    assert counts == {"aino": 2, "veli": 1, "matti": 1, "--": 1}
+    assert jobs.department_employees(spark, str(tmp_path)).count() == 8
+    missing = jobs.employees_missing_names(spark, str(tmp_path))
+    assert missing.select(F.countDistinct("firstName", "lastName")).first()[0] == 2 and missing.count() == 4

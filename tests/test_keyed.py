@@ -183,3 +183,21 @@ def test_fail_mode_names_the_message(spark):
     assert kv.kept_pairs(kv.parse_pairs(msgs)).count() == 1
     with pytest.raises(Exception, match="partition 0 offset 2"):
         kv.kept_pairs(kv.parse_pairs(msgs), on_error="fail").collect()
+
+
+def test_captured_smoothing_values(spark):
+    # From a known state, these inputs give these smoothed values exactly.
+    start, inputs = 9.837227850937385, [15, 1, 25, 15, 11]
+    expected = [12.418613925468692, 6.709306962734346, 15.854653481367173, 15.427326740683586, 13.213663370341793]
+    base = dt.datetime(2026, 3, 3, 9)
+    pairs = spark.createDataFrame([(0, i, base + dt.timedelta(seconds=i), "q", float(v)) for i, v in enumerate(inputs)],
+                                  "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
+    init = spark.createDataFrame([("q", start)], "key string, state double")
+    rows, _ = kv.smooth_scan(pairs, init)
+    got = [r.smoothed for r in rows.orderBy("msg_offset").collect()]
+    assert all(abs(g - e) <= 1e-12 for g, e in zip(got, expected)) and len(got) == 5
+    s, exact = start, []
+    for v in inputs:
+        s = (s + v) / 2
+        exact.append(s)
+    assert exact == expected
