@@ -191,8 +191,8 @@ def test_service_runs_continuously_until_stopped(spark, sf0001, scratch):
             query.processAllAvailable()
         assert all(q.isActive for q in queries) and len(queries) == 9
     finally:
-        for query in queries:
-            query.stop()
+        service.stop()
+    assert not any(q.isActive for q in queries)
     rows = {(r.metric, r.sink): r.rows for r in service.summary().collect()}
     batch = metrics.edits_per_window(jobs.decoded_edits(spark, sf0001)).count()
     assert rows[("edits_per_window", "snapshot")] == batch

@@ -44,6 +44,7 @@ class EditAnalyticsService:
         self.root = root.rstrip("/")
         self.trigger_interval = trigger_interval
         self.bootstrap_servers = bootstrap_servers
+        self.queries: list[StreamingQuery] = []
 
     def snapshot_path(self, name: str) -> str:
         return f"{self.root}/snapshots/{name}"
@@ -96,8 +97,14 @@ class EditAnalyticsService:
             writer = writer.trigger(availableNow=True) if catch_up_only else \
                 writer.trigger(processingTime=self.trigger_interval)
             queries.append(writer.start())
+        self.queries = queries
         return queries
 
+    def stop(self) -> None:
+        """Stop every query this service started; each resumes from its checkpoint on the next start."""
+        for query in self.queries:
+            query.stop()
+
     def run_until_stopped(self) -> None:
         """Run the service until any query stops or fails."""
         self.start()
