@@ -25,12 +25,19 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "tidemark",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the library's default settings."""
+                  conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the library's default settings.
+
+    ``input_bytes``, the size of the input the jobs will read, sizes the
+    shuffles when ``shuffle_partitions`` is not given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
