@@ -109,3 +109,16 @@ def test_xml_and_orc_round_trips(spark, odd, scratch):
     deps.write.orc(f"{scratch}/deps-orc")
     again = read_format(spark, f"{scratch}/deps-orc", "orc")
     assert again.schema == deps.schema and again.exceptAll(deps).count() == 0 and deps.exceptAll(again).count() == 0
+
+
+def test_delimited_reader_keeps_quoted_and_bare_spaces(spark, scratch):
+    import os
+    from tidemark.sources.files import read_delimited
+    os.makedirs(f"{scratch}/csv")
+    # Made-up person rows for the test.
+    with open(f"{scratch}/csv/people.csv", "w") as fh:
+        fh.write('seq,name,age,id,group_id\n1,"Arvo ",30,7,2\n2," Eeva",,8,\n3,"a,b",5,9,1\n4,"q""x",6,1,1\n5,Ilmari ,7,2,\n6,,8,3,1\n')
+    rows = read_delimited(spark, f"{scratch}/csv", "seq long, name string, age long, id long, group_id long")
+    got = {r.seq: (r.name, r.age, r.group_id) for r in rows.collect()}
+    assert got == {1: ("Arvo ", 30, 2), 2: (" Eeva", None, None), 3: ("a,b", 5, 1), 4: ('q"x', 6, 1),
+                   5: ("Ilmari ", 7, None), 6: (None, 8, 1)}
