@@ -55,3 +55,13 @@ def test_page_view_questions_read_only_the_line(spark, sf0001):
 def test_graph_triplets_read_only_needed_member_columns(spark, sf0001):
     plan = _plan(graph.likes_received(spark, sf0001))
     assert "ReadSchema: struct<id:bigint,name:string>" in plan
+
+
+def test_final_state_keeps_tails_per_task_before_the_shuffle(spark, sf0001):
+    plan = _plan(keyed.final_smoothed_state(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_whole_log_extremes_are_subqueries_not_joins(spark, sf0001):
+    plan = _plan(pageviews.largest_pages(spark, sf0001))
+    assert "Subquery" in plan and "Join" not in plan
