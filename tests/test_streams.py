@@ -217,3 +217,14 @@ def test_edit_cells_resume_across_a_stop(spark, sf001, scratch):
     for name in parts[1:]:
         os.rename(f"{scratch}/all/{name}", f"{landing}/{name}")
     assert_same_rows(jobs.stream_edits_to_cells(spark, sf001, run, source=source), sf001, jobs.EDIT_CELLS_SQL)
+
+
+def test_published_feed_is_a_topic_the_edit_jobs_read(spark, sf001, scratch):
+    run = jobs.MetricRun(f"{scratch}/feed")
+    payloads = jobs.ingest_feed_capture(spark, sf001, run)
+    n = payloads.count()
+    topic = TopicSource(path=run.topic)
+    offsets = sorted(r.msg_offset for r in spark.read.parquet(run.topic).select("msg_offset").collect())
+    assert offsets == list(range(1, n + 1))
+    table = jobs.parse_edit_stream(spark, sf001, jobs.MetricRun(f"{scratch}/edits"), source=topic)
+    assert table.count() == n and table.where("not malformed").count() > 0

@@ -372,13 +372,18 @@ def publish_edit_metrics(spark: SparkSession, folder: str, root: str | None = No
 
 
 def ingest_feed_capture(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-    """Extract edit payloads from landed feed captures and publish each as one message.
-
-    Captures are read as a stream; each micro-batch publishes its payloads,
-    keyed by capture and event number, to the run's topic folder (landed
-    Parquet messages that the edit jobs can read).  Returns the published
-    ``(capture_id, event_no, payload)`` rows.
+    """Extract edit payloads from landed feed captures and publish each as one topic message.
+
+    Captures are read as a stream.  Each micro-batch numbers its events in
+    capture order, continuing from the offset the previous batch ended at
+    (kept in a one-row table per batch id), and writes them to the run's
+    topic folder as landed messages ``(topic_partition, msg_offset,
+    msg_time, value)`` that the edit jobs read with ``TopicSource(path=...)``.
+    A replayed batch rewrites its own folders with the same offsets.
+    Returns the published ``(capture_id, event_no, payload)`` rows.
     """
+    from pyspark.sql import Window
+
     from tidemark.sources.feed import extract_feed_events
     from tidemark.tables import read_table_stream
 
@@ -386,12 +391,30 @@ def ingest_feed_capture(spark: SparkSession, folder: str, run: MetricRun | None
     captures = read_table_stream(spark, folder, "feed_capture")
     events = extract_feed_events(captures.select("capture_id", "captured_at", "body"),
                                  keys=["capture_id", "captured_at"])
-    messages = events.select("capture_id", "event_no", F.col("captured_at").alias("msg_time"),
-                             F.col("payload").alias("value"))
-    sinks.run_until_caught_up(
-        messages.writeStream.outputMode("append").foreachBatch(sinks.append_writer(run.topic)),
-        run.checkpoint("feed"))
-    published = sinks.all_batches(spark, run.topic, messages.schema)
+    offsets_root = f"{run.root}/offsets"
+    offsets_schema = spark.createDataFrame([], "next_offset long").schema
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        earlier_batches = sinks.all_batches(spark, offsets_root, offsets_schema).where(F.col("batch_id") < batch_id)
+        last = earlier_batches.agg(F.max_by("next_offset", "batch_id")).first()[0]
+        base = last or 0
+        per_capture = batch.groupBy("capture_id").agg(F.count(F.lit(1)).alias("_n"))
+        before = F.sum("_n").over(Window.orderBy("capture_id").rowsBetween(Window.unboundedPreceding, -1))
+        starts = per_capture.select("capture_id", (F.lit(base) + F.coalesce(before, F.lit(0))).alias("_start"))
+        messages = batch.join(starts, "capture_id").select(
+            F.lit(0).alias("topic_partition"), (F.col("_start") + F.col("event_no")).cast("long").alias("msg_offset"),
+            F.col("captured_at").alias("msg_time"), F.col("payload").alias("value"), "capture_id", "event_no")
+        messages.write.mode("overwrite").parquet(sinks.batch_folder(run.topic, batch_id))
+        total = batch.count()
+        spark.createDataFrame([(base + total,)], offsets_schema).write.mode("overwrite") \
+            .parquet(sinks.batch_folder(offsets_root, batch_id))
+        batch.unpersist()
+
+    sinks.run_until_caught_up(events.writeStream.outputMode("append").foreachBatch(publish), run.checkpoint("feed"))
+    published = sinks.all_batches(spark, run.topic, spark.createDataFrame(
+        [], "topic_partition int, msg_offset long, msg_time timestamp, value string, capture_id long, event_no int"
+    ).schema)
     return published.select("capture_id", "event_no", F.col("value").alias("payload"))
 
 
