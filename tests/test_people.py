@@ -135,3 +135,10 @@ def test_group_multi_agg_keeps_two_aggregates_of_one_column(spark):
     got = rel.group_multi_agg(_people(spark), ["name"], [("age", "max"), ("age", "avg"), ("id", "max")])
     andy = got.where("name = 'Andy'").first()
     assert (andy["max(age)"], andy["avg(age)"], andy["max(id)"]) == (30, 18.0, 15)
+
+
+def test_database_roundtrip_reads_back_in_parallel(spark, odd):
+    from .oracle import assert_same_rows
+    back = jobs.database_roundtrip(spark, odd, partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert_same_rows(back, odd, jobs.PEOPLE_ROWS_SQL)
