@@ -15,6 +15,7 @@ BATCH_CASES = [
     (jobs.bot_share_per_hour, jobs.BOT_SHARE_PER_HOUR_SQL),
     (jobs.edits_per_wiki, jobs.EDITS_PER_WIKI_SQL),
     (jobs.top_editors, jobs.TOP_EDITORS_SQL),
+    (jobs.edits_per_type, jobs.EDITS_PER_TYPE_SQL),
 ]
 
 STREAM_CASES = [

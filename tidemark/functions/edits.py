@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EDIT_FIELDS = ["title", "user", "bot", "timestamp", "id", "log_action_comment", "wiki"]
+EDIT_FIELDS = ["title", "user", "bot", "timestamp", "id", "log_action_comment", "wiki", "type"]
 _CORRUPT = "_corrupt"
 _SCHEMA = ", ".join(f"`{name}` VARIANT" for name in EDIT_FIELDS) + f", `{_CORRUPT}` STRING"
 
@@ -62,6 +62,7 @@ def decode_edit(value: Column) -> Column:
         field("id", "BIGINT", "bigint").alias("id"),
         field("log_action_comment", "STRING", "string").alias("log_action_comment"),
         field("wiki", "STRING", "string").alias("wiki"),
+        field("type", "STRING", "string").alias("type"),
         malformed.alias("malformed"),
     )
 

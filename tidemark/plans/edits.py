@@ -183,6 +183,11 @@ def edits_per_wiki(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.edits_per_wiki(decoded_edits(spark, folder))
 
 
+def edits_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly edits per change type."""
+    return metrics.edits_per_type(decoded_edits(spark, folder))
+
+
 def top_editors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten users with the most edits over the whole stream."""
     return metrics.top_editors(decoded_edits(spark, folder), 10)
@@ -210,6 +215,7 @@ WITH msgs AS (
          CASE WHEN json_type(j, '$.log_action_comment') = 'VARCHAR'
               THEN json_extract_string(j, '$.log_action_comment') END AS log_action_comment,
          CASE WHEN json_type(j, '$.wiki') = 'VARCHAR' THEN json_extract_string(j, '$.wiki') END AS wiki,
+         CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS type,
          j IS NULL AS malformed
   FROM parsed
 ), timed AS (
@@ -231,6 +237,11 @@ SELECT make_timestamp((us // 3600000000) * 3600000000) AS hour_start, wiki, coun
 FROM timed GROUP BY ALL
 """
 
+EDITS_PER_TYPE_SQL = DECODED_EDITS_SQL + """
+SELECT make_timestamp((us // 3600000000) * 3600000000) AS hour_start, type, count(*)::BIGINT AS n
+FROM timed GROUP BY ALL
+"""
+
 TOP_EDITORS_SQL = DECODED_EDITS_SQL + """
 SELECT row_number() OVER (ORDER BY count(*) DESC, "user")::INTEGER AS rank, "user", count(*)::BIGINT AS edits,
        count(*) FILTER (WHERE bot)::BIGINT AS bot_edits

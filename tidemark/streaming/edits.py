@@ -46,11 +46,12 @@ EDIT_TABLE_SCHEMA = StructType([
     StructField("user", StringType()), StructField("bot", BooleanType()),
     StructField("event_time", TimestampType()), StructField("id", LongType()),
     StructField("log_action_comment", StringType()), StructField("wiki", StringType()),
+    StructField("type", StringType()),
     StructField("malformed", BooleanType()), StructField("raw", StringType()),
 ])
 
 EDIT_TABLE_COLUMNS = ["topic_partition", "msg_offset", "msg_time", "title", "user", "bot", "event_time",
-                      "id", "log_action_comment", "wiki", "malformed", "raw"]
+                      "id", "log_action_comment", "wiki", "type", "malformed", "raw"]
 
 
 def decoded_edit_table(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
@@ -202,6 +203,12 @@ def edits_per_wiki(edits: DataFrame, duration: str = "1 hour") -> DataFrame:
     return counts.select(F.col("w.start").alias("hour_start"), "wiki", "edits", "editors", "bot_edits")
 
 
+def edits_per_type(edits: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Edits per window and change type (edit, new, log, categorize); a missing type is a group of its own."""
+    counts = _windowed(edits, duration, "type").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("hour_start"), "type", "n")
+
+
 def top_editors(edits: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the most edits (ties by user name), with their bot edits."""
     per_user = edits.where(F.col("user").isNotNull()).groupBy("user").agg(
