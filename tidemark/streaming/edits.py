@@ -1,7 +1,7 @@
 """Edit analytics: windowed metrics over decoded recent-change events.
 
 Every metric is a function of a DataFrame of decoded edits (batch or
-streaming) with ``event_time``, ``user``, ``bot``, ``id`` and ``title``.
+streaming) with ``event_time``, ``user``, ``bot``, ``id``, ``title``, ``wiki`` and ``type``.
 Windows are tumbling, epoch-aligned and half-open; empty windows give no
 row.  A stream of edits is prepared in two hops: :func:`decoded_edit_table`
 decodes the topic once and removes redelivered copies within a bounded
