@@ -98,7 +98,7 @@ def document_features(docs: DataFrame) -> DataFrame:
     parts = parts.select("doc_id", "lang", "text", "words", F.length(solid).cast("long").alias("word_chars"), others.alias("others"))
     counted = [F.regexp_count("others", F.lit(pattern)).cast("double") for pattern in CLASSES]
     return parts.select(
-        "doc_id", "lang",
+        "doc_id", "lang", F.xxhash64(text).alias("text_hash"),
         F.size(words).cast("long").alias("n_words"),
         "word_chars",
         F.regexp_count("others", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -141,7 +141,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.
     """
-    features = written(document_features(docs), "quality")
+    return judged(written(document_features(docs), "quality"))
+
+
+def judged(features: DataFrame) -> DataFrame:
+    """The verdicts on written features."""
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     class_distance = shannon_distance(with_rest(F.col("classes"), F.col("word_chars")), F.col("_classes"))
     common_distance = shannon_distance(with_rest(F.col("common"), F.col("n_words")), F.col("_common"))
@@ -152,10 +156,19 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             .withColumn("common_distance", F.when(F.col("common").isNotNull(), common_distance))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            .select("doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "class_distance", "common_distance"))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep."""
+    kept = docs.columns
+    failed = (judge_quality(docs).where("not kept")
+              .select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct())
+    rows = docs.select(F.struct(*kept).alias("row"), "doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
+    return rows.join(failed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left_anti").select("row.*")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document of the ``documents`` table."""
-    return judge_quality(read_table(spark, folder, "documents"))
+    return judge_quality(read_table(spark, folder, "documents")).drop("text_hash")
