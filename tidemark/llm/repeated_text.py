@@ -39,6 +39,7 @@ LENGTH = 200
 ANCHOR = 40
 MAX_STRINGS = 2000
 STRINGS_PER_BUCKET = 10_000
+BLOCK = 10
 # Bytes of text that are cut into segments together; longer texts are cut in several steps.
 BYTES_AT_ONCE = 1 << 20
 
@@ -187,16 +188,41 @@ def repeated_in_buckets(strings: DataFrame) -> DataFrame:
     return strings.groupBy("bucket").applyInArrow(matched, "anchor long, content long, places array<int>")
 
 
+def window_blocks(anchor: int, string: bytes) -> list[tuple[int, int, list[int]]]:
+    """First place, core hash and window hashes of each block of a string's windows.
+
+    A block holds up to ``BLOCK`` windows at fixed distances from the anchor; its
+    core is what all of them share.
+    """
+    values = BYTE_VALUES[np.frombuffer(string, np.uint8)]
+    hashes = hashes_of(values, LENGTH).view(np.int64)
+    cores = hashes_of(values, LENGTH - BLOCK + 1).view(np.int64)
+    at = int(np.flatnonzero(hashes_of(values, ANCHOR).view(np.int64) == anchor)[0])
+    ends = [end for end in range(at % BLOCK, at + 1, BLOCK) if end - BLOCK + 1 < len(hashes)]
+    return [(max(0, end - BLOCK + 1), int(cores[end]), hashes[max(0, end - BLOCK + 1):end + 1].tolist()) for end in ends]
+
+
 def repeated_by_count(strings: DataFrame) -> DataFrame:
-    """The same for strings of very frequent anchors, by counting the hash of every window."""
+    """The same for strings of very frequent anchors, by counting window hashes.
+
+    A window can stand elsewhere only if the core of its block does, so the few
+    cores of a string are counted first.
+    """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("core", pa.int64()), ("windows", pa.list_(pa.int64()))]))
         for batch in batches:
-            found = [hashes_of(BYTE_VALUES[np.frombuffer(string, np.uint8)], LENGTH).view(np.int64) for string in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], names=["anchor", "content", "windows"])
-
-    hashes = strings.select("anchor", "content", "bytes").mapInArrow(hashed, "anchor long, content long, windows array<long>")
-    windows = written(hashes.select("anchor", "content", F.posexplode("windows").alias("place", "window")), "frequent-windows")
-    several = windows.groupBy("window").count().where("count > 1").select("window")
+            blocks = [[dict(zip(("first", "core", "windows"), block)) for block in window_blocks(anchor, string)]
+                      for anchor, string in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(blocks, kind)], names=["anchor", "content", "blocks"])
+
+    found = strings.select("anchor", "content", "bytes").mapInArrow(
+        hashed, "anchor long, content long, blocks array<struct<first: int, core: long, windows: array<long>>>")
+    blocks = written(found.select("anchor", "content", F.inline("blocks")), "frequent-blocks")
+    cores = written(blocks.groupBy("core").count().where("count > 1").select("core"), "frequent-cores")
+    windows = (blocks.join(cores, "core").select("anchor", "content", "first", F.posexplode("windows").alias("place", "window"))
+               .withColumn("place", F.col("first") + F.col("place")))
+    windows = written(windows, "frequent-windows")
+    several = written(windows.groupBy("window").count().where("count > 1").select("window"), "frequent-copies")
     return windows.join(several, "window").groupBy("anchor", "content").agg(F.array_sort(F.collect_list("place")).alias("places"))
 
 
@@ -223,8 +249,10 @@ def same_document():
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans to remove, ``start`` and ``end`` in a list for each document that has any; they may overlap."""
     found = written(segment_table(texts), "segments")
-    anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("all"), F.min("content").alias("low"), F.max("content").alias("high")).where("all > 1")
-    several = written(found.join(anchors, "anchor").select(*found.columns, (F.col("low") != F.col("high")).alias("differ")), "shared-anchors")
+    anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("all"), (F.min("content") != F.max("content")).alias("differ"))
+    # Written first: a join with a table of its own, unlike one with an aggregate, can split a frequent anchor's rows.
+    anchors = written(anchors.where("all > 1").drop("all"), "anchors")
+    several = written(found.join(anchors, "anchor").select(*found.columns, "differ"), "shared-anchors")
     strings = several.where("differ").groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*DOCUMENT, "start", "n")).alias("first"))
     strings = written(strings, "anchor-strings")
     sizes = strings.groupBy("anchor").agg(F.count(F.lit(1)).alias("strings"))
