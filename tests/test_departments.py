@@ -26,16 +26,11 @@ EMPLOYEE = "struct<firstName:string,lastName:string,email:string,salary:int>"
 
 
 def _departments(spark):
-    # Made-up employees for the test: e1 and e5 share a first name, e3 has no
-    # last name and e4 no first name.
-    e1 = ("aino", "koski", "aino@example.org", 100000)
-    e2 = ("veli", "lahti", "veli@example.org", 120000)
-    e3 = ("matti", None, "matti@example.org", 140000)
-    e4 = (None, "ranta", "ranta@example.org", 160000)
-    e5 = ("aino", "salo", "salo@example.org", 80000)
-    rows = [(1, ("123456", "Computer Science"), [e1, e2]), (2, ("789012", "Mechanical Engineering"), [e3, e4]),
-            (3, ("345678", "Theater and Drama"), [e5, e4]), (4, ("901234", "Indoor Recreation"), [e2, e3]),
-            (5, None, None), (6, ("901234", None), []), (7, ("555", None), [None])]
+    # Invented employees: two share a first name, one has no last name and one no first name.
+    runa, otso = ("Runa", "Vik", "vik@example.net", 51000), ("Otso", None, "otso@example.net", 47500)
+    brandt, holm = (None, "Brandt", None, 63000), ("Runa", "Holm", "holm@example.net", 39000)
+    rows = [(11, ("d1", "Glaciology"), [runa, otso]), (12, ("d2", "Harbour Office"), [brandt]), (13, ("d1", "Glaciology"), [holm, runa]),
+            (14, None, None), (15, ("d3", None), []), (16, ("d3", "Ceramics"), [None])]
     schema = f"record_id long, department struct<id:string,name:string>, employees array<{EMPLOYEE}>"
     return spark.createDataFrame(rows, schema)
 
@@ -43,12 +38,12 @@ def _departments(spark):
 def test_flatten_fill_and_stats(spark):
     deps = _departments(spark)
     flat = jobs.listed_employees(deps)
-    assert flat.count() == 9
+    assert flat.count() == 6
     filled = jobs.filled_employees(deps)
     missing = filled.where("firstName = '--' or lastName = '--'").count()
-    assert missing == 5
+    assert missing == 3
     stats = jobs.listed_employees(deps).agg({"salary": "sum"}).first()[0]
-    assert stats == 1020000
+    assert stats == 251500
 
 
 def test_rosters(spark, tmp_path):
@@ -56,21 +51,21 @@ def test_rosters(spark, tmp_path):
     path = str(tmp_path / "departments.parquet")
     deps.write.parquet(path)
     rows = {r.dept_id: r for r in jobs.department_rosters(spark, str(tmp_path)).collect()}
-    assert rows["901234"].dept_name == "Indoor Recreation"
-    assert [e.firstName for e in rows["901234"].employees] == ["matti", "veli"]
-    assert rows["555"].n_employees == 0 and rows["555"].employees == []
-    assert [e.firstName for e in rows["789012"].employees] == [None, "matti"]
+    assert rows["d1"].dept_name == "Glaciology"
+    assert [(e.firstName, e.lastName) for e in rows["d1"].employees] == [("Otso", None), ("Runa", "Holm"), ("Runa", "Vik")]
+    assert rows["d3"].n_employees == 0 and rows["d3"].employees == [] and rows["d3"].dept_name == "Ceramics"
+    assert [e.firstName for e in rows["d2"].employees] == [None]
 
 
 def test_fixture_salary_statistics_and_last_names(spark, tmp_path):
     from pyspark.sql import functions as F
-    deps = _departments(spark).where("record_id <= 4")
+    deps = _departments(spark).where("record_id <= 13")
     deps.write.parquet(str(tmp_path / "departments.parquet"))
     stats = jobs.salary_stats(spark, str(tmp_path)).first()
-    assert (stats.n, stats.total, stats.mean) == (8, 1020000, 127500.0)
-    assert round(stats.stddev, 3) == 28157.719
+    assert (stats.n, stats.total, stats.mean) == (5, 251500, 50300.0)
+    assert round(stats.stddev, 3) == 8628.441
     counts = {r.firstName: r.distinct_last_names for r in jobs.last_names_per_first_name(spark, str(tmp_path)).collect()}
-    assert counts == {"aino": 2, "veli": 1, "matti": 1, "--": 1}
-    assert jobs.department_employees(spark, str(tmp_path)).count() == 8
+    assert counts == {"Runa": 2, "Otso": 1, "--": 1}
+    assert jobs.department_employees(spark, str(tmp_path)).count() == 5
     missing = jobs.employees_missing_names(spark, str(tmp_path))
-    assert missing.select(F.countDistinct("firstName", "lastName")).first()[0] == 2 and missing.count() == 4
+    assert missing.select(F.countDistinct("firstName", "lastName")).first()[0] == 2 and missing.count() == 2

@@ -27,26 +27,24 @@ def test_matches_duckdb(spark, request, which, job, sql):
 
 
 def _social(spark):
-    # A made-up social graph for the test, with a parallel edge 2 -> 1.
+    # Invented members; 30 follows 20 twice.
     vertices = spark.createDataFrame(
-        [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42),
-         (5, "Ed", 55), (6, "Fran", 50), (7, "Alex", 55)], "id long, name string, age int")
+        [(10, "Mara", 31), (20, "Nils", 44), (30, "Oona", 29), (40, "Piet", 52), (50, "Quin", 38)], "id long, name string, age int")
     edges = spark.createDataFrame(
-        [(4, 1, 1), (2, 1, 2), (5, 2, 2), (7, 5, 3), (5, 6, 3), (3, 6, 3), (3, 2, 4), (7, 6, 4), (2, 1, 7), (5, 3, 8)],
-        "src long, dst long, likes int")
+        [(10, 20, 6), (20, 10, 2), (30, 20, 1), (40, 10, 9), (50, 40, 4), (30, 10, 5), (30, 20, 8)], "src long, dst long, likes int")
     return gr.build_graph(vertices, edges)
 
 
 def test_social_graph_answers(spark):
     g = _social(spark)
     deg = {r.id: (r.in_degree, r.out_degree) for r in gr.degrees(g).collect()}
-    assert deg == {1: (3, 0), 2: (2, 2), 3: (1, 2), 4: (0, 1), 5: (1, 3), 6: (3, 0), 7: (0, 2)}
+    assert deg == {10: (3, 1), 20: (3, 1), 30: (0, 3), 40: (1, 1), 50: (0, 1)}
     oldest = {r.id: r.follower_name for r in gr.oldest_follower(g).collect()}
-    assert oldest == {1: "David", 2: "Charlie", 3: "Ed", 4: None, 5: "Alex", 6: "Charlie", 7: None}
-    assert [r.id for r in gr.balanced_vertices(g).collect()] == [2]
+    assert oldest == {10: "Piet", 20: "Mara", 30: None, 40: "Quin", 50: None}
+    assert [r.id for r in gr.balanced_vertices(g).collect()] == [40]
     strong = sorted((r.src, r.dst, r.likes) for r in gr.strong_edges(g).collect())
-    assert strong == [(2, 1, 7), (5, 3, 8)]
-    assert sorted(r.id for r in gr.filter_vertices(g, F.col("age") > 30).collect()) == [3, 4, 5, 6, 7]
+    assert strong == [(10, 20, 6), (30, 20, 8), (40, 10, 9)]
+    assert sorted(r.id for r in gr.filter_vertices(g, F.col("age") > 30).collect()) == [10, 20, 40, 50]
 
 
 def test_unknown_endpoints_become_vertices(spark):
@@ -61,6 +59,6 @@ def test_unknown_endpoints_become_vertices(spark):
 
 def test_join_vertices_defaults(spark):
     g = _social(spark)
-    extra = spark.createDataFrame([(1, 5)], "id long, score long")
+    extra = spark.createDataFrame([(10, 5)], "id long, score long")
     got = {r.id: r.score for r in gr.join_vertices(g, extra, {"score": 0}).collect()}
-    assert got[1] == 5 and got[7] == 0 and len(got) == 7
+    assert got[10] == 5 and got[50] == 0 and len(got) == 5

@@ -63,11 +63,11 @@ def test_smoothing_resumes_after_restart(spark, scratch):
     landing, run = f"{scratch}/landing", MetricRun(f"{scratch}/run")
     source = TopicSource(path=landing, max_files_per_trigger=1)
     _land(spark, landing, 0, rows[:3] + rows[8:11])
-    first = jobs.smoothed_values_stream(spark, source, run, chunk_rows=2)
+    first = jobs.smoothed_values_stream(spark, source, run)
     assert sorted(r.smoothed for r in first.where("key = 'q'").collect()) == sorted([5.0, 12.5, 21.25])
     _land(spark, landing, 1, rows[3:8] + rows[8:9] + rows[11:])  # one copy redelivered
     _land(spark, landing, 2, rows[8:9])
-    final = jobs.smoothed_values_stream(spark, source, run, chunk_rows=2)
+    final = jobs.smoothed_values_stream(spark, source, run)
     got = {(r.key, r.msg_offset): r.smoothed for r in final.collect()}
     assert len(got) == final.count() == 16
     assert [got[("q", i)] for i in range(8)] == sequential(values)
@@ -85,12 +85,29 @@ def test_final_state_equals_sequential_fold(spark):
     assert row.n == 500 and abs(row.smoothed - want) <= 1e-12 * abs(want)
 
 
-def test_rank_rows_large_path(spark):
-    df = spark.range(50).select((F.col("id") % 7).alias("g"), F.col("id"))
-    small = kv.rank_rows(df, [F.col("g").desc(), F.col("id")], max_rows=100)
-    large = kv.rank_rows(df, [F.col("g").desc(), F.col("id")], max_rows=10)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    assert sorted(r["rank"] for r in large.collect()) == list(range(1, 51))
+def test_old_values_never_drop_out(spark, scratch):
+    base = dt.datetime(2026, 3, 3, 9)
+    rows = [(0, i, base + dt.timedelta(seconds=i), f"k,{'1' + '0' * 30 if not i else 0}") for i in range(70)]
+    _land(spark, f"{scratch}/landing", 0, rows[:40])
+    source, run = TopicSource(path=f"{scratch}/landing", max_files_per_trigger=1), MetricRun(f"{scratch}/run")
+    jobs.smoothed_values_stream(spark, source, run)
+    _land(spark, f"{scratch}/landing", 1, rows[40:])
+    last = jobs.smoothed_values_stream(spark, source, run).where("msg_offset = 69").first()
+    assert last.smoothed == 847_032_947.25 or abs(last.smoothed - 1e30 / 2**70) < 1e-6
+    messages = spark.createDataFrame(rows, "topic_partition int, msg_offset long, msg_time timestamp, value string")
+    final = kv.final_smoothed_state(kv.kept_pairs(kv.parse_pairs(messages))).first()
+    assert final.n == 70 and abs(final.smoothed - 1e30 / 2**70) < 1e-6
+
+
+def test_late_messages_count_and_late_copies_do_not(spark, sf001, scratch):
+    base = dt.datetime(2026, 3, 3, 12)
+    late = (1, 0, base + dt.timedelta(minutes=6), "k,5")
+    batches = [[(0, i, base + dt.timedelta(hours=i), f"k,{i}")] for i in range(4)] + [[late], [(0, 0, base, "k,0"), late]]
+    for number, rows in enumerate(batches):
+        _land(spark, f"{scratch}/landing", number, rows)
+    source = TopicSource(path=f"{scratch}/landing", max_files_per_trigger=1)
+    row = jobs.running_mean(spark, sf001, MetricRun(f"{scratch}/run"), source=source).first()
+    assert (row.n, row["mean"]) == (5, 2.2)
 
 
 def test_scan_equals_sequential_fold_across_chunks(spark):
@@ -101,7 +118,7 @@ def test_scan_equals_sequential_fold_across_chunks(spark):
         rows.append((i % 2, i, base + dt.timedelta(milliseconds=700 * (i // 2)), key, float((i * 7919) % 26)))
     pairs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
     init = spark.createDataFrame([("hot", 8.0)], "key string, state double")
-    got_rows, states = kv.smooth_scan(pairs, init, chunk_rows=37)
+    got_rows, states = kv.smooth_scan(pairs, init, block=5)
     got = {(r.topic_partition, r.msg_offset): r.smoothed for r in got_rows.collect()}
     final = {r.key: r.state for r in states.collect()}
     for key in {r[3] for r in rows}:
@@ -126,22 +143,6 @@ def test_state_store_variant_resumes(spark, scratch):
     assert [got[i] for i in range(5)] == sequential(values)
 
 
-def test_bursts_are_cut_into_several_chunks(spark):
-    base = dt.datetime(2026, 3, 3, 9)
-    steady = [(0, i, base + dt.timedelta(seconds=3.6 * i), "hot", 1.0) for i in range(1000)]
-    burst = [(1, i, base + dt.timedelta(minutes=30, milliseconds=5 * i), "hot", 2.0) for i in range(2000)]
-    pairs = spark.createDataFrame(steady + burst,
-                                  "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
-    sizes = [r["count"] for r in kv.arrival_chunks(pairs, chunk_rows=100).groupBy("_chunk").count().collect()]
-    assert sum(sizes) == 3000 and max(sizes) <= 600
-    rows, _ = kv.smooth_scan(pairs, chunk_rows=100)
-    got = {(r.topic_partition, r.msg_offset): r.smoothed for r in rows.collect()}
-    s = 0.0
-    for r in sorted(steady + burst, key=lambda r: (r[2], r[0], r[1])):
-        s = (s + r[4]) / 2
-        assert abs(got[(r[0], r[1])] - s) <= 1e-12
-
-
 def test_running_mean_resumes_and_counts_drops(spark, sf001, scratch):
     import os
     msgs = spark.read.parquet(os.path.join(sf001, "keyed_messages.parquet"))
@@ -164,7 +165,7 @@ def test_any_factor_and_start_match_sequential_fold(spark, alpha):
     rows = [(i % 2, i, base + dt.timedelta(milliseconds=250 * i), "k" if i % 4 else "j", float((i * 31) % 26))
             for i in range(1200)]
     pairs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, msg_time timestamp, key string, value double")
-    got_rows, states = kv.smooth_scan(pairs, chunk_rows=53, alpha=alpha, start_state=7.0)
+    got_rows, states = kv.smooth_scan(pairs, block=7, alpha=alpha, start_state=7.0)
     got = {(r.topic_partition, r.msg_offset): r.smoothed for r in got_rows.collect()}
     finals = {r.key: r.smoothed for r in kv.final_smoothed_state(pairs, alpha=alpha, initial=7.0).collect()}
     for key in ("j", "k"):
@@ -173,7 +174,6 @@ def test_any_factor_and_start_match_sequential_fold(spark, alpha):
             s = s * (1 - alpha) + r[4] * alpha
             assert abs(got[(r[0], r[1])] - s) <= 1e-9
         assert abs(finals[key] - s) <= 1e-9
-    assert kv.smoothing_window(0.5) == 64 and kv.smoothing_window(1.0) == 1
 
 
 def test_fail_mode_names_the_message(spark):

@@ -33,9 +33,9 @@ def test_matches_duckdb(spark, request, which, job, sql):
 
 
 def _people(spark):
-    # Made-up person records for the test.
-    rows = [(1, "Michael", 15, 12), (2, "Andy", 30, 15), (3, "Justin", 19, 20),
-            (4, "Andy", 12, 15), (5, "Jim", 19, 20), (6, "Andy", 12, 10)]
+    # Invented person records.
+    rows = [(1, "Ilse", 41, 7), (2, "Tomas", 23, 3), (3, "Ilse", 35, 7),
+            (4, "Bea", 23, 9), (5, "Juno", 58, 2), (6, "Tomas", 11, 3)]
     return spark.createDataFrame(rows, "seq long, name string, age long, id long")
 
 
@@ -44,7 +44,7 @@ def test_moving_average_small_buckets_match_whole_window(spark):
     for size in (1, 2, 3, 4, 100):
         got = rel.moving_average(people, "age", "seq", 1, 1, "avg_age", rows_per_bucket=size)
         values = [round(r.avg_age, 4) for r in got.orderBy("seq").collect()]
-        assert values == [22.5, 21.3333, 20.3333, 16.6667, 14.3333, 15.5], size
+        assert values == [32.0, 33.0, 27.0, 38.6667, 30.6667, 34.5], size
 
 
 def test_moving_average_wide_frame_and_gaps(spark):
@@ -59,18 +59,25 @@ def test_moving_average_wide_frame_and_gaps(spark):
         assert (got[seq] is None and want is None) or abs(got[seq] - want) < 1e-9
 
 
-def test_dense_positions(spark):
-    df = spark.createDataFrame([(s,) for s in [5, 100, 101, 7, 10_000, 3]], "seq long")
-    got = {r.seq: r.pos for r in rel.dense_positions(df, "seq", rows_per_bucket=2).collect()}
-    assert got == {3: 1, 5: 2, 7: 3, 100: 4, 101: 5, 10_000: 6}
+def test_rows_are_numbered_per_key(spark):
+    df = spark.createDataFrame([(k, s) for k in ("a", None) for s in [5, 100, 101, 7, 10_000, 3]], "k string, seq long")
+    got = {(r.k, r.seq): r.pos for r in rel.number_rows(df, ["seq"], keys=("k",)).collect()}
+    assert got == {(k, s): i for k in ("a", None) for i, s in enumerate([3, 5, 7, 100, 101, 10_000], 1)}
+
+
+def test_a_far_off_value_leaves_ranges_even(spark):
+    df = spark.range(20_000).union(spark.createDataFrame([(10**15,)], "id long"))
+    ranges = df.repartitionByRange(8, "id").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert ranges <= 2 * 20_001 / 8
+    assert rel.number_rows(df, ["id"]).where("id = 1000000000000000").first().pos == 20_001
 
 
 def test_summary_of_the_six_people(spark):
     people = _people(spark)
     row = people.agg(F.count(F.lit(1)), F.sum("age"), F.avg("age"), F.count_distinct("name"), F.sum("id")).first()
-    assert tuple(row)[:2] == (6, 107) and round(row[2], 4) == 17.8333 and row[3] == 4 and row[4] == 92
+    assert tuple(row)[:2] == (6, 191) and round(row[2], 4) == 31.8333 and row[3] == 4 and row[4] == 31
     first_last = rel.summarize(people, "seq", "name", "age").first()
-    assert tuple(first_last) == ("Michael", 12)
+    assert tuple(first_last) == ("Ilse", 11)
 
 
 def test_conform_names_missing_column(spark):
@@ -133,8 +140,8 @@ def test_partitioned_moving_average_with_a_hot_key(spark):
 
 def test_group_multi_agg_keeps_two_aggregates_of_one_column(spark):
     got = rel.group_multi_agg(_people(spark), ["name"], [("age", "max"), ("age", "avg"), ("id", "max")])
-    andy = got.where("name = 'Andy'").first()
-    assert (andy["max(age)"], andy["avg(age)"], andy["max(id)"]) == (30, 18.0, 15)
+    ilse = got.where("name = 'Ilse'").first()
+    assert (ilse["max(age)"], ilse["avg(age)"], ilse["max(id)"]) == (41, 38.0, 7)
 
 
 def test_database_roundtrip_reads_back_in_parallel(spark, odd):

@@ -11,7 +11,7 @@ from tidemark.sources.pageview import parse_pageview_lines, valid_pageviews
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
-field = st.text(alphabet=st.sampled_from(list("ab_Z1 -+\t") + ["é", "😀", " "]), max_size=6)
+field = st.text(alphabet=st.sampled_from(list("ab_Z1 -+\t\r\n") + ["é", "😀", " "]), max_size=6)
 number = st.one_of(st.integers(-10**20, 10**20).map(str), field)
 
 

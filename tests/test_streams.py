@@ -203,7 +203,7 @@ def test_edit_quarantine_holds_the_malformed(spark, odd, scratch):
     table = jobs.parse_edit_stream(spark, odd, run)
     bad = jobs.quarantined_edits(spark, run)
     assert bad.count() == table.where("malformed").count() > 0
-    assert bad.where("raw is null").count() == bad.where("raw is null").count()
+    assert bad.where("raw is not null").count() > 0
 
 
 def test_edit_cells_resume_across_a_stop(spark, sf001, scratch):

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only; anything else (spaces,
-# letters, decimal points, a lone sign) is not a whole number.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# letters, decimal points, a lone sign, a line break at the end) is not a whole number.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional surrounding white space, optional sign, digits,
 # optional fraction of a point and digits.

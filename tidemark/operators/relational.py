@@ -2,19 +2,19 @@
 
 Joins are equi-joins planned by Catalyst; a small side is broadcast only
 behind a row-count check (``join_with_small``).  Ordered windows over a whole
-table never run in one task: rows are numbered through range buckets and
+table never run in one task: rows are numbered through sampled ranges and
 their offsets, and each fixed-size bucket borrows only the few edge rows its
 frame needs from its neighbours.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.session import checkpoint_root
+
 # Largest side, in rows, that ``join_with_small`` broadcasts.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -59,33 +59,27 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
                        for f in schema.fields])
 
 
-def dense_positions(df: DataFrame, order: str, rows_per_bucket: int = 1_000_000,
-                    position: str = "pos", fineness: int = 16, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``position``: 1, 2, 3, ... in ascending order of the numeric column ``order`` within ``keys``.
+def number_rows(df: DataFrame, order: list[str | Column], name: str = "pos", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... in ``order``, which must be total, within each combination of ``keys``.
 
-    ``order`` must be unique within each key.  Rows are cut into equal-width
-    ranges of ``order``, ``fineness`` times more than ``rows_per_bucket``
-    would need, so values that cluster still spread over several ranges; a
-    small table of (key, range) sizes gives each range its offset within its
-    key, and rows are numbered within their range.  A key holding most of the
-    rows is therefore numbered by many tasks.
+    Rows are cut into ranges sampled from the data, so neither clustered nor
+    far-off values nor a key with most of the rows make one range large.  The
+    sorted ranges are checkpointed; a row's number is its place in its range
+    behind the rows its key has in earlier ranges, one small row per key and range.
     """
-    keys = list(keys)
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if not n:
-        return df.withColumn(position, F.lit(None).cast("long"))
-    ranges = max(1, math.ceil(n / rows_per_bucket)) * max(1, fineness)
-    width = max(1, math.ceil((hi - lo + 1) / ranges))
-    bucketed = df.withColumn("_range", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
-    sizes = bucketed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
+    by = [*keys, *order]
+    ranged = (df.repartitionByRange(*by).sortWithinPartitions(*by)
+              .withColumn("_range", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id()).checkpoint())
+    sizes = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
-    numbered = bucketed.withColumn("_rn", within)
-    small = offsets.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    return (numbered.join(F.broadcast(offsets) if small else offsets, [*keys, "_range"])
-            .withColumn(position, (F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop("_range", "_rn", "_offset"))
+    offsets = sizes.select(*[F.col(key).alias(f"_key_{key}") for key in keys], F.col("_range").alias("_of"),
+                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    same = F.col("_range") == F.col("_of")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_key_{key}"))
+    return (ranged.join(offsets, same).withColumn(name, F.col("_seq") + F.col("_offset") + 1)
+            .drop("_range", "_seq", "_of", "_offset", *[f"_key_{key}" for key in keys]))
 
 
 def moving_average(df: DataFrame, value: str, order: str, before: int = 1, after: int = 1,
@@ -103,7 +97,7 @@ def moving_average(df: DataFrame, value: str, order: str, before: int = 1, after
     """
     keys = list(partition)
     size = max(rows_per_bucket, before + after, 1)
-    numbered = dense_positions(df, order, rows_per_bucket=size, position="_pos", keys=tuple(keys))
+    numbered = number_rows(df, [order], "_pos", tuple(keys))
     slot = (F.col("_pos") - 1) % size
     home = F.floor((F.col("_pos") - 1) / size)
     # Every row goes to its own bucket; the first ``after`` rows of a bucket

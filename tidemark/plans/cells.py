@@ -31,7 +31,7 @@ def sales_sum_job(spark: SparkSession, folder: str, output: str | None = None) -
     out_cells = ops.sums_as_cells(sums)
     output = output or run_folder(spark, "sales-sums")
     out_cells.write.mode("overwrite").partitionBy("family").parquet(output)
-    return spark.read.parquet(output).select("row_key", "family", "qualifier", "value")
+    return store.read_snapshot(spark, output).drop("version")
 
 
 def upsert_cells(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -29,14 +29,13 @@ def edit_source(folder: str) -> TopicSource:
     return TopicSource(folder=folder, table=EDIT_TOPIC)
 
 
-def land_decoded_edits(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
-                       redelivery_window: str = "1 hour") -> None:
+def land_decoded_edits(spark: SparkSession, source: TopicSource, table: str, checkpoint: str) -> None:
     """First hop: decode the topic once into a Parquet edit table, each message once.
 
     Spark's file sink commits every micro-batch atomically to the table's
     log, so readers, batch or streaming, never see a partial or repeated batch.
     """
-    decoded = metrics.decoded_edit_table(read_topic(spark, source), redelivery_window)
+    decoded = metrics.decoded_edit_table(read_topic(spark, source))
     sinks.run_until_caught_up(
         decoded.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
@@ -314,7 +313,7 @@ FROM timed GROUP BY ALL
 
 
 def parse_edit_stream(spark: SparkSession, folder: str, run: MetricRun | None = None,
-                      redelivery_window: str = "1 hour", source: TopicSource | None = None) -> DataFrame:
+                      source: TopicSource | None = None) -> DataFrame:
     """Decode the topic as a stream into a clean edit table, once per message.
 
     Malformed messages are flagged in the table and copied, with their raw
@@ -322,7 +321,7 @@ def parse_edit_stream(spark: SparkSession, folder: str, run: MetricRun | None =
     from the edit table.  Returns the edit table.
     """
     run = run or MetricRun(run_folder(spark, "edit-table"))
-    land_decoded_edits(spark, source or edit_source(folder), run.edits, run.checkpoint("edits"), redelivery_window)
+    land_decoded_edits(spark, source or edit_source(folder), run.edits, run.checkpoint("edits"))
     quarantine = (edit_table_stream(spark, run.edits).where(F.col("malformed"))
                   .select("topic_partition", "msg_offset", "msg_time", "raw"))
     sinks.run_until_caught_up(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import number_rows
 from tidemark.plans.edits import MetricRun
 from tidemark.session import run_folder
 from tidemark.sources.topics import TopicSource, distinct_messages, read_topic, read_topic_batch
@@ -27,7 +28,7 @@ def keyed_source(folder: str) -> TopicSource:
 
 def pair_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Distinct messages of the keyed topic with their parsed pair (null when unparseable)."""
-    return kv.parse_pairs(distinct_messages(read_topic(spark, source)))
+    return distinct_messages(kv.parse_pairs(read_topic(spark, source)))
 
 
 def parse_key_values_stream(spark: SparkSession, source: TopicSource, run: MetricRun) -> DataFrame:
@@ -75,7 +76,7 @@ def mean_leaderboard(spark: SparkSession, folder: str, run: MetricRun | None = N
 
     def board(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        ranked = kv.rank_rows(batch, [F.col("mean").desc(), F.col("key").asc()])
+        ranked = number_rows(batch, [F.col("mean").desc(), F.col("key").asc()], "rank")
         write(ranked.select(F.col("rank").cast("int").alias("rank"), "key", "mean").orderBy("rank"), batch_id)
         batch.unpersist()
 
@@ -85,8 +86,7 @@ def mean_leaderboard(spark: SparkSession, folder: str, run: MetricRun | None = N
     return sinks.latest_snapshot(spark, run.snapshots, schema).orderBy("rank")
 
 
-def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: MetricRun,
-                           chunk_rows: int = 1_000_000) -> DataFrame:
+def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: MetricRun) -> DataFrame:
     """Smooth every message of the topic; each micro-batch is one distributed scan.
 
     The keyed state is a table under the run folder, written in full by every
@@ -103,9 +103,10 @@ def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: Metric
         states = sinks.all_batches(spark, state_root, state_schema).where(F.col("batch_id") < batch_id)
         last = states.agg(F.max("batch_id")).first()[0]
         previous = states.where(F.col("batch_id") == last).select("key", "state") if last is not None else None
-        rows, new_states = kv.smooth_scan(batch, previous, chunk_rows)
+        rows, new_states = kv.smooth_scan(batch, previous)
         rows.select("topic_partition", "msg_offset", "key", "value", "smoothed") \
             .write.mode("overwrite").parquet(sinks.batch_folder(out, batch_id))
+        new_states = new_states.drop("n")
         merged = new_states if previous is None else \
             previous.join(new_states, "key", "left_anti").unionByName(new_states)
         merged.write.mode("overwrite").parquet(sinks.batch_folder(state_root, batch_id))
@@ -134,7 +135,7 @@ def smoothed_values(spark: SparkSession, folder: str, run: MetricRun | None = No
 
 def final_smoothed_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per key: number of kept messages and the smoothed state after the last one."""
-    pairs = kv.kept_pairs(kv.parse_pairs(distinct_messages(read_topic_batch(spark, folder, KEYED_TOPIC))))
+    pairs = kv.kept_pairs(distinct_messages(kv.parse_pairs(read_topic_batch(spark, folder, KEYED_TOPIC))))
     return kv.final_smoothed_state(pairs)
 
 
@@ -164,13 +165,12 @@ SELECT row_number() OVER (ORDER BY avg(value) DESC, key)::INTEGER AS rank, key,
 FROM pairs GROUP BY key ORDER BY rank
 """
 
-# The fold of the last 64 values of each prefix, from 0: equal to the full
-# fold within double precision.
+# The fold of all values up to each message, from 0.
 SMOOTHED_VALUES_SQL = KEY_VALUE_PAIRS_SQL + """
 SELECT topic_partition, msg_offset, key, value,
        list_reduce(list_prepend(0.0::DOUBLE, list(value) OVER (
            PARTITION BY key ORDER BY msg_time, topic_partition, msg_offset
-           ROWS BETWEEN 63 PRECEDING AND CURRENT ROW)), lambda acc, v: (acc + v) / 2) AS smoothed
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), lambda acc, v: (acc + v) / 2) AS smoothed
 FROM pairs
 """
 
@@ -180,7 +180,7 @@ FINAL_SMOOTHED_STATE_SQL = KEY_VALUE_PAIRS_SQL + """
          count(*) OVER (PARTITION BY key) AS n,
          list_reduce(list_prepend(0.0::DOUBLE, list(value) OVER (
              PARTITION BY key ORDER BY msg_time, topic_partition, msg_offset
-             ROWS BETWEEN 63 PRECEDING AND CURRENT ROW)), lambda acc, v: (acc + v) / 2) AS smoothed
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), lambda acc, v: (acc + v) / 2) AS smoothed
   FROM pairs
 )
 SELECT key, n::BIGINT AS n, arg_max(smoothed, (msg_time, topic_partition, msg_offset)) AS smoothed

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL + ["version", "value"]
 
+# Declared for reads: families stay text, whatever they look like, and an empty store has its columns.
+CELL_SCHEMA = "row_key string, family string, qualifier string, version timestamp, value string"
+
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """The newest version of every cell (versions of one cell that tie are identical)."""
@@ -50,4 +53,4 @@ def write_snapshot(cells: DataFrame, path: str) -> None:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A store snapshot written by :func:`write_snapshot`."""
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    return spark.read.schema(CELL_SCHEMA).parquet(path).select(*CELL_COLUMNS)

@@ -15,6 +15,10 @@ from tidemark.functions.text import strict_long
 
 PAGEVIEW_COLUMNS = ["line_id", "hour", "project", "title", "requests", "size"]
 
+# Declared for reads, so that the log of an empty input has its columns.
+PARSED_LOG_SCHEMA = ("line_id long, hour timestamp, project string, title string, requests long, size long, "
+                     "raw_line string, reason string, status string")
+
 
 def parse_pageview_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``project, title, requests, size`` and ``reason`` (null for a valid line)."""
@@ -78,7 +82,7 @@ def write_parsed_log(lines: DataFrame, path: str, text: str = "line") -> None:
 
 def read_parsed_log(spark, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(typed records, quarantine, counts per status)`` of a log written by :func:`write_parsed_log`."""
-    table = spark.read.parquet(path)
+    table = spark.read.schema(PARSED_LOG_SCHEMA).parquet(path)
     typed = table.where(F.col("status") == "valid").select(*PAGEVIEW_COLUMNS)
     quarantine = table.where(F.col("status") == "rejected").select("line_id", "hour", "raw_line", "reason")
     counts = table.groupBy("status").agg(F.count(F.lit(1)).alias("lines"))

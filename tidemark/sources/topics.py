@@ -70,15 +70,13 @@ def read_topic_batch(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, folder, table).select(*MESSAGE_COLUMNS)
 
 
-def distinct_messages(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(topic_partition, msg_offset)``: redelivered copies are dropped.
 
-    A redelivered copy repeats its original whole, broker time included.  On
-    a stream the de-duplication state is kept for ``redelivery_window`` of
-    broker time, so it stays bounded.  A batch is de-duplicated exactly, as
-    whole rows, which plans as a hash aggregate with map-side combining.
+    A redelivered copy repeats its original whole, so any one of them may
+    stay, and rows may be decoded and narrowed first: only the columns in use
+    are shuffled.  On a stream no watermark is involved, because a late
+    message is not a copy: the keys of all messages stay in the state store,
+    one small row each, and copies are removed however late they come.
     """
-    if messages.isStreaming:
-        return (messages.withWatermark("msg_time", redelivery_window)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    return messages.select(*MESSAGE_COLUMNS).distinct()
+    return messages.dropDuplicates(MESSAGE_KEY)

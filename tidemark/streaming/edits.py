@@ -4,8 +4,7 @@ Every metric is a function of a DataFrame of decoded edits (batch or
 streaming) with ``event_time``, ``user``, ``bot``, ``id``, ``title``, ``wiki`` and ``type``.
 Windows are tumbling, epoch-aligned and half-open; empty windows give no
 row.  A stream of edits is prepared in two hops: :func:`decoded_edit_table`
-decodes the topic once and removes redelivered copies within a bounded
-window of broker time, and :func:`metric_input` puts the one-minute
+decodes the topic once and removes redelivered copies, and :func:`metric_input` puts the one-minute
 event-time watermark on the landed table for the metrics.
 """
 
@@ -36,7 +35,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Batch: one decoded row per distinct message."""
-    return decode_payloads(distinct_messages(messages))
+    return distinct_messages(decode_payloads(messages))
 
 
 # Declared schema of the landed edit table, for streaming reads of it.
@@ -54,14 +53,14 @@ EDIT_TABLE_COLUMNS = ["topic_partition", "msg_offset", "msg_time", "title", "use
                       "id", "log_action_comment", "wiki", "type", "malformed", "raw"]
 
 
-def decoded_edit_table(messages: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+def decoded_edit_table(messages: DataFrame) -> DataFrame:
     """First hop: one decoded row per distinct message; ``raw`` keeps the text of malformed ones.
 
-    On a stream, copies are removed within ``redelivery_window`` of broker
-    time, so the de-duplication state stays bounded.
+    Copies are removed after decoding, so the payloads themselves, but for
+    malformed ones, are never shuffled.
     """
-    decoded = decode_payloads(distinct_messages(messages, redelivery_window))
-    return decoded.withColumn("raw", F.when(F.col("malformed"), F.col("value"))).select(*EDIT_TABLE_COLUMNS)
+    decoded = decode_payloads(messages).withColumn("raw", F.when(F.col("malformed"), F.col("value")))
+    return distinct_messages(decoded.select(*EDIT_TABLE_COLUMNS))
 
 
 def metric_input(edits: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -158,8 +157,8 @@ def period_start(ts: Column, grain: str) -> Column:
     micros = F.unix_micros(ts)
     if grain in _MICROS:
         step = F.lit(_MICROS[grain])
-        return F.timestamp_micros(F.floor(micros / step) * step)
-    day = F.date_from_unix_date(F.floor(micros / F.lit(_MICROS["day"])).cast("int"))
+        return F.timestamp_micros(micros - F.pmod(micros, step))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
     if grain not in ("week", "month", "year"):
         raise ValueError(f"unknown grain {grain!r}")
     start = F.trunc(day, grain)

@@ -8,7 +8,6 @@ do not parse are dropped and counted.
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.text import decimal_value
+from tidemark.operators.relational import number_rows
 
 ARRIVAL = ["msg_time", "topic_partition", "msg_offset"]
 
-def smoothing_window(alpha: float) -> int:
-    """Messages after which older state weighs at most 2**-64 at smoothing factor ``alpha``."""
-    if not 0 < alpha <= 1:
-        raise ValueError("alpha must be in (0, 1]")
-    if alpha == 1:
-        return 1
-    return max(1, math.ceil(64 / -math.log2(1 - alpha)))
-
 
 def key_value(value: Column) -> Column:
     """Struct ``(key, value)`` of a payload, or null when it does not parse."""
@@ -82,23 +74,9 @@ def smooth_fold(values: Column, start: Column | float = 0.0, alpha: float = 0.5)
 
 
 def final_smoothed_state(pairs: DataFrame, alpha: float = 0.5, initial: float = 0.0) -> DataFrame:
-    """Per key: number of values and the smoothed state after the last one, in arrival order.
-
-    Only a key's last :func:`smoothing_window` values can move its final
-    state within double precision, so each key keeps those: the row-number
-    filter is applied per task before the shuffle, and a key holding a large
-    share of the stream sends at most that many rows from each task.  Keys
-    with no more values than that fold from ``initial``.
-    """
-    window = smoothing_window(alpha)
-    newest_first = Window.partitionBy("key").orderBy(*[F.col(c).desc() for c in ARRIVAL])
-    tail = pairs.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= window)
-    folded = tail.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col("value"))), False)
-                                     .alias("_tail"))
-    counts = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    start = F.when(F.col("n") <= window, F.lit(float(initial))).otherwise(F.lit(0.0))
-    return counts.join(folded, "key").select(
-        "key", "n", smooth_fold(F.transform("_tail", lambda t: t["value"]), start, alpha).alias("smoothed"))
+    """Per key: number of values and the smoothed state after the last one, in arrival order."""
+    _, states = smooth_scan(pairs, alpha=alpha, start_state=initial)
+    return states.select("key", "n", F.col("state").alias("smoothed"))
 
 
 SMOOTHED_SCHEMA = "topic_partition int, msg_offset long, key string, value double, smoothed double"
@@ -132,93 +110,63 @@ def smoothed_values(pairs: DataFrame, alpha: float = 0.5, start: float = 0.0) ->
         smooth_fixed, SMOOTHED_SCHEMA, SMOOTHING_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", max_rows: int = 1_000_000) -> DataFrame:
-    """Number rows 1, 2, 3 ... in ``order`` (which must be total).
+def after(state: Column, length: Column, fold: Column, alpha: float) -> Column:
+    """The state behind a run of ``length`` values that fold to ``fold`` from 0, when ``state`` enters the run."""
+    return state * F.pow(F.lit(1.0 - alpha), length) + fold
 
-    Up to ``max_rows`` rows, proven by a count, are ranked by one window;
-    larger inputs are numbered through sorted, range-partitioned ids without
-    gathering them in one task.
-    """
-    from tidemark.operators.relational import dense_positions
-    from tidemark.session import checkpoint_root
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_sorted_id", F.monotonically_increasing_id()).checkpoint()
-    return dense_positions(ordered, "_sorted_id", position=name).withColumn(
-        name, F.col(name).cast("int")).drop("_sorted_id")
-
-
-def arrival_chunks(pairs: DataFrame, chunk_rows: int = 1_000_000, fineness: int = 64,
-                   broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Add ``_chunk``: consecutive runs of about ``chunk_rows`` of each key's messages in arrival order.
-
-    Each key's messages are counted in time buckets ``fineness`` times finer
-    than a chunk of the busiest key would be; a running count over those
-    buckets closes a chunk every ``chunk_rows`` messages, so a burst is cut
-    into several chunks unless it falls within one fine bucket.  The bucket
-    to chunk mapping is small and joins back by broadcast when a count
-    proves it holds at most ``broadcast_rows`` rows.
+
+def entering_states(runs: DataFrame, starts: DataFrame, alpha: float, block: int) -> DataFrame:
+    """The state that enters each run ``(key, run, length, fold)``: columns ``key, run, enters``.
+
+    Runs form blocks of ``block`` runs, which are runs themselves, one level
+    up.  Within a block the runs before each run are joined into one; the state
+    that enters the block comes from the level above.  At the top, where every
+    key has one block, it is the key's state in ``starts``.
     """
-    micros = F.unix_micros("msg_time")
-    lo, hi = pairs.agg(F.min(micros), F.max(micros)).first()
-    if lo is None:
-        return pairs.withColumn("_chunk", F.lit(None).cast("long"))
-    busiest = pairs.groupBy("key").count().agg(F.max("count")).first()[0]
-    chunks = max(1, -(-busiest // chunk_rows))
-    width = max(1, -(-(hi - lo + 1) // (chunks * fineness)))
-    bucketed = pairs.withColumn("_fine", F.floor((micros - F.lit(lo)) / F.lit(width)))
-    counts = bucketed.groupBy("key", "_fine").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = F.sum("_n").over(Window.partitionBy("key").orderBy("_fine")
-                               .rowsBetween(Window.unboundedPreceding, -1))
-    mapping = counts.select("key", "_fine", F.floor(F.coalesce(earlier, F.lit(0)) / F.lit(chunk_rows))
-                            .alias("_chunk"))
-    small = mapping.limit(broadcast_rows + 1).count() <= broadcast_rows
-    return bucketed.join(F.broadcast(mapping) if small else mapping, ["key", "_fine"]).drop("_fine")
-
-
-def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, chunk_rows: int = 1_000_000,
-                alpha: float = 0.5, start_state: float = 0.0) -> tuple[DataFrame, DataFrame]:
-    """Exponential smoothing of every message, distributed: ``(rows with smoothed, final state per key)``.
-
-    ``state = (state + v) / 2`` is a linear recurrence, so it splits into
-    chunks.  Each key's messages are cut into runs of about ``chunk_rows``
-    in arrival order (:func:`arrival_chunks`); within a chunk the fold runs
-    from 0 over a ``window``-row frame; the state entering each chunk is a
-    fold over the preceding chunks' summaries; and a message's value is its
-    in-chunk fold plus the entering state halved once per message so far.
-    ``initial`` holds ``(key, state)`` to continue from (``start_state``
-    otherwise).  With factor ``alpha`` the state decays by ``1 - alpha`` per
-    message; contributions older than :func:`smoothing_window` messages or
-    chunks weigh at most 2**-64 and are dropped.
+    last = runs.agg(F.max("run")).first()[0] or 0
+    blocks = runs.withColumn("block", F.floor(F.col("run") / block))
+    earlier = F.collect_list(F.struct("length", "fold")).over(
+        Window.partitionBy("key", "block").orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    nothing = F.struct(F.lit(0).cast("long").alias("length"), F.lit(0.0).alias("fold"))
+    joined = F.aggregate(earlier, nothing, lambda a, r: F.struct(
+        (a["length"] + r["length"]).alias("length"), after(a["fold"], r["length"], r["fold"], alpha).alias("fold")))
+    blocks = blocks.withColumn("before", joined)
+    if last < block:
+        above = starts.select("key", F.lit(0).cast("long").alias("block"), F.col("state").alias("above"))
+    else:
+        whole = F.max_by(F.struct((F.col("before.length") + F.col("length")).alias("length"),
+                                  after(F.col("before.fold"), F.col("length"), F.col("fold"), alpha).alias("fold")), "run")
+        upper = blocks.groupBy("key", F.col("block").alias("run")).agg(whole.alias("w")).select("key", "run", "w.*")
+        above = entering_states(upper, starts, alpha, block).withColumnsRenamed({"run": "block", "enters": "above"})
+    return blocks.join(above, ["key", "block"]).select(
+        "key", "run", after(F.col("above"), F.col("before.length"), F.col("before.fold"), alpha).alias("enters"))
+
+
+def smooth_scan(pairs: DataFrame, initial: DataFrame | None = None, alpha: float = 0.5, start_state: float = 0.0,
+                block: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Exponential smoothing of every message, distributed: ``(rows with smoothed, final state and count per key)``.
+
+    ``state = (1 - alpha) state + alpha v`` is a linear recurrence, so it splits
+    into runs: each key's messages are numbered in arrival order and cut into
+    runs of ``block``.  A message's value is the fold from the beginning of its
+    run plus what is left of the state that entered it
+    (:func:`entering_states`).  Nothing is cut off, and no task holds a key.
+    ``initial`` holds ``(key, state)`` to continue from, ``start_state`` otherwise.
     """
-    window = smoothing_window(alpha)
-    decay = F.lit(1.0 - alpha)
-    if pairs.isEmpty():
-        empty_states = pairs.sparkSession.createDataFrame([], "key string, state double")
-        return pairs.withColumn("smoothed", F.lit(None).cast("double")), empty_states
-    chunked = arrival_chunks(pairs, chunk_rows)
-    in_chunk = Window.partitionBy("key", "_chunk").orderBy(*ARRIVAL)
-    rows = (chunked.withColumn("_rank", F.row_number().over(in_chunk))
-            .withColumn("_local", smooth_fold(F.collect_list("value").over(in_chunk.rowsBetween(-(window - 1), 0)),
-                                              0.0, alpha)))
-    summary = rows.groupBy("key", "_chunk").agg(F.count(F.lit(1)).alias("_len"),
-                                                F.max_by("_local", "_rank").alias("_fold"))
+    numbered = number_rows(pairs, ARRIVAL, "_place", ("key",)).withColumn("run", F.floor((F.col("_place") - 1) / block))
+    in_run = Window.partitionBy("key", "run").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    rows = numbered.withColumn("_fold", smooth_fold(F.collect_list("value").over(in_run), 0.0, alpha))
+    runs = rows.groupBy("key", "run").agg(F.count(F.lit(1)).alias("length"), F.max_by("_fold", "_place").alias("fold"))
+    starts = runs.select("key").distinct()
     if initial is not None:
-        summary = summary.join(initial.select("key", F.col("state").alias("_init")), "key", "left")
+        starts = starts.join(initial.select("key", "state"), "key", "left")
     else:
-        summary = summary.withColumn("_init", F.lit(None).cast("double"))
-    by_chunk = Window.partitionBy("key").orderBy("_chunk")
-    before = F.collect_list(F.struct("_len", "_fold")).over(by_chunk.rowsBetween(-window, -1))
-    first_chunks = F.row_number().over(by_chunk) <= window + 1
-    start = F.when(first_chunks, F.coalesce("_init", F.lit(float(start_state)))).otherwise(F.lit(0.0))
-    carried = summary.withColumn("_carry", F.aggregate(
-        before, start, lambda acc, c: acc * F.pow(decay, c["_len"]) + c["_fold"]))
-    out = (rows.join(carried.select("key", "_chunk", "_carry"), ["key", "_chunk"])
-           .withColumn("smoothed", F.col("_local") + F.col("_carry") * F.pow(decay, F.col("_rank")))
-           .drop("_chunk", "_rank", "_local", "_carry"))
-    last = carried.groupBy("key").agg(F.max_by(F.struct("_carry", "_len", "_fold"), "_chunk").alias("_l"))
-    states = last.select("key", (F.col("_l._carry") * F.pow(decay, F.col("_l._len")) + F.col("_l._fold"))
-                         .alias("state"))
-    return out, states
+        starts = starts.withColumn("state", F.lit(None).cast("double"))
+    starts = starts.select("key", F.coalesce("state", F.lit(float(start_state))).alias("state"))
+    entering = entering_states(runs, starts, alpha, block)
+    in_run_place = (F.col("_place") - 1) % block + 1
+    out = (rows.join(entering, ["key", "run"]).withColumn("smoothed", after(F.col("enters"), in_run_place, F.col("_fold"), alpha))
+           .drop("run", "enters", "_place", "_fold"))
+    last = runs.join(entering, ["key", "run"]).groupBy("key").agg(
+        F.sum("length").alias("n"), F.max_by(F.struct("enters", "length", "fold"), "run").alias("l"))
+    return out, last.select("key", after(F.col("l.enters"), F.col("l.length"), F.col("l.fold"), alpha).alias("state"), "n")

@@ -29,8 +29,8 @@ SNAPSHOT_METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 TOPIC_METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "edits_per_window": metrics.edits_per_window,
+    "edits_per_user": metrics.edits_per_user,
     "bot_counts": metrics.bot_counts,
-    "edits_per_id": metrics.edits_per_id,
 }
 
 
@@ -106,9 +106,12 @@ class EditAnalyticsService:
             query.stop()
 
     def run_until_stopped(self) -> None:
-        """Run the service until any query stops or fails."""
+        """Run the service until any query stops or fails, then stop the others."""
         self.start()
-        self.spark.streams.awaitAnyTermination()
+        try:
+            self.spark.streams.awaitAnyTermination()
+        finally:
+            self.stop()
 
     def catch_up(self) -> None:
         """Process everything available now on all sinks, then return."""
