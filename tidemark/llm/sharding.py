@@ -2,10 +2,10 @@
 
 Documents start in pseudo-random shards.  In every round each link, here the
 equality of texts, points to the open shard that holds most of its documents,
-and those in other open shards want to move there.  A shard accepts what its
-capacity quota leaves room for; a full shard closes and keeps what it has, so a
-link larger than a shard fills several.  Documents without links are the filler:
-they take no quota and go last, to wherever shards are short.
+and the others want to move there.  A shard accepts what its capacity quota
+leaves room for; a full shard closes.  A link larger than a shard keeps what a
+closed one has and fills several.  Documents without links are the filler: they
+take no quota and go last, to wherever shards are short.
 
 The law is ``rows``: shard counts differ by one at most.  Only counts per shard
 reach the caller, and no text is shuffled to find the shards.  Null texts have no
@@ -53,18 +53,18 @@ def propagate(linked: DataFrame, quotas: list[int]) -> DataFrame:
         counts = {row["shard"]: row["count"] for row in linked.groupBy("shard").count().collect()}
         room = [quotas[shard] - counts.get(shard, 0) for shard in range(shards)]
         is_open = by_shard([free > quotas[shard] // 1000 for shard, free in enumerate(room)], F.col("shard"))
-        held = linked.where(is_open).groupBy("link", "shard").count()
+        held = linked.groupBy("link", "shard").count()
         votes = (held.groupBy(F.col("link").alias("_link"))
-                 .agg(F.max_by("shard", F.struct("count", "shard")).alias("wanted"), F.sum("count").alias("members")))
-        moving = linked.join(votes, F.col("link") == F.col("_link"), "left").withColumn("wanted", F.when(is_open, F.col("wanted")))
+                 .agg(F.max_by("shard", F.when(is_open, F.struct("count", "shard"))).alias("wanted"), F.sum("count").alias("members")))
+        # A link's documents move together and leave full shards too, unless they would fill a shard.
+        whole = F.col("members") < min(quotas)
+        moving = linked.join(votes, F.col("link") == F.col("_link")).withColumn("wanted", F.when(is_open | whole, F.col("wanted")))
         moving = written(moving.drop("_link"), "shard-votes")
         wishes = {(row["shard"], row["wanted"]): row["count"]
                   for row in moving.where("wanted != shard").groupBy("shard", "wanted").count().collect()}
         if not wishes:
             break
         share = by_shard(accepted_shares(wishes, room), F.col("wanted"))
-        # A link's documents move together, unless they alone exceed the room.
-        whole = F.col("members") <= by_shard([max(free, 0) for free in room], F.col("wanted"))
         draw = F.when(whole, F.xxhash64(F.lit(turn), "link")).otherwise(F.xxhash64(F.lit(turn), "row_id"))
         moves = (F.col("wanted") != F.col("shard")) & (F.pmod(draw, F.lit(1 << 20)) < share * (1 << 20))
         linked = moving.select("row_id", "link", F.when(moves, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
