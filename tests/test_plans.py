@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -57,9 +58,9 @@ def test_graph_triplets_read_only_needed_member_columns(spark, sf0001):
     assert "ReadSchema: struct<id:bigint,name:string>" in plan
 
 
-def test_final_state_keeps_tails_per_task_before_the_shuffle(spark, sf0001):
+def test_smoothing_folds_runs_not_whole_keys(spark, sf0001):
     plan = _plan(keyed.final_smoothed_state(spark, sf0001))
-    assert plan.count("WindowGroupLimit") >= 2
+    assert re.search(r"windowspecdefinition\(key#\d+, run#\d+L?, _place#\d+L? ASC", plan)
 
 
 def test_whole_log_extremes_are_subqueries_not_joins(spark, sf0001):
