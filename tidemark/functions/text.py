@@ -46,6 +46,18 @@ def title_terms(title: Column) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(TERM), 0)
 
 
+def percent_decoded(text: Column) -> Column:
+    """Text with its percent escapes decoded, or as it is if an escape is broken or the bytes are no UTF-8.
+
+    A plus sign stays.  The decoder puts U+FFFD where bytes are invalid, so the
+    decoded text is good if it has as many of them as were written.
+    """
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    written = F.regexp_count(text, F.lit("�|%(?i:EF%BF%BD)"))
+    good = ~text.rlike("%(?![0-9A-Fa-f]{2})") & (F.regexp_count(decoded, F.lit("�")) == written)
+    return F.when(good, decoded).otherwise(text)
+
+
 def normalize_title(title: Column) -> Column:
     """Lower-case, with every code point other than a-z and 0-9 replaced by one underscore."""
     return F.regexp_replace(F.lower(title), "[^a-z0-9]", "_")

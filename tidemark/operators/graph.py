@@ -9,11 +9,14 @@ adaptive execution splits the partitions of heavily followed ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -90,6 +93,62 @@ def oldest_follower(g: Graph, age: str = "age", name: str = "name") -> DataFrame
         F.col("_best._name").alias("follower_name"), F.col("_best._age").alias("follower_age"))
 
 
+def map_vertices(g: Graph, attribute: Callable[..., Column], name: str) -> Graph:
+    """Replace the vertices' attributes by one that ``attribute`` derives from them; ids and edges stay.
+
+    ``attribute`` takes the old attributes as columns, so it may be a column
+    expression or a vectorised user function.
+    """
+    attrs = [F.col(c) for c in g.vertices.columns if c != "id"]
+    return Graph(g.vertices.select("id", attribute(*attrs).alias(name)), g.edges)
+
+
+def follow_suggestions(g: Graph, k: int = 10) -> DataFrame:
+    """For every vertex the ``k`` others that most of those it follows follow too, and it does not.
+
+    Parallel edges and self-loops do not count, ties go to the lower id.  Paths
+    of two edges are counted within each task before they are shuffled.
+    """
+    links = g.edges.where("src != dst").select("src", "dst").distinct()
+    known = g.vertices.select("id")
+    second = links.select(F.col("src").alias("between"), F.col("dst").alias("suggested_id"))
+    second = second.join(known, F.col("suggested_id") == F.col("id"), "left_semi")
+    paths = (links.join(known, F.col("src") == F.col("id"), "left_semi")
+             .join(second, F.col("dst") == F.col("between")).where("src != suggested_id")
+             .groupBy(F.col("src").alias("follower"), "suggested_id").agg(F.count(F.lit(1)).alias("via")))
+    new = paths.join(links, (F.col("follower") == F.col("src")) & (F.col("suggested_id") == F.col("dst")), "left_anti")
+    order = Window.partitionBy("follower").orderBy(F.desc("via"), "suggested_id")
+    best = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    names = g.vertices.select(F.col("id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    return best.join(names, "suggested_id").select(F.col("follower").alias("id"), "rank", "suggested_id", "suggested_name", "via")
+
+
+def influence(g: Graph, damping: float = 0.85, tolerance: float = 2e-4, steps: int = 4) -> DataFrame:
+    """``id`` and ``score`` of every vertex: the share of a random walk along the edges that it receives.
+
+    A walker follows an edge with probability ``damping``, otherwise, or at a
+    vertex without outgoing edges, it jumps anywhere.  Jumps reach all vertices
+    alike, so scores need no count of them until they are scaled to a sum of 1.
+    After every ``steps`` steps the scores are checkpointed, and the walk ends
+    when none has changed by more than ``tolerance`` of itself.
+    """
+    checkpoint_root(g.vertices.sparkSession)
+    outgoing = g.edges.groupBy(F.col("src").alias("_src")).agg(F.count(F.lit(1)).alias("_out"))
+    links = (g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n")).join(outgoing, F.col("src") == F.col("_src"))
+             .select("src", "dst", (F.col("_n") / F.col("_out")).alias("part")).checkpoint())
+    scores, change = g.vertices.select("id", F.lit(1.0).alias("score")), 1.0
+    while change > tolerance:
+        scores = scores.select("id", "score", F.col("score").alias("before"))
+        for _ in range(steps):
+            received = (links.join(scores, F.col("src") == F.col("id")).groupBy(F.col("dst").alias("_dst"))
+                        .agg(F.sum(F.col("score") * F.col("part")).alias("received")))
+            scores = scores.join(received, F.col("id") == F.col("_dst"), "left").select(
+                "id", (1 + damping * F.coalesce("received", F.lit(0.0))).alias("score"), "before")
+        scores = scores.checkpoint()
+        total, change = scores.agg(F.sum("score"), F.coalesce(F.max(F.col("score") / F.col("before") - 1), F.lit(0.0))).first()
+    return scores.select("id", (F.col("score") / F.lit(total)).alias("score"))
+
+
 def join_vertices(g: Graph, table: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
     """Attach the columns of ``table`` (keyed by ``id``) to every vertex; missing values take ``defaults``."""
     joined = g.vertices.join(table, "id", "left")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +158,51 @@ def edits_hourly_rollup(spark: SparkSession, folder: str, run: MetricRun | None
     return sinks.latest_snapshot(spark, run.snapshots, spark.createDataFrame([], schema).schema)
 
 
+METRIC_TOPICS = {"articles": metrics.edits_per_window, "users": metrics.edits_per_user, "bots": metrics.bot_counts}
+METRIC_MESSAGE = "window_start timestamp, window_end timestamp, user string, bot boolean, n long, bots long, non_bots long"
+
+
+def edit_metric_topics(spark: SparkSession, folder: str, run: MetricRun | None = None,
+                       source: TopicSource | None = None) -> DataFrame:
+    """Publish edits per window, per user and per bot flag to three topics; return the last message of every group.
+
+    Each trigger publishes only the rows it added or changed, as JSON.  Late
+    edits still count, so the state keeps every window.
+    """
+    run = _run(spark, "edit-metric-topics", run)
+    land_decoded_edits(spark, source or edit_source(folder), run.edits, run.checkpoint("edits"))
+    latest = []
+    for topic, metric in METRIC_TOPICS.items():
+        changed = metric(metrics.timed(edit_table_stream(spark, run.edits)))
+        sinks.run_until_caught_up(
+            changed.writeStream.outputMode("update").foreachBatch(sinks.topic_writer(f"{run.topic}/{topic}")), run.checkpoint(topic))
+        messages = sinks.read_messages(spark, f"{run.topic}/{topic}").select(F.from_json("value", METRIC_MESSAGE).alias("m"), "batch_id")
+        last = messages.groupBy("m.window_start", "m.user", "m.bot").agg(F.max_by("m", "batch_id").alias("m"))
+        latest.append(last.select(F.lit(topic).alias("topic"), "m.*"))
+    return reduce(DataFrame.unionByName, latest)
+
+
+def trending_articles(spark: SparkSession, folder: str, run: MetricRun | None = None,
+                      length: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+    """The ten most edited articles of every sliding window, streamed; ranked anew at every trigger."""
+    run = _run(spark, "trending-articles", run)
+    land_decoded_edits(spark, edit_source(folder), run.edits, run.checkpoint("edits"))
+    counts = metrics.edits_per_article(metrics.metric_input(edit_table_stream(spark, run.edits)), length, slide)
+    write_ranks = sinks.snapshot_writer(run.snapshots)
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        write_ranks(metrics.top_articles(batch), batch_id)
+
+    sinks.run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(rank), run.checkpoint("snapshot"))
+    schema = "window_start timestamp, window_end timestamp, rank int, title string, edits long"
+    return sinks.latest_snapshot(spark, run.snapshots, spark.createDataFrame([], schema).schema)
+
+
+def edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of activity of every user, parted by pauses of half an hour or more."""
+    return metrics.edit_sessions(decoded_edits(spark, folder))
+
+
 def edits_per_period(spark: SparkSession, folder: str) -> DataFrame:
     """Edit counts per minute, hour, day, week, month and year."""
     return metrics.edits_per_period(decoded_edits(spark, folder))
@@ -247,6 +293,27 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, "user")::INTEGER AS rank, "use
 FROM decoded WHERE "user" IS NOT NULL GROUP BY "user" ORDER BY rank LIMIT 10
 """
 
+TRENDING_ARTICLES_SQL = DECODED_EDITS_SQL + """
+, slid AS (
+  SELECT (us // 60000000 - k) * 60000000 AS s, title FROM timed, range(10) r(k) WHERE title IS NOT NULL
+)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end,
+       row_number() OVER (PARTITION BY s ORDER BY count(*) DESC, title)::INTEGER AS rank, title, count(*)::BIGINT AS edits
+FROM slid GROUP BY s, title QUALIFY rank <= 10
+"""
+
+EDIT_SESSIONS_SQL = DECODED_EDITS_SQL + """
+, followed AS (
+  SELECT "user", title, event_time, us, lag(us) OVER (PARTITION BY "user" ORDER BY us) AS before FROM timed WHERE "user" IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR us - before >= 1800000000) OVER (PARTITION BY "user" ORDER BY us) AS session
+  FROM followed
+)
+SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end, count(*)::BIGINT AS edits,
+       count(DISTINCT title)::BIGINT AS articles
+FROM numbered GROUP BY "user", session
+"""
+
 _MINUTE = "make_timestamp((us // 60000000) * 60000000)"
 _MINUTE_END = "make_timestamp((us // 60000000) * 60000000 + 60000000)"
 
@@ -265,6 +332,13 @@ SELECT {_MINUTE} AS window_start, {_MINUTE_END} AS window_end,
 FROM timed GROUP BY ALL
 """
 
+EDIT_METRIC_TOPICS_SQL = f"""
+SELECT 'articles' AS topic, window_start, window_end, NULL::VARCHAR AS "user", NULL::BOOLEAN AS bot, n, NULL::BIGINT AS bots, NULL::BIGINT AS non_bots
+FROM ({EDITS_PER_WINDOW_SQL})
+UNION ALL SELECT 'users', window_start, window_end, "user", bot, n, NULL, NULL FROM ({EDITS_PER_USER_SQL})
+UNION ALL SELECT 'bots', window_start, window_end, NULL, NULL, NULL, bots, non_bots FROM ({BOT_COUNTS_SQL})
+"""
+
 BOT_SHARE_SQL = """
 SELECT *, bots::DOUBLE / (bots + non_bots) AS share FROM (""" + BOT_COUNTS_SQL + ")"
 

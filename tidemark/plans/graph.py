@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph as gr
@@ -75,7 +77,51 @@ def likes_received(spark: SparkSession, folder: str) -> DataFrame:
     return got.join(names, "id", "left").select("id", "name", "likes", "edges", "max_likes")
 
 
+def age_group(name: Column, age: Column) -> Column:
+    """The age rounded down to a multiple of ten."""
+    return (F.floor(age / 10) * 10).cast("int")
+
+
+def age_group_follows(spark: SparkSession, folder: str,
+                      attribute: Callable[[Column, Column], Column] = age_group) -> DataFrame:
+    """Follows and likes between groups of members; ``attribute`` gives a member's group from name and age."""
+    groups = gr.map_vertices(follower_graph(spark, folder), attribute, "group")
+    return (gr.triplets(groups).groupBy(F.col("src_group").alias("follower_group"), F.col("dst_group").alias("followed_group"))
+            .agg(F.count(F.lit(1)).alias("follows"), F.sum("likes").cast("long").alias("likes")))
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten members each member may want to follow, by how many of those they follow do."""
+    return gr.follow_suggestions(_member_graph(spark, folder))
+
+
+def member_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex with its influence score, high when influential members follow it."""
+    g = follower_graph(spark, folder)
+    return gr.join_vertices(g, gr.influence(g)).select("id", "name", "score")
+
+
 # DuckDB statements over ``members`` and ``follows``.
+AGE_GROUP_FOLLOWS_SQL = """
+SELECT (floor(s.age / 10) * 10)::INTEGER AS follower_group, (floor(d.age / 10) * 10)::INTEGER AS followed_group,
+       count(*)::BIGINT AS follows, sum(f.likes)::BIGINT AS likes
+FROM follows f LEFT JOIN members s ON s.id = f.src LEFT JOIN members d ON d.id = f.dst GROUP BY ALL
+"""
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH links AS (
+  SELECT DISTINCT src, dst FROM follows WHERE src <> dst
+), paths AS (
+  SELECT a.src AS id, b.dst AS suggested_id, count(*)::BIGINT AS via
+  FROM links a JOIN links b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL
+)
+SELECT p.id, row_number() OVER (PARTITION BY p.id ORDER BY via DESC, suggested_id)::INTEGER AS rank,
+       suggested_id, c.name AS suggested_name, via
+FROM paths p JOIN members m ON m.id = p.id JOIN members c ON c.id = suggested_id
+WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.src = p.id AND l.dst = suggested_id)
+QUALIFY rank <= 10
+"""
+
 VERTICES_SQL = """
 WITH vertices AS (
   SELECT id, name, age FROM members

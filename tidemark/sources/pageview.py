@@ -8,7 +8,7 @@ aside with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strict_long
@@ -20,6 +20,16 @@ PARSED_LOG_SCHEMA = ("line_id long, hour timestamp, project string, title string
                      "raw_line string, reason string, status string")
 
 
+# Name of the folder that holds an hour's files.
+HOUR_FOLDER = "yyyyMMdd-HHmmss"
+
+
+def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
+    """``line`` and ``hour`` of a landed log: text files in one folder per hour, such as ``hour=20260302-050000``."""
+    lines = spark.read.schema("line string, hour string").text(path)
+    return lines.withColumn("hour", F.to_timestamp("hour", HOUR_FOLDER))
+
+
 def parse_pageview_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``project, title, requests, size`` and ``reason`` (null for a valid line)."""
     # At most five pieces: the four fields and the untouched rest of the line.

@@ -89,8 +89,8 @@ def timed(edits: DataFrame) -> DataFrame:
     return edits.where(F.col("event_time").isNotNull())
 
 
-def _windowed(edits: DataFrame, duration: str, *keys: str):
-    w = F.window("event_time", duration)
+def _windowed(edits: DataFrame, duration: str, *keys: str, slide: str | None = None):
+    w = F.window("event_time", duration, slide)
     return timed(edits).groupBy(w.alias("w"), *keys)
 
 
@@ -217,6 +217,39 @@ def top_editors(edits: DataFrame, k: int = 10) -> DataFrame:
     return best.select(rank.alias("rank"), "user", "edits", "bot_edits")
 
 
+def edits_per_article(edits: DataFrame, duration: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
+    """Edits per sliding window and title; edits without a title count nowhere."""
+    titled = edits.where(F.col("title").isNotNull())
+    return _windowed(titled, duration, "title", slide=slide).agg(F.count(F.lit(1)).alias("edits")).select(*_bounds("title", "edits"))
+
+
+def top_articles(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most edited titles of each window, ties by title."""
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("edits"), "title")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("window_start", "window_end", "rank", "title", "edits")
+
+
+def edit_sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's edits in sessions; one begins ``gap_minutes`` or more after the user's previous edit.
+
+    Edits within one stretch of that length always share a session, so they are
+    counted first and a user's history is only a row per stretch.
+    """
+    gap = gap_minutes * 60_000_000
+    micros = F.unix_micros("event_time")
+    counted = (timed(edits).where(F.col("user").isNotNull())
+               .groupBy("user", (micros - F.pmod(micros, F.lit(gap))).alias("stretch"), "title")
+               .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")))
+    stretches = counted.groupBy("user", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    order = Window.partitionBy("user").orderBy("stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    starts = stretches.withColumn("start", F.when(F.coalesce(pause >= gap, F.lit(True)), F.col("first")))
+    starts = starts.select("user", "stretch", F.last("start", ignorenulls=True).over(order).alias("session_start"))
+    return counted.join(starts, ["user", "stretch"]).groupBy("user", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("edits"), F.count_distinct("title").alias("articles"))
+
+
 def edit_log(edits: DataFrame) -> DataFrame:
     """Title, event time and log action comment of every message."""
     return edits.select("topic_partition", "msg_offset", "title", "event_time", "log_action_comment")

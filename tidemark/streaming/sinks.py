@@ -95,4 +95,9 @@ def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Messages written by :func:`topic_writer` to files: ``value`` and the batch id."""
-    return spark.read.text(path)
+    try:
+        return spark.read.text(path)
+    except AnalysisException as exc:
+        if _nothing_written(exc):
+            return spark.createDataFrame([], "value string, batch_id int")
+        raise
