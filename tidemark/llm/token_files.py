@@ -39,12 +39,21 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 # Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
+# Documents that a Python worker holds in decoded form together.
+ROWS_AT_ONCE = 500
 
 # For every control byte, the lengths of its four numbers.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], dtype=np.uint8)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``ROWS_AT_ONCE`` in a batch, so that a worker's arrays stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit numbers; the last group is filled up with zeros."""
     padded = np.zeros(-(-len(numbers) // 4) * 4, dtype="<u4")
@@ -128,7 +137,7 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFr
         if tokenizer not in ENCODERS:
             ENCODERS[tokenizer] = WordEncoder(tokenizer)
         encoder = ENCODERS[tokenizer]
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
             offsets = np.concatenate([[0], np.cumsum([len(some) // 4 for some in ids])]).astype(np.int32)
             values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -150,7 +159,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, ends = batch.column(2).flatten().to_numpy(), np.cumsum(batch.column(2).value_lengths().to_numpy())
             numbers = ranks[ids]
             begins = np.concatenate([[0], ends[:-1]])
@@ -159,7 +168,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str) -> None:
                 [batch.column(0), batch.column(1), pa.array(start + begins, pa.int64()), pa.array(ends - begins, pa.int64()),
                  pa.array([c for c, _ in codes], pa.binary()), pa.array([d for _, d in codes], pa.binary())],
                 names=["part", "doc_id", "start_in_part", "n_tokens", "control", "data"])
-            start += int(ends[-1]) if len(ends) else 0
+            start += int(ends[-1])
 
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     schema = "part int, doc_id long, start_in_part long, n_tokens long, control binary, data binary"
@@ -174,9 +183,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     vocabulary = np.array(by_rank or [0], dtype=np.int32)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             control, data = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8) for i in (4, 5))
             numbers = decode_numbers(control, data)
             lengths = batch.column(3).to_numpy()
@@ -199,9 +206,9 @@ def token_file_report(spark: SparkSession, folder: str, tokenizer: str | None =
     write_token_file(read_table(spark, folder, "documents"), path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, ends = batch.column(3).flatten().to_numpy().astype("<u4"), np.cumsum(batch.column(2).to_numpy())
-            begins = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+            begins = np.concatenate([[0], ends[:-1]])
             sums = pa.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
