@@ -162,10 +162,11 @@ def test_token_files(spark, docs, scratch):
     assert [r.doc_id or -1 for r in got] == sorted(r.doc_id or -1 for r in got)
 
 
-@pytest.mark.parametrize("text", ["don't, it's.", "x<|endoftext|>. y<|startoftext|>z", "12.5%, 3rd.)). ½.", "»word«. ΑΣ.", "a\x1cb \x1f", "é ́a, ."])
+@pytest.mark.parametrize("text", ["don't, it's.", "x<|endoftext|>. y<|startoftext|>z", "12.5%, 3rd.)). ½.", "»word«. ΑΣ.", "a\x1cb \x1f", "é ́a, .", "Don'T we'LL 'tis",
+                                  "¿Qué ÀÉ×ß? «Straße» 4² ª", "naïve. e\u0301 \u0130X", "<|ENDOFTEXT|> x", "a\x00B\x85c\xa0d"])
 def test_words_encode_as_in_their_text(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
-    ids = np.frombuffer(token_files.WordEncoder(path).encode(text), "<u4").tolist()
+    ids = np.frombuffer(token_files.WordEncoder(path).encode([text])[0], "<u4").tolist()
     assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 

@@ -22,6 +22,7 @@ import os
 import re
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -38,10 +39,10 @@ from tidemark.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-# Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 200_000
-# Documents that a Python worker holds in decoded form together.
-ROWS_AT_ONCE = 500
+# Pieces of text whose ids a Python worker remembers at most.
+REMEMBERED_PIECES = 400_000
+# Documents that a Python worker encodes or decodes together.
+ROWS_AT_ONCE = 1000
 
 # For every control byte, the lengths of its four numbers.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], dtype=np.uint8)
@@ -79,50 +80,44 @@ def decode_numbers(control: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has seen.
+    """Encodes texts piece by piece and remembers the ids of pieces that recur.
 
-    Exact for tokenizers that never join text across white space, as word-level
-    byte-pair encodings with dropped white space do.  Punctuation after a word is
-    a word of its own, if plain ASCII follows a letter or digit.
+    Exact for tokenizers that lower-case and split texts as ``TOKENIZER_FILE``
+    does.  Texts in plain Latin letters are cut into its pieces: letters, single
+    digits, everything else.  Others are cut at white space only, which no
+    token of it crosses.
     """
 
-    WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-    TAIL = re.compile(r"[.,;:!?)]+\Z")
+    PLAIN = re.compile("[\x00-\x7F\xA1\xAB\xBB\xBF\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
+    PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-z\xDF-\xF6\xF8-\xFF]+|[0-9]|[^\x20\x09-\x0Da-z0-9\xDF-\xF6\xF8-\xFF]+")
+    WORDS = re.compile("[^\x20\x09-\x0D]+")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}      # 32-bit little-endian
 
-    def learn(self, words: list[str]) -> None:
-        if len(self.ids) > REMEMBERED_WORDS:
+    def pieces(self, text: str) -> list[str]:
+        # Special tokens, which begin with "<|", count only in their own case.
+        if self.PLAIN.fullmatch(text) and "<|" not in text:
+            return self.PIECES.findall(text.lower())
+        return self.WORDS.findall(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        pieces = [self.pieces(text) for text in texts]
+        counts = Counter(chain.from_iterable(pieces))
+        new = [piece for piece in counts if piece not in self.ids]
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            for piece, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.ids[piece] = array("I", encoded.ids).tobytes()
+        found = [b"".join(map(self.ids.__getitem__, some)) for some in pieces]
+        for piece in new:
+            if counts[piece] == 1:
+                del self.ids[piece]
+        if len(self.ids) > REMEMBERED_PIECES:
             self.ids = {}
-        parts = []
-        for word in words:
-            tail = self.TAIL.search(word)
-            cut = tail.start() if tail and tail.start() and word[tail.start() - 1].isalnum() else len(word)
-            parts.append((word[:cut], word[cut:]))
-        unknown = [part for part in {*chain.from_iterable(parts)} if part and part not in self.ids]
-        for at in range(0, len(unknown), 10_000):
-            some = unknown[at:at + 10_000]
-            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[part] = array("I", encoded.ids).tobytes()
-        for word, (head, tail) in zip(words, parts):
-            if tail:
-                self.ids[word] = self.ids[head] + self.ids[tail]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit numbers."""
-        words = self.WORDS.findall(text)
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            self.learn([word for word in set(words) if word not in self.ids])
-        return b"".join([self.ids[word] if word in self.ids else self.learned(word) for word in words])
-
-    def learned(self, word: str) -> bytes:
-        """The ids of a word that was forgotten while its text was learned."""
-        self.learn([word])
-        return self.ids[word]
+        return found
 
 
 # One encoder per Python worker, kept between its tasks.
@@ -138,7 +133,7 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFr
             ENCODERS[tokenizer] = WordEncoder(tokenizer)
         encoder = ENCODERS[tokenizer]
         for batch in small_batches(batches):
-            ids = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
+            ids = [some + end for some in encoder.encode([text or "" for text in batch.column(1).to_pylist()])]
             offsets = np.concatenate([[0], np.cumsum([len(some) // 4 for some in ids])]).astype(np.int32)
             values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], names=["doc_id", "ids"])
@@ -158,21 +153,29 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str) -> None:
     ranks[by_rank] = np.arange(len(by_rank))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = 0
         for batch in small_batches(batches):
-            ids, ends = batch.column(2).flatten().to_numpy(), np.cumsum(batch.column(2).value_lengths().to_numpy())
+            ids, ends = batch.column(1).flatten().to_numpy(), np.cumsum(batch.column(1).value_lengths().to_numpy())
             numbers = ranks[ids]
             begins = np.concatenate([[0], ends[:-1]])
             codes = [encode_numbers(numbers[a:b]) for a, b in zip(begins, ends)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(start + begins, pa.int64()), pa.array(ends - begins, pa.int64()),
-                 pa.array([c for c, _ in codes], pa.binary()), pa.array([d for _, d in codes], pa.binary())],
-                names=["part", "doc_id", "start_in_part", "n_tokens", "control", "data"])
-            start += int(ends[-1])
+                [batch.column(0), pa.array(ends - begins, pa.int64()), pa.array([c for c, _ in codes], pa.binary()),
+                 pa.array([d for _, d in codes], pa.binary())], names=["doc_id", "n_tokens", "control", "data"])
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for batch in small_batches(batches):
+            ends = start + np.cumsum(batch.column(2).to_numpy())
+            starts = np.concatenate([[start], ends[:-1]])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(starts, pa.int64()), *batch.columns[2:]],
+                                             names=["part", "doc_id", "start_in_part", "n_tokens", "control", "data"])
+            start = int(ends[-1])
+
+    # Packed first: the ranks' bytes are a fraction of the ids that would be shuffled otherwise.
+    rows = tokens.mapInArrow(packed, "doc_id long, n_tokens long, control binary, data binary")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data")
     schema = "part int, doc_id long, start_in_part long, n_tokens long, control binary, data binary"
-    (ordered.select(F.spark_partition_id().alias("part"), "doc_id", "ids").mapInArrow(packed, schema)
+    (ordered.select(F.spark_partition_id().alias("part"), "*").mapInArrow(placed, schema)
      .write.parquet(f"{path}/documents"))
 
 
