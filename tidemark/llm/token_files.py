@@ -93,6 +93,8 @@ class WordEncoder:
     WORDS = re.compile("[^\x20\x09-\x0D]+")
 
     def __init__(self, path: str):
+        # A Spark task has one core: more threads would compete with other tasks and hold memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}      # 32-bit little-endian
 
