@@ -236,6 +236,18 @@ def test_main_text():
     assert [html_text.main_text(x) for x in ("", "plain", "<p>one", "<![if IE]>a<![endif]>b", "<", "<script>open")] == ["", "plain", "one", "ab", "<", ""]
 
 
+def test_text_is_kept_from_all_parts_of_a_page():
+    # Invented pages.
+    body = [prose(i, words) for i, words in enumerate([150, 20, 90, 200, 10, 120])]
+    paragraphs = "".join(f"<p>{text}</p>" for text in body)
+    parts = "<div id=menu><a href=/>Home</a></div><div><h1>Title</h1><p>A short lead.</p></div><div>", "</div><div class=ad>Buy this now</div>"
+    assert html_text.main_text(paragraphs.join(parts)) == "\n\n".join(["Title", "A short lead.", *body])
+    several = "".join(f"<article><h2>Part</h2><p>{text}</p></article>" for text in (body[3], body[0], body[2]))
+    assert html_text.main_text(f"<body>{several}</body>") == "\n\n".join(["Part", body[3], "Part", body[0], "Part", body[2]])
+    article = f"<main><p>By someone</p><article><h2>Title</h2><div>{paragraphs}</div></article></main>"
+    assert html_text.main_text(article) == "\n\n".join(["By someone", "Title", *body])
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>text &eacute;</p>")], "page_id long, url string, html string")
     assert counted(html_text.extract_text(pages, "page_id", "url")) == Counter([(1, None, ""), (None, "u", "text é")])

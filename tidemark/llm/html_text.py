@@ -4,9 +4,10 @@ The standard library's parser streams a page's tags and texts.  They form lines,
 one for each block of text, with their text-to-tag ratio.  A Gaussian window
 smooths the ratios, so a short paragraph between long ones counts as text, and
 lines above the standard deviation of a page's ratios form the content cluster.
-The region around the cluster, the article element if there is one, is the
-content.  All its lines are kept, whatever their length, but for what its markup
-names as something else: menus, adverts, forms, notices, comments and the like.
+The region around the whole cluster is the content: the article element, or else
+the innermost element that holds the main heading too.  All its lines are kept,
+whatever their length, but for lists of links and what its markup names as
+something else: menus, adverts, forms, notices, comments and the like.
 
 Inside a block white space becomes one space; blocks are joined by an empty line.
 Null and empty pages, and pages without such a region, give an empty text.
@@ -67,11 +68,12 @@ class Region:
 
 @dataclass
 class Line:
-    """A block of text and the innermost region around it."""
+    """A block of text, the innermost region around it and whether it is a main heading."""
     region: int
     text: str
     tags: int
     linked: int
+    is_title: bool
 
 
 class PageLines(HTMLParser):
@@ -85,13 +87,13 @@ class PageLines(HTMLParser):
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.tags = self.linked = 0
-        self.in_link = False
+        self.in_link = self.in_title = False
 
     def end_line(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.lines.append(Line(self.open[-1], text, self.tags, self.linked))
+                self.lines.append(Line(self.open[-1], text, self.tags, self.linked, self.in_title))
                 self.tags = self.linked = 0
             self.parts = []
 
@@ -109,7 +111,7 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
-            self.in_link = False
+            self.in_link, self.in_title = False, tag == "h1"
         elif tag in SPACED_TAGS:
             self.parts.append(" ")
         self.tags += 1
@@ -128,6 +130,7 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
+            self.in_title = False
         elif tag == "a":
             self.in_link = False
         while self.open_tags[tag]:
@@ -148,18 +151,24 @@ class PageLines(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
-def content_region(page: PageLines, in_cluster: np.ndarray, sizes: np.ndarray) -> int:
-    """The article element with most of the cluster's text, or else the innermost region that holds nearly all of it."""
+def region_around(page: PageLines, lines: list[Line]) -> int:
+    """The innermost region that holds all of ``lines``."""
     held = [0] * len(page.regions)
-    for line, size in zip(page.lines, np.where(in_cluster, sizes, 0).tolist()):
-        held[line.region] += size
+    for line in lines:
+        held[line.region] += 1
     for number in range(len(held) - 1, 0, -1):
         held[page.regions[number].parent] += held[number]
-    articles = [number for number, region in enumerate(page.regions) if region.tag in ARTICLE_TAGS]
-    best = max(articles, key=lambda number: (held[number], -number), default=0)
-    if best and held[best] >= held[0] / 2:
-        return best
-    return max(number for number, size in enumerate(held) if size >= 0.9 * held[0])
+    return max(number for number, count in enumerate(held) if count == len(lines))
+
+
+def content_region(page: PageLines, in_cluster: np.ndarray) -> int:
+    """The article element around the whole cluster, or else the innermost region that holds it and the main headings."""
+    region = region_around(page, [line for line, content in zip(page.lines, in_cluster) if content])
+    if not page.regions[region].in_article:
+        return region_around(page, [line for line, content in zip(page.lines, in_cluster) if content or line.is_title])
+    while page.regions[page.regions[region].parent].in_article:
+        region = page.regions[region].parent
+    return region
 
 
 def inside(page: PageLines, region: int) -> list[bool]:
@@ -187,7 +196,7 @@ def main_text(html: str) -> str:
     reach = len(SMOOTHING) // 2
     smooth = (np.convolve(ratios, SMOOTHING)[reach:-reach] / np.convolve(np.ones(len(lines)), SMOOTHING)[reach:-reach])
     in_cluster = smooth >= min(ratios.std(), smooth.max())
-    kept = inside(page, content_region(page, in_cluster, sizes))
+    kept = inside(page, content_region(page, in_cluster))
     return "\n\n".join(line.text for line, content in zip(lines, in_cluster)
                        if kept[line.region] and (content or line.linked <= LINK_SHARE * len(line.text)))
 
