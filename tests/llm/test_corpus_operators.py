@@ -248,6 +248,17 @@ def test_text_is_kept_from_all_parts_of_a_page():
     assert html_text.main_text(article) == "\n\n".join(["By someone", "Title", *body])
 
 
+@pytest.mark.parametrize("page", [
+    "<article><p class=ad>Buy<p>Real text</article>", "<article><p class=ad>Buy <b class=ad>now<h2>Real text</h2></article>",
+    "<ul><li class=ad>Buy<ul><li>now</ul><li>Real text</ul>", "<dl><dt class=ad>Buy<dd>Real text</dl>",
+    "<table><tr><td class=ad>Buy<table><tr><td>now</table><td>Real text</table>", "<table><tr class=ad><td>Buy<td>now<tr><th>Real text</table>",
+    "<table><tr><th><ul><li class=ad>Buy</ul><td>Real text</table>", "<div><address><p class=ad>Buy</address>Real text</div>",
+    "<html><head><title>Buy</title><body>Real text", "<head><meta name=a><title>Buy</title>\nReal text<br>"])
+def test_omitted_end_tags_end_what_is_skipped(page):
+    # Invented pages.
+    assert html_text.main_text(page) == "Real text"
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>text &eacute;</p>")], "page_id long, url string, html string")
     assert counted(html_text.extract_text(pages, "page_id", "url")) == Counter([(1, None, ""), (None, "u", "text é")])

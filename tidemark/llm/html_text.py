@@ -34,13 +34,25 @@ from tidemark.tables import read_table
 SKIPPED_TAGS = frozenset("aside button datalist dialog footer form head iframe menu nav noscript object option script select "
                          "style svg template textarea title".split())
 # Elements that hold others and may hold the article.
-CONTAINER_TAGS = SKIPPED_TAGS | frozenset("article blockquote body details div dl figure header html main ol section table td ul".split())
+CONTAINER_TAGS = SKIPPED_TAGS | frozenset("article blockquote body details div dl figure header html main ol section table td th ul".split())
 # Elements that begin and end a block of text.
-BLOCK_TAGS = CONTAINER_TAGS - {"td"} | frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary tr".split())
+BLOCK_TAGS = CONTAINER_TAGS - {"td", "th"} | frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary tr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SPACED_TAGS = frozenset("br td th".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 PAGE_TAGS = frozenset(("html", "body"))
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+
+# Elements whose end tag may be left out, by the start tags that then end them.
+INLINE_TAGS = frozenset("button datalist iframe noscript object option script select style svg template textarea title".split())
+ENDED_BY = dict.fromkeys(BLOCK_TAGS - INLINE_TAGS | frozenset("center dir fieldset hgroup search".split()), frozenset("p"))
+ENDED_BY |= {"li": frozenset(("li", "p")), **dict.fromkeys(("dd", "dt"), frozenset(("dd", "dt", "p"))), **dict.fromkeys(("rp", "rt"), frozenset(("rp", "rt")))}
+ENDED_BY |= {**dict.fromkeys(("td", "th"), frozenset("td th p".split())), "tr": frozenset("td th p caption tr".split()),
+             **dict.fromkeys(("tbody", "tfoot", "thead"), frozenset("td th p caption tr tbody tfoot thead".split()))}
+# Elements that shield those around them from such start tags; parts of a table reach as far as the table.
+SHIELDS = CONTAINER_TAGS - {"div"}
+TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
+TABLE_SHIELDS = frozenset(("table", "template"))
 
 # Words in a class, id or role that name something beside the article.
 SKIPPED_NAMES = frozenset(
@@ -108,12 +120,35 @@ class PageLines(HTMLParser):
         names = {part.lower() for name in ATTRIBUTES if values.get(name) for part in NAME_PARTS.findall(values[name])}
         return tag not in PAGE_TAGS and bool(names & SKIPPED_NAMES or not in_article and names & PAGE_HEADER_NAMES)
 
+    def close_regions(self, depth: int) -> None:
+        """Close the open regions from ``depth`` on."""
+        for number in self.open[depth:]:
+            self.open_tags[self.regions[number].tag] -= 1
+        del self.open[depth:]
+
+    def end_omitted(self, ended: frozenset[str], shields: frozenset[str]) -> None:
+        """Close the open elements named ``ended``, whose end tags were left out, unless one of ``shields`` lies within."""
+        if not any(self.open_tags[tag] for tag in ended):
+            return
+        outermost = len(self.open)
+        for depth in range(len(self.open) - 1, 0, -1):
+            tag = self.regions[self.open[depth]].tag
+            if tag in ended:
+                outermost = depth
+            elif tag in shields:
+                break
+        self.close_regions(outermost)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
             self.in_link, self.in_title = False, tag == "h1"
         elif tag in SPACED_TAGS:
             self.parts.append(" ")
+        if tag in ENDED_BY:
+            self.end_omitted(ENDED_BY[tag], TABLE_SHIELDS if tag in TABLE_PARTS else SHIELDS)
+        if self.regions[self.open[-1]].tag == "head" and tag not in HEAD_TAGS:
+            self.close_regions(-1)
         self.tags += 1
         if tag == "a":
             self.in_link = True
@@ -133,6 +168,8 @@ class PageLines(HTMLParser):
             self.in_title = False
         elif tag == "a":
             self.in_link = False
+        if tag != "p" and tag in ENDED_BY and not self.open_tags[tag]:
+            self.end_omitted(frozenset("p"), SHIELDS)
         while self.open_tags[tag]:
             closed = self.regions[self.open.pop()].tag
             self.open_tags[closed] -= 1
@@ -140,6 +177,8 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.regions[self.open[-1]].tag == "head" and data.strip():
+            self.close_regions(-1)
         if not self.regions[self.open[-1]].skipped:
             self.parts.append(data)
             if self.in_link:
