@@ -225,6 +225,16 @@ def test_decontamination_finds_reparameterised_items(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(frame, benchmark).collect()) == [2, 3, 4, 5]
 
 
+def test_short_items_are_found_wherever_they_stand(spark):
+    # Invented exam questions.
+    items = ["What is the capital of France?", "In which year did he die", "A mole is how many atoms", "Paris lies on which river"]
+    docs = [f"{prose(i, 30)} 12) {item} {prose(i + 9, 30)}" for i, item in enumerate(items)] + ["He asked: " + items[0], "12) What is the colour of France?"]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([*enumerate(items), (8, "the answer to it all is 42"), (9, items[2])], "item_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(frame, benchmark).collect())
+    assert found == [(0, 0), (1, 1), (2, 2), (2, 9), (3, 3), (4, 0)]
+
+
 def test_main_text():
     # An invented page.
     page = ("<html><body><header class=top><h1>Site</h1></header><div id=menu><a href=/>Home</a></div><div class=post><h2>Title &amp; more</h2>"

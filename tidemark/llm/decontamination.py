@@ -6,6 +6,9 @@ documents and benchmark items are joined on their hash; a hit says where in the
 item and in the document the window stands.  Hits of one item with the same
 offset belong to one copy of it, and that copy counts only if its slots are
 consistent: wherever the item repeats a value, the document repeats its own.
+An item's first word is a plain word there, but may look like a name or unit in a
+document, as in "12) In which year"; so documents' windows are also looked up
+with such a first word as a plain one.
 
 A document is contaminated by an item if consistent copies hold 80 percent of the
 item's windows, or at least ``MIN_RUN`` windows at one offset, which is a long
@@ -84,51 +87,66 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     before = begins[word] - 2
     starts_sentence = (before < 0) | ENDS_SENTENCE[raw[np.maximum(before, 0)]] | (raw[np.maximum(before + 1, 0)] == 0x0A)
     is_name = (IS_CAPITAL[raw[solid[first]]] | wide[np.minimum(first + 1, len(solid) - 1)] & (raw[solid[first]] == 0xC3)) & ~starts_sentence
-    is_unit = np.isin(values, UNIT_HASHES) & np.concatenate([[False], has_digit[:-1]]) if UNIT_HASHES is not None else np.zeros(len(word), bool)
+    text = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), begins[word], side="right")
+    follows_number = np.concatenate([[False], has_digit[:-1] & (text[1:] == text[:-1])])
+    is_unit = np.isin(values, UNIT_HASHES) & follows_number if UNIT_HASHES is not None else np.zeros(len(word), bool)
     template = np.where(has_digit, np.uint64(NUMBER), np.where(is_unit, np.uint64(UNIT), np.where(is_name, np.uint64(NAME), values)))
-    ends = np.cumsum([len(text) + 1 for text in texts])
-    return np.searchsorted(ends, begins[word], side="right"), values, template
+    return text, values, template
 
 
 UNIT_HASHES: np.ndarray | None = None
 UNIT_HASHES = word_hashes([unit.encode() for unit in UNITS])[1]
 
 
-def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and place in the text of every template window; word and template hashes of all words."""
+def window_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of windows, given the template hashes of their first words, second words and so on."""
+    hashes = np.zeros(len(words[0]), dtype=np.uint64)
+    for word in words:
+        hashes = (hashes + word) * WORD_FACTOR
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def windows(texts: list[bytes], plain_starts: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first word of every template window; text number and slot of all words, and which windows start plain.
+
+    With ``plain_starts``, windows that start with a name or unit come a second time, with that word as a plain one.
+    """
     text, values, template = word_hashes(texts)
     count = max(0, len(text) - WINDOW_WORDS + 1)
-    hashes = np.zeros(count, dtype=np.uint64)
-    for offset in range(WINDOW_WORDS):
-        hashes = (hashes + template[offset:offset + count]) * WORD_FACTOR
-        hashes ^= hashes >> np.uint64(32)
-    whole = np.flatnonzero(text[:count] == text[WINDOW_WORDS - 1:]) if count else np.zeros(0, np.int64)
-    return hashes, whole, text, values, template
+    hashes = window_hashes([template[offset:offset + count] for offset in range(WINDOW_WORDS)])
+    at = np.flatnonzero(text[:count] == text[WINDOW_WORDS - 1:]) if count else np.zeros(0, np.int64)
+    again = at[(template[at] == np.uint64(NAME)) | (template[at] == np.uint64(UNIT))] if plain_starts else at[:0]
+    plain = window_hashes([values[again], *[template[again + offset] for offset in range(1, WINDOW_WORDS)]])
+    slots = np.where(template == values, np.uint64(0), values).view(np.int64)
+    return np.concatenate([hashes[at], plain]), np.concatenate([at, again]), text, slots, np.arange(len(at) + len(again)) >= len(at)
 
 
 def template_windows(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """``id, text_hash, place, hash, slots`` of the template windows of every row of ``rows(id, text_hash, bytes)``.
 
     ``slots`` are the hashes of the words behind a window's placeholders, zero for
-    other words.  With ``wanted``, sorted window hashes, other windows are left out.
+    other words.  With ``wanted``, sorted window hashes, other windows are left out,
+    and a window's first word may also stand for itself.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
             ends = np.cumsum([len(text) for text in texts]) // BYTES_AT_ONCE
             for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                hashes, at, text, values, template = windows([texts[i] for i in group])
+                hashes, at, text, slots, plain = windows([texts[i] for i in group], wanted is not None)
                 if wanted is not None:
                     # Most windows miss a table of the hashes' first bits, which is quicker than a search.
-                    at = at[table[hashes[at] >> np.uint64(44)]]
-                    at = at[np.isin(hashes[at], wanted)]
-                slots = np.where(template == values, np.uint64(0), values).view(np.int64)
+                    hit = np.flatnonzero(table[hashes >> np.uint64(44)])
+                    hit = hit[np.isin(hashes[hit], wanted)]
+                    hashes, at, plain = hashes[hit], at[hit], plain[hit]
                 begins = np.searchsorted(text, np.arange(len(group)))
                 spans = slots[at[:, None] + np.arange(WINDOW_WORDS)] if len(at) else np.zeros((0, WINDOW_WORDS), np.int64)
+                spans[plain, 0] = 0
                 rows = pa.array(group[text[at]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at - begins[text[at]], pa.int64()),
-                     pa.array(hashes[at].view(np.int64)),
+                     pa.array(hashes.view(np.int64)),
                      pa.ListArray.from_arrays(np.arange(0, spans.size + 1, WINDOW_WORDS, dtype=np.int32), spans.ravel())],
                     names=["id", "text_hash", "place", "hash", "slots"])
 
