@@ -94,6 +94,14 @@ def test_simhash_groups(docs):
     assert counted(simhash.near_duplicate_groups(docs)) == want
 
 
+def test_one_row_stays_of_each_group(spark):
+    texts = [prose(i, 40) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (9, texts[4]), (8, texts[4]),
+            (None, texts[4]), (5, texts[5])]
+    got = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert counted(got) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (5, texts[5])])
+
+
 def test_links_between_all_near_fingerprints(spark):
     chosen = random.Random(3)
     base = [chosen.getrandbits(64) for _ in range(20)]

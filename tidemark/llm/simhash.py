@@ -109,15 +109,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those of near-duplicate groups except each group's smallest doc_id.
+    """One row of ``docs`` for each near-duplicate group: that with the smallest doc_id.
 
     Of several rows with that doc_id one stays; rows without a doc_id stay only in groups that have none.
+    Different texts stay, whether or not they share a doc_id or have none.
     """
-    kept = docs.columns
-    groups = near_duplicate_groups(docs)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_doc_id")).distinct()
-    rows = docs.select(F.struct(*kept).alias("row"), "doc_id").join(firsts, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id"]).select("row.*")
+    rows = written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered-documents")
+    prints = written(fingerprints(rows.select("row.doc_id", "row.text", "row_id"), "doc_id", "row_id"), "fingerprints")
+    roots = written(components(close_links(prints)), "fingerprint-roots")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("first")
+    firsts = (prints.groupBy("fingerprint").agg(first)
+              .join(roots, F.col("fingerprint") == F.col("member"), "left")
+              .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first")))
+    return rows.join(firsts.select("first.row_id"), "row_id", "left_semi").select("row.*")
 
 
 def simhash_report(spark: SparkSession, folder: str) -> DataFrame:
