@@ -1,7 +1,8 @@
 """The training-corpus pipeline: quality rules, near-duplicates, benchmark leaks, source mix and shards.
 
 Each stage takes the session, the documents its predecessor kept and the folder
-of tables, and returns a DataFrame.  ``run`` writes every stage's result to the
+of tables, and returns a DataFrame.  The documents are a table just read from
+files, so their rows are told apart by their places there.  ``run`` writes every stage's result to the
 shared checkpoint folder and reads it for the next one, so a lost executor never
 costs more than a stage.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import decontamination, mixing, quality, sharding, simhash
-from tidemark.llm.rows import written
+from tidemark.llm.rows import place_in_files, written
 from tidemark.tables import read_table
 
 
@@ -22,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return simhash.keep_one_per_group(docs)
+    return simhash.keep_one_per_group(docs, place_in_files())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source weights ask for them, in training order."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, place_in_files())
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their shard and slot."""
-    return sharding.shard_documents(docs)
+    return sharding.shard_documents(docs, row_id=place_in_files())
 
 
 STAGES = [

@@ -174,7 +174,7 @@ def test_token_files(spark, docs, scratch):
                                   "¿Qué ÀÉ×ß? «Straße» 4² ª", "naïve. e\u0301 \u0130X", "<|ENDOFTEXT|> x", "a\x00B\x85c\xa0d"])
 def test_words_encode_as_in_their_text(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
-    ids = np.frombuffer(token_files.WordEncoder(path).encode([text])[0], "<u4").tolist()
+    ids = np.frombuffer(token_files.WordEncoder(path, token_files.id_kind(path)).encode(text), token_files.id_kind(path)).tolist()
     assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 

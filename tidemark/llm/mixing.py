@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import WORD, running_totals, text_or_empty, written
+from tidemark.llm.rows import WORD, numbered, running_totals, text_or_empty, written
 from tidemark.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+# Binary logarithm of the share of a source's target up to which documents count as small.
+SMALL_SHARE = -6
 
 # Relative share of a source at the start and at the end of training, by the place of its weight; linear between.
 SCHEDULES = ((1.0, 1.0), (1.5, 0.5), (0.5, 1.5))
@@ -66,15 +68,19 @@ def position_of(demand: Column, start: Column, end: Column) -> Column:
 def plan_mix(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with ``source_size``, ``target``, ``taken`` and its training ``positions``.
 
-    ``docs`` has ``doc_id``, ``source``, ``size`` and ``draw``, a pseudo-random
-    number fixed by the row that orders a source's documents.
+    ``docs``, a written table, has ``doc_id``, ``source``, ``size`` and ``draw``,
+    a pseudo-random number fixed by the row that orders a source's documents.
+    Documents that are large against their source's target come last: where the
+    demand ends between two documents, these are then small ones.
     """
     targets = source_targets(docs)
     # Where each source's words begin when all sources stand one after another, in the order of the running total.
     begins = F.coalesce(F.sum("source_size").over(Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     targets = targets.withColumn("begins", begins).withColumnRenamed("source", "_source")
-    placed = running_totals(docs, ["source", "draw", "doc_id", "size"], "size", "words_before", "mix")
-    placed = placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    placed = docs.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    share = F.when((F.col("size") > 0) & (F.col("target") > 0), F.log2(F.col("size") / F.col("target")))
+    placed = placed.withColumn("bulk", F.greatest(F.ceil(share), F.lit(SMALL_SHARE)))
+    placed = running_totals(placed, ["source", "bulk", "draw", "doc_id", "size"], "size", "words_before", "mix")
     schedule = F.get(F.array(*[F.struct(F.lit(a).alias("start"), F.lit(b).alias("end")) for a, b in SCHEDULES]), F.col("turn"))
     first = F.col("words_before") - F.col("begins")
     passes = F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), lambda k: first + k * F.col("source_size"))
@@ -84,22 +90,22 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     positions = F.when(F.col("size") > 0, positions).otherwise(F.array().cast("array<double>"))
     return (placed.withColumn("positions", positions)
             .withColumn("taken", F.size("positions") * F.col("size"))
-            .drop("words_before", "begins", "turn"))
+            .drop("words_before", "begins", "turn", "bulk"))
 
 
 def sized(docs: DataFrame, *more: str) -> DataFrame:
-    """The narrow columns the plan needs, and ``more``."""
+    """The narrow columns the plan needs, and ``more``, written: words are counted once."""
     text = text_or_empty()
-    return docs.select(*more, "doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-                       F.xxhash64("doc_id", text).alias("draw"))
+    return written(docs.select(*more, "doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+                               F.xxhash64("doc_id", text).alias("draw")), "document-sizes")
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, row_id: Column | None = None) -> DataFrame:
     """The mixed corpus: rows of ``docs``, once for each time they are taken, sorted by training position."""
-    kept = docs.columns
-    numbered = written(docs.select(F.struct(*kept).alias("row"), "doc_id", "source", "text", F.monotonically_increasing_id().alias("row_id")), "mix-rows")
-    turns = plan_mix(sized(numbered, "row_id")).select("row_id", F.explode("positions").alias("position"))
-    placed = numbered.select("row", "row_id").join(turns, "row_id")
+    rows = numbered(docs, row_id, "numbered-documents")
+    sizes = sized(rows.select("row_id", "row.doc_id", "row.source", "row.text"), "row_id")
+    turns = plan_mix(sizes).select("row_id", F.explode("positions").alias("position"))
+    placed = rows.join(turns, "row_id")
     return placed.repartitionByRange("position", "row_id").sortWithinPartitions("position", "row_id").select("row.*")
 
 

@@ -26,6 +26,24 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, row_id: Column | None, label: str) -> DataFrame:
+    """Every row of ``docs`` whole, as ``row``, with its ``row_id``.
+
+    Without a ``row_id`` the rows are numbered and written, so that they keep
+    their numbers.  Rows of files have a place there already (:func:`place_in_files`),
+    which saves the copy.
+    """
+    row = F.struct(*docs.columns).alias("row")
+    if row_id is not None:
+        return docs.select(row, row_id.alias("row_id"))
+    return written(docs.select(row, F.monotonically_increasing_id().alias("row_id")), label)
+
+
+def place_in_files() -> Column:
+    """An id for each row of a table just read from Parquet files: its file and its place in it."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

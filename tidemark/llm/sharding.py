@@ -20,7 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import running_totals, text_or_empty, written
+from tidemark.llm.rows import numbered, running_totals, text_or_empty, written
 from tidemark.tables import read_table
 
 SHARDS = 16
@@ -104,12 +104,12 @@ def place_rows(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     return even_out(written(placed, "placed"), quotas)
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, row_id: Column | None = None) -> DataFrame:
     """``docs`` with the columns ``shard`` and ``slot``, which replace columns of these names."""
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
-    numbered = written(docs.select(F.struct(*kept).alias("row"), F.xxhash64(text_or_empty()).alias("link"), F.monotonically_increasing_id().alias("row_id")), "shard-rows")
-    places = place_rows(numbered.select("row_id", "link"), shards)
-    return numbered.select("row", "row_id").join(places, "row_id").select("row.*", "shard", "slot")
+    rows = numbered(docs, row_id, "numbered-documents")
+    places = place_rows(written(rows.select("row_id", F.xxhash64(text_or_empty("row.text")).alias("link")), "shard-rows"), shards)
+    return rows.join(places, "row_id").select(*[f"row.`{name}`" for name in kept], "shard", "slot")
 
 
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,11 +27,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.rows import written
+from tidemark.llm.rows import numbered, written
 from tidemark.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -108,13 +108,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, row_id: Column | None = None) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group: that with the smallest doc_id.
 
     Of several rows with that doc_id one stays; rows without a doc_id stay only in groups that have none.
     Different texts stay, whether or not they share a doc_id or have none.
     """
-    rows = written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered-documents")
+    rows = numbered(docs, row_id, "numbered-documents")
     prints = written(fingerprints(rows.select("row.doc_id", "row.text", "row_id"), "doc_id", "row_id"), "fingerprints")
     roots = written(components(close_links(prints)), "fingerprint-roots")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("first")

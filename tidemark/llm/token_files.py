@@ -21,10 +21,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +37,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 # Pieces of text whose ids a Python worker remembers at most.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 # Documents that a Python worker encodes or decodes together.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 
 # For every control byte, the lengths of its four numbers.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], dtype=np.uint8)
@@ -79,110 +76,126 @@ def decode_numbers(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     return numbers
 
 
+class PieceIds(dict):
+    """The ids of pieces of text as bytes, encoded when first asked for.
+
+    Most pieces are rare words, which fill the memory; it is emptied when full,
+    and frequent pieces soon return.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]], kind: np.dtype):
+        super().__init__()
+        self.encode, self.kind = encode, kind
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        found = self[piece] = np.array(self.encode(piece), dtype=self.kind).tobytes()
+        return found
+
+
 class WordEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces that recur.
 
     Exact for tokenizers that lower-case and split texts as ``TOKENIZER_FILE``
     does.  Texts in plain Latin letters are cut into its pieces: letters, single
-    digits, everything else.  Others are cut at white space only, which no
-    token of it crosses.
+    digits, everything else, which go straight to its model.  Others are cut at
+    white space only, which no token of it crosses, and take all of its steps.
     """
 
     PLAIN = re.compile("[\x00-\x7F\xA1\xAB\xBB\xBF\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
     PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-z\xDF-\xF6\xF8-\xFF]+|[0-9]|[^\x20\x09-\x0Da-z0-9\xDF-\xF6\xF8-\xFF]+")
     WORDS = re.compile("[^\x20\x09-\x0D]+")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kind: np.dtype):
         # A Spark task has one core: more threads would compete with other tasks and hold memory of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}      # 32-bit little-endian
-
-    def pieces(self, text: str) -> list[str]:
+        tokenizer = Tokenizer.from_file(path)
+        model = tokenizer.model
+        # The model's vocabulary writes every byte as a visible character: its own, or the next free one from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [byte for byte in range(256) if byte not in visible]
+        as_visible = {byte: 0x100 + place for place, byte in enumerate(hidden)}
+        self.pieces = PieceIds(
+            lambda piece: [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(as_visible))], kind)
+        self.words = PieceIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids, kind)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as numbers of the encoder's kind."""
         # Special tokens, which begin with "<|", count only in their own case.
         if self.PLAIN.fullmatch(text) and "<|" not in text:
-            return self.PIECES.findall(text.lower())
-        return self.WORDS.findall(text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers."""
-        pieces = [self.pieces(text) for text in texts]
-        counts = Counter(chain.from_iterable(pieces))
-        new = [piece for piece in counts if piece not in self.ids]
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for piece, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[piece] = array("I", encoded.ids).tobytes()
-        found = [b"".join(map(self.ids.__getitem__, some)) for some in pieces]
-        for piece in new:
-            if counts[piece] == 1:
-                del self.ids[piece]
-        if len(self.ids) > REMEMBERED_PIECES:
-            self.ids = {}
-        return found
+            return b"".join(map(self.pieces.__getitem__, self.PIECES.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, self.WORDS.findall(text)))
 
 
 # One encoder per Python worker, kept between its tasks.
 ENCODERS: dict[str, WordEncoder] = {}
 
 
-def token_table(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row, the end id last."""
-    end = array("I", [end_id]).tobytes()
+def id_kind(tokenizer: str) -> np.dtype:
+    """The smallest type of numbers that holds all ids of a tokenizer."""
+    return np.dtype("<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4")
+
+
+def token_table(docs: DataFrame, tokenizer: str, kind: np.dtype, end_id: int = END_ID) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row, the end id last, as bytes of ``kind``."""
+    end = np.array([end_id], dtype=kind).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in ENCODERS:
-            ENCODERS[tokenizer] = WordEncoder(tokenizer)
-        encoder = ENCODERS[tokenizer]
+            ENCODERS[tokenizer] = WordEncoder(tokenizer, kind)
+        encode = ENCODERS[tokenizer].encode
         for batch in small_batches(batches):
-            ids = [some + end for some in encoder.encode([text or "" for text in batch.column(1).to_pylist()])]
-            offsets = np.concatenate([[0], np.cumsum([len(some) // 4 for some in ids])]).astype(np.int32)
-            values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], names=["doc_id", "ids"])
+            ids = pa.array([encode(text.as_py() or "") + end for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode all texts and write them to ``path`` in ascending doc_id order."""
-    spark = docs.sparkSession
-    tokens = written(token_table(docs, tokenizer), "tokens")
-    counts = tokens.select(F.explode("ids").alias("id")).groupBy("id").count()
+    spark, kind = docs.sparkSession, id_kind(tokenizer)
+    tokens = written(token_table(docs, tokenizer, kind), "tokens")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in small_batches(batches):
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=kind), minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], names=["id", "n"])
+
+    counts = tokens.select("ids").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per vocabulary entry in use: bounded by the tokenizer, not by the texts.
-    by_rank = [row["id"] for row in counts.orderBy(F.desc("count"), "id").collect()]
+    by_rank = [row["id"] for row in counts.orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame(list(enumerate(by_rank)), "rank int, id int").coalesce(1).write.parquet(f"{path}/vocabulary")
     ranks = np.zeros(max(by_rank, default=0) + 1, dtype=np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids, ends = batch.column(1).flatten().to_numpy(), np.cumsum(batch.column(1).value_lengths().to_numpy())
-            numbers = ranks[ids]
-            begins = np.concatenate([[0], ends[:-1]])
-            codes = [encode_numbers(numbers[a:b]) for a, b in zip(begins, ends)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ends - begins, pa.int64()), pa.array([c for c, _ in codes], pa.binary()),
-                 pa.array([d for _, d in codes], pa.binary())], names=["doc_id", "n_tokens", "control", "data"])
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in small_batches(batches):
-            ends = start + np.cumsum(batch.column(2).to_numpy())
-            starts = np.concatenate([[start], ends[:-1]])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(starts, pa.int64()), *batch.columns[2:]],
-                                             names=["part", "doc_id", "start_in_part", "n_tokens", "control", "data"])
+            numbers = [ranks[np.frombuffer(ids.as_buffer(), dtype=kind)] for ids in batch.column(2)]
+            ends = start + np.cumsum([len(some) for some in numbers])
+            codes = [encode_numbers(some) for some in numbers]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([start, *ends[:-1]], pa.int64()), pa.array(map(len, numbers), pa.int64()),
+                 pa.array([c for c, _ in codes], pa.binary()), pa.array([d for _, d in codes], pa.binary())],
+                names=["part", "doc_id", "start_in_part", "n_tokens", "control", "data"])
             start = int(ends[-1])
 
-    # Packed first: the ranks' bytes are a fraction of the ids that would be shuffled otherwise.
-    rows = tokens.mapInArrow(packed, "doc_id long, n_tokens long, control binary, data binary")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     schema = "part int, doc_id long, start_in_part long, n_tokens long, control binary, data binary"
-    (ordered.select(F.spark_partition_id().alias("part"), "*").mapInArrow(placed, schema)
+    (ordered.select(F.spark_partition_id().alias("part"), "*").mapInArrow(packed, schema)
      .write.parquet(f"{path}/documents"))
 
 
-def read_token_file(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids`` of every document; ``start`` counts the tokens of all documents before it."""
+def read_token_file(spark: SparkSession, path: str, column: str = "ids array<int>", of_ids: Callable[[np.ndarray], object] = lambda ids: ids) -> DataFrame:
+    """``doc_id, start, n_tokens`` and the ids of every document; ``start`` counts the tokens of all documents before it.
+
+    ``column`` and ``of_ids`` may ask for something else made of the ids, which then never leave the Python worker.
+    """
     rows = spark.read.parquet(f"{path}/documents")
     by_rank = [row["id"] for row in spark.read.parquet(f"{path}/vocabulary").orderBy("rank").collect()]
     vocabulary = np.array(by_rank or [0], dtype=np.int32)
@@ -190,31 +203,21 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             control, data = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8) for i in (4, 5))
-            numbers = decode_numbers(control, data)
-            lengths = batch.column(3).to_numpy()
+            ids, lengths = vocabulary[decode_numbers(control, data)], batch.column(3).to_numpy()
             filled = -(-lengths // 4) * 4
-            real = np.arange(len(numbers)) - np.repeat(np.cumsum(filled) - filled, filled) < np.repeat(lengths, filled)
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(vocabulary[numbers[real]]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], ids], names=["part", "doc_id", "start_in_part", "n_tokens", "ids"])
+            begins = np.cumsum(filled) - filled
+            found = pa.array([of_ids(ids[begin:begin + length]) for begin, length in zip(begins, lengths)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], found], names=["part", "doc_id", "start_in_part", "n_tokens", column.split()[0]])
 
+    schema = f"part int, doc_id long, start_in_part long, n_tokens long, {column}"
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    decoded = rows.mapInArrow(unpacked, "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>")
-    return (decoded.join(F.broadcast(parts.select("part", before.alias("before"))), "part")      # one row per written part
-            .select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"))
+    return (rows.mapInArrow(unpacked, schema).join(F.broadcast(parts.select("part", before.alias("before"))), "part")      # one row per written part
+            .select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", column.split()[0]))
 
 
 def token_file_report(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the ``documents`` table as a token file, read it back, and return place, length and checksum per document."""
     path = run_folder(spark, "token-file")
     write_token_file(read_table(spark, folder, "documents"), path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids, ends = batch.column(3).flatten().to_numpy().astype("<u4"), np.cumsum(batch.column(2).to_numpy())
-            begins = np.concatenate([[0], ends[:-1]])
-            sums = pa.array([zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_file(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_file(spark, path, "ids_crc32 long", lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))
