@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from tidemark.streaming.offsets import first_deliveries
 from tidemark.tables import read_table, read_table_stream
 
 MESSAGE_COLUMNS = ["topic_partition", "msg_offset", "msg_time", "value"]
@@ -71,12 +72,12 @@ def read_topic_batch(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic_partition, msg_offset)``: redelivered copies are dropped.
+    """One row per ``(topic_partition, msg_offset)``: redelivered copies are dropped, however late they come.
 
     A redelivered copy repeats its original whole, so any one of them may
     stay, and rows may be decoded and narrowed first: only the columns in use
-    are shuffled.  On a stream no watermark is involved, because a late
-    message is not a copy: the keys of all messages stay in the state store,
-    one small row each, and copies are removed however late they come.
+    are shuffled.  On a stream the offsets seen are kept as runs
+    (:func:`tidemark.streaming.offsets.first_deliveries`), which takes neither a
+    watermark nor a state row for each message.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return first_deliveries(messages) if messages.isStreaming else messages.dropDuplicates(MESSAGE_KEY)
