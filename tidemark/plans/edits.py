@@ -20,6 +20,7 @@ from tidemark.session import run_folder
 from tidemark.sources.topics import TopicSource, read_topic, read_topic_batch
 from tidemark.streaming import edits as metrics
 from tidemark.streaming import sinks
+from tidemark.streaming.counts import LevelledCounts
 from tidemark.streaming.edits import EDIT_TABLE_SCHEMA
 
 EDIT_TOPIC = "edit_stream"
@@ -66,6 +67,10 @@ class MetricRun:
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
 
+    @property
+    def counts(self) -> str:
+        return f"{self.root}/counts"
+
     @property
     def topic(self) -> str:
         return f"{self.root}/topic"
@@ -85,23 +90,24 @@ class MetricRun:
 def run_snapshot_metric(spark: SparkSession, source: TopicSource,
                         metric: Callable[[DataFrame], DataFrame], run: MetricRun,
                         publish: bool = False) -> DataFrame:
-    """Run ``metric`` over the topic: full result to snapshots each trigger, and optionally
-    changed rows as JSON messages to the run's topic folder.  Returns the final snapshot.
+    """Count ``metric`` over the topic, and optionally publish changed rows as JSON messages to the run's topic folder.
 
-    The topic is decoded once into the run's edit table; the metric streams
-    from that table.
+    The topic is decoded once into the run's edit table, from which the metric
+    streams.  Each trigger counts its new edits, late ones included, and stores
+    only those counts; the result merges them.
     """
     land_decoded_edits(spark, source, run.edits, run.checkpoint("edits"))
-    result = metric(metrics.metric_input(edit_table_stream(spark, run.edits)))
+    counts = LevelledCounts(run.counts, metrics.merge_counts)
     sinks.run_until_caught_up(
-        result.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(run.snapshots)),
-        run.checkpoint("snapshot"))
+        edit_table_stream(spark, run.edits).writeStream.foreachBatch(lambda batch, batch_id: counts.add(metric(batch), batch_id)),
+        run.checkpoint("counts"))
     if publish:
         changed = metric(metrics.metric_input(edit_table_stream(spark, run.edits)))
         sinks.run_until_caught_up(
             changed.writeStream.outputMode("update").foreachBatch(sinks.topic_writer(run.topic)),
             run.checkpoint("topic"))
-    return sinks.latest_snapshot(spark, run.snapshots, result.schema)
+    found = counts.read(spark)
+    return metric(read_edit_table(spark, run.edits)) if found is None else found
 
 
 def _run(spark: SparkSession, label: str, run: MetricRun | None) -> MetricRun:
@@ -109,19 +115,19 @@ def _run(spark: SparkSession, label: str, run: MetricRun | None) -> MetricRun:
 
 
 def edits_per_user(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-    """Edits per one-minute window, user and bot flag, streamed; the final complete counts."""
+    """Edits per one-minute window, user and bot flag, streamed; the final counts."""
     return run_snapshot_metric(spark, edit_source(folder), metrics.edits_per_user,
                                _run(spark, "edits-per-user", run))
 
 
 def edits_per_window(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-    """Edit events per one-minute window, streamed and published; the final complete counts."""
+    """Edit events per one-minute window, streamed and published; the final counts."""
     return run_snapshot_metric(spark, edit_source(folder), metrics.edits_per_window,
                                _run(spark, "edits-per-window", run), publish=True)
 
 
 def bot_counts(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-    """Bot and non-bot edits per one-minute window, streamed and published; the final complete counts."""
+    """Bot and non-bot edits per one-minute window, streamed and published; the final counts."""
     return run_snapshot_metric(spark, edit_source(folder), metrics.bot_counts,
                                _run(spark, "bot-counts", run), publish=True)
 
@@ -132,7 +138,7 @@ def bot_share(spark: SparkSession, folder: str, run: MetricRun | None = None) ->
 
 
 def edits_per_id(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-    """Messages per ten-minute window and edit id, streamed and published; the final complete counts."""
+    """Messages per ten-minute window and edit id, streamed and published; the final counts."""
     return run_snapshot_metric(spark, edit_source(folder), metrics.edits_per_id,
                                _run(spark, "edits-per-id", run), publish=True)
 

@@ -138,6 +138,16 @@ def bot_share(edits: DataFrame, duration: str = "1 minute") -> DataFrame:
     return counts.withColumn("share", share(F.col("bots"), F.col("non_bots")))
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """One row of all rows that a window metric gave for the same window and group, from different edits."""
+    sums = [name for name in counts.columns if name in ("n", "bots", "non_bots")]
+    keys = [name for name in counts.columns if name not in (*sums, "share")]
+    merged = counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+    if "share" in counts.columns:
+        merged = merged.withColumn("share", share(F.col("bots"), F.col("non_bots")))
+    return merged.select(*counts.columns)
+
+
 def edits_per_id(edits: DataFrame, duration: str = "10 minutes") -> DataFrame:
     """Messages per window and edit id; a null id is a group of its own."""
     counts = _windowed(edits, duration, "id").agg(F.count(F.lit(1)).alias("n"))

@@ -1,8 +1,8 @@
 """The edit-analytics service: one topic feeding windowed metrics to snapshot and topic sinks.
 
 A decoder query lands the topic once as a Parquet edit table (each message
-once).  From it, five metrics are kept as full snapshots (complete mode,
-late events counted) and three publish their changed rows as JSON messages
+once).  From it, five metrics are kept as levelled counts (late events
+included) and three publish their changed rows as JSON messages
 (update mode, late events dropped once their window closes).  Each query has
 its own checkpoint, so each restarts independently.
 """
@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.sources.topics import TopicSource, read_topic
 from tidemark.streaming import edits as metrics
 from tidemark.streaming import sinks
+from tidemark.streaming.counts import LevelledCounts
 
-SNAPSHOT_METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
+COUNT_METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "edits_per_user": metrics.edits_per_user,
     "edits_per_window": metrics.edits_per_window,
     "bot_counts": metrics.bot_counts,
@@ -46,8 +47,9 @@ class EditAnalyticsService:
         self.bootstrap_servers = bootstrap_servers
         self.queries: list[StreamingQuery] = []
 
-    def snapshot_path(self, name: str) -> str:
-        return f"{self.root}/snapshots/{name}"
+    def counts(self, name: str) -> LevelledCounts:
+        """What the service has counted so far; ``read`` gives the current result of the metric."""
+        return LevelledCounts(f"{self.root}/counts/{name}", metrics.merge_counts)
 
     def topic_path(self, name: str) -> str:
         return f"{self.root}/topics/{name}"
@@ -57,7 +59,7 @@ class EditAnalyticsService:
         return f"{self.root}/edits"
 
     def _edits(self) -> DataFrame:
-        return metrics.metric_input(self.spark.readStream.schema(metrics.EDIT_TABLE_SCHEMA).parquet(self.edit_table))
+        return self.spark.readStream.schema(metrics.EDIT_TABLE_SCHEMA).parquet(self.edit_table)
 
     def _decoder(self, catch_up_only: bool) -> StreamingQuery:
         decoded = metrics.decoded_edit_table(read_topic(self.spark, self.source))
@@ -83,17 +85,18 @@ class EditAnalyticsService:
             # The metrics read the edit table, so let the decoder create it first.
             decoder.processAllAvailable()
         queries = [decoder]
-        plans = [(name, fn, "complete") for name, fn in SNAPSHOT_METRICS.items()] + \
-                [(name, fn, "update") for name, fn in TOPIC_METRICS.items()]
-        for name, fn, mode in plans:
-            if mode == "complete":
-                sink, path = sinks.snapshot_writer(self.snapshot_path(name)), f"{self.root}/checkpoints/snapshot-{name}"
-            else:
-                sink = sinks.topic_writer(self.topic_path(name), self.bootstrap_servers, f"edits.{name}")
-                path = f"{self.root}/checkpoints/topic-{name}"
-            writer = (fn(self._edits()).writeStream.outputMode(mode).foreachBatch(sink)
-                      .queryName(f"{mode}-{name}-{abs(hash(self.root)) % 10**8}")
-                      .option("checkpointLocation", path))
+        writers = []
+        for name, metric in COUNT_METRICS.items():
+            def count(batch: DataFrame, batch_id: int, metric=metric, counts=self.counts(name)) -> None:
+                counts.add(metric(batch), batch_id)
+
+            writers.append((f"counts-{name}", self._edits().writeStream.foreachBatch(count)))
+        for name, metric in TOPIC_METRICS.items():
+            send = sinks.topic_writer(self.topic_path(name), self.bootstrap_servers, f"edits.{name}")
+            writers.append((f"topic-{name}", metric(metrics.metric_input(self._edits())).writeStream.outputMode("update").foreachBatch(send)))
+        for label, writer in writers:
+            writer = (writer.queryName(f"{label}-{abs(hash(self.root)) % 10**8}")
+                      .option("checkpointLocation", f"{self.root}/checkpoints/{label}"))
             writer = writer.trigger(availableNow=True) if catch_up_only else \
                 writer.trigger(processingTime=self.trigger_interval)
             queries.append(writer.start())
@@ -121,11 +124,10 @@ class EditAnalyticsService:
     def summary(self) -> DataFrame:
         """One row per sink: its name, kind and number of rows (snapshot rows or messages sent)."""
         parts = []
-        for name, fn in SNAPSHOT_METRICS.items():
-            schema = fn(self._edits()).schema
-            snap = sinks.latest_snapshot(self.spark, self.snapshot_path(name), schema)
-            parts.append(snap.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("metric"), F.lit("snapshot").alias("sink"), "rows"))
+        for name in COUNT_METRICS:
+            counted = self.counts(name).read(self.spark)
+            rows = 0 if counted is None else counted.count()
+            parts.append(self.spark.createDataFrame([(name, "snapshot", rows)], "metric string, sink string, rows long"))
         for name in TOPIC_METRICS:
             if self.bootstrap_servers:
                 continue

@@ -66,7 +66,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQ
 _NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
-def _nothing_written(exc: AnalysisException) -> bool:
+def nothing_written(exc: AnalysisException) -> bool:
     return exc.getCondition() in _NOTHING_WRITTEN
 
 
@@ -75,7 +75,7 @@ def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataF
     try:
         snaps = spark.read.parquet(path)
     except AnalysisException as exc:
-        if _nothing_written(exc):
+        if nothing_written(exc):
             return spark.createDataFrame([], schema)
         raise
     last = snaps.agg(F.max("batch_id")).scalar()
@@ -87,7 +87,7 @@ def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if _nothing_written(exc):
+        if nothing_written(exc):
             with_batch = StructType([*schema.fields, StructField("batch_id", IntegerType())])
             return spark.createDataFrame([], with_batch)
         raise
@@ -98,6 +98,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.text(path)
     except AnalysisException as exc:
-        if _nothing_written(exc):
+        if nothing_written(exc):
             return spark.createDataFrame([], "value string, batch_id int")
         raise
