@@ -14,6 +14,7 @@ CASES = [
     (jobs.parse_key_values, jobs.PARSED_PAIRS_SQL),
     (jobs.running_mean, jobs.RUNNING_MEAN_SQL),
     (jobs.smoothed_values, jobs.SMOOTHED_VALUES_SQL),
+    (jobs.smoothed_values_backfill, jobs.SMOOTHED_VALUES_SQL),
     (jobs.final_smoothed_state, jobs.FINAL_SMOOTHED_STATE_SQL),
 ]
 
@@ -201,3 +202,20 @@ def test_captured_smoothing_values(spark):
         s = (s + v) / 2
         exact.append(s)
     assert exact == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_goes_on_from_a_backfill(spark, request, which, scratch):
+    """A backfill of the first two thirds and a stream over everything, in two runs, equal one run over everything."""
+    folder = request.getfixturevalue(which)
+    messages = spark.read.parquet(f"{folder}/keyed_messages.parquet")
+    lo, hi = messages.agg(F.min("msg_time"), F.max("msg_time")).first()
+    borders = [lo + (hi - lo) * 2 / 3, lo + (hi - lo) * 5 / 6, hi]
+    run, source = jobs.MetricRun(f"{scratch}/run"), TopicSource(path=f"{scratch}/landing", max_files_per_trigger=1)
+    early = messages.where(F.col("msg_time") <= borders[0])
+    jobs.backfill_smoothed_values(early, run)
+    early.coalesce(1).write.parquet(f"{scratch}/landing/0")
+    for number, (after, until) in enumerate(zip(borders, borders[1:]), 1):
+        messages.where((F.col("msg_time") > after) & (F.col("msg_time") <= until)).coalesce(1).write.parquet(f"{scratch}/landing/{number}")
+        found = jobs.smoothed_values_stream(spark, source, run)
+    assert_same_rows(found, folder, jobs.SMOOTHED_VALUES_SQL)

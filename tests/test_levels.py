@@ -1,4 +1,4 @@
-"""Levelled counts against counting everything at once."""
+"""Levelled tables against counting everything at once."""
 
 import os
 import random
@@ -6,20 +6,20 @@ from collections import Counter
 
 import pytest
 
-from tidemark.streaming import counts
+from tidemark.streaming import levels
 from tidemark.streaming.edits import merge_counts
 
 
 @pytest.mark.parametrize("last,expected", [(0, [(0, 0)]), (2, [(1, 2)]), (4, [(1, 2), (0, 3), (0, 4)]), (8, [(2, 8)]), (12, [(2, 8), (1, 11), (0, 12)])])
 def test_few_runs_hold_everything(monkeypatch, last, expected):
-    monkeypatch.setattr(counts, "FAN_OUT", 3)
-    assert counts.runs_up_to(last) == expected
+    monkeypatch.setattr(levels, "FAN_OUT", 3)
+    assert levels.runs_up_to(last) == expected
 
 
 def test_counts_equal_one_count_of_all(spark, scratch, monkeypatch):
     """Thirteen micro-batches, of which one is empty and two are replayed; a new batch writes no more than its own rows and full levels."""
-    monkeypatch.setattr(counts, "FAN_OUT", 3)
-    store = counts.LevelledCounts(f"{scratch}/counts", merge_counts)
+    monkeypatch.setattr(levels, "FAN_OUT", 3)
+    store = levels.LevelledTable(f"{scratch}/counts", merge_counts)
     assert store.read(spark) is None
     chosen, wanted = random.Random(1), Counter()
     for batch_id in range(13):

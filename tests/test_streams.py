@@ -228,3 +228,22 @@ def test_published_feed_is_a_topic_the_edit_jobs_read(spark, sf001, scratch):
     assert offsets == list(range(1, n + 1))
     table = jobs.parse_edit_stream(spark, sf001, jobs.MetricRun(f"{scratch}/edits"), source=topic)
     assert table.count() == n and table.where("not malformed").count() > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_minute_metrics_from_the_feed(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(jobs.feed_to_minute_metrics(spark, folder), folder, jobs.FEED_MINUTE_METRICS_SQL)
+
+
+def test_captures_that_land_again_change_nothing(spark, sf001, scratch):
+    """All captures land a second time under new ids, half of them after a stop."""
+    captures = spark.read.parquet(f"{sf001}/feed_capture.parquet")
+    captures.repartition(3).write.parquet(f"{scratch}/feed_capture.parquet")
+    run = jobs.MetricRun(f"{scratch}/run")
+    first = jobs.feed_to_minute_metrics(spark, scratch, run).collect()
+    again = captures.withColumn("capture_id", F.col("capture_id") + 1_000_000)
+    again.write.mode("append").parquet(f"{scratch}/feed_capture.parquet")
+    assert sorted(jobs.feed_to_minute_metrics(spark, scratch, run).collect()) == sorted(first)
+    offsets = [row.msg_offset for row in spark.read.parquet(run.topic).collect()]
+    assert sorted(offsets) == list(range(1, len(offsets) + 1))

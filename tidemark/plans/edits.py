@@ -16,12 +16,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import number_rows
 from tidemark.session import run_folder
+from tidemark.sources.feed import identified_feed_events, once_per_event
 from tidemark.sources.topics import TopicSource, read_topic, read_topic_batch
 from tidemark.streaming import edits as metrics
 from tidemark.streaming import sinks
-from tidemark.streaming.counts import LevelledCounts
+from tidemark.streaming.levels import LevelledTable
 from tidemark.streaming.edits import EDIT_TABLE_SCHEMA
+from tidemark.tables import read_table_stream
 
 EDIT_TOPIC = "edit_stream"
 
@@ -97,7 +100,7 @@ def run_snapshot_metric(spark: SparkSession, source: TopicSource,
     only those counts; the result merges them.
     """
     land_decoded_edits(spark, source, run.edits, run.checkpoint("edits"))
-    counts = LevelledCounts(run.counts, metrics.merge_counts)
+    counts = LevelledTable(run.counts, metrics.merge_counts)
     sinks.run_until_caught_up(
         edit_table_stream(spark, run.edits).writeStream.foreachBatch(lambda batch, batch_id: counts.add(metric(batch), batch_id)),
         run.checkpoint("counts"))
@@ -246,11 +249,7 @@ def top_editors(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB statements over the landed ``edit_stream``: one row per message, the
 # JSON fields taken only when they have the expected JSON type.
-DECODED_EDITS_SQL = """
-WITH msgs AS (
-  SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset,
-         timezone('UTC', msg_time) AS msg_time, value
-  FROM edit_stream
+_DECODE_MESSAGES = """
 ), parsed AS (
   SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j FROM msgs
 ), decoded AS (
@@ -274,6 +273,13 @@ WITH msgs AS (
 )
 """
 
+DECODED_EDITS_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset,
+         timezone('UTC', msg_time) AS msg_time, value
+  FROM edit_stream
+""" + _DECODE_MESSAGES
+
 EDIT_LOG_SQL = DECODED_EDITS_SQL + """
 SELECT topic_partition, msg_offset, title, event_time, log_action_comment FROM decoded
 """
@@ -461,53 +467,66 @@ def publish_edit_metrics(spark: SparkSession, folder: str, root: str | None = No
     return service.summary()
 
 
-def ingest_feed_capture(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
-    """Extract edit payloads from landed feed captures and publish each as one topic message.
+PUBLISHED_EVENT = "topic_partition int, msg_offset long, msg_time timestamp, value string, capture_id long, event_no int"
 
-    Captures are read as a stream.  Each micro-batch numbers its events in
-    capture order, continuing from the offset the previous batch ended at
-    (kept in a one-row table per batch id), and writes them to the run's
-    topic folder as landed messages ``(topic_partition, msg_offset,
-    msg_time, value)`` that the edit jobs read with ``TopicSource(path=...)``.
-    A replayed batch rewrites its own folders with the same offsets.
-    Returns the published ``(capture_id, event_no, payload)`` rows.
-    """
-    from pyspark.sql import Window
 
-    from tidemark.sources.feed import extract_feed_events
-    from tidemark.tables import read_table_stream
+def publish_feed_events(spark: SparkSession, events: DataFrame, run: MetricRun) -> None:
+    """Publish a stream of feed events as numbered messages to the run's topic folder.
 
-    run = run or MetricRun(run_folder(spark, "feed-ingest"))
-    captures = read_table_stream(spark, folder, "feed_capture")
-    events = extract_feed_events(captures.select("capture_id", "captured_at", "body"),
-                                 keys=["capture_id", "captured_at"])
+    Each micro-batch numbers its events in capture order, continuing from the
+    offset the previous batch ended at (kept in a one-row table per batch id),
+    and writes them as landed messages ``(topic_partition, msg_offset, msg_time,
+    value)`` that the edit jobs read with ``TopicSource(path=...)``.  A replayed
+    batch rewrites its own folders with the same offsets.
+    """
     offsets_root = f"{run.root}/offsets"
     offsets_schema = spark.createDataFrame([], "next_offset long").schema
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         earlier_batches = sinks.all_batches(spark, offsets_root, offsets_schema).where(F.col("batch_id") < batch_id)
-        last = earlier_batches.agg(F.max_by("next_offset", "batch_id")).first()[0]
-        base = last or 0
-        per_capture = batch.groupBy("capture_id").agg(F.count(F.lit(1)).alias("_n"))
-        before = F.sum("_n").over(Window.orderBy("capture_id").rowsBetween(Window.unboundedPreceding, -1))
-        starts = per_capture.select("capture_id", (F.lit(base) + F.coalesce(before, F.lit(0))).alias("_start"))
-        messages = batch.join(starts, "capture_id").select(
-            F.lit(0).alias("topic_partition"), (F.col("_start") + F.col("event_no")).cast("long").alias("msg_offset"),
+        base = earlier_batches.agg(F.max_by("next_offset", "batch_id")).first()[0] or 0
+        numbered = number_rows(batch, ["capture_id", "event_no"], "_place")
+        messages = numbered.select(
+            F.lit(0).alias("topic_partition"), (F.lit(base) + F.col("_place")).cast("long").alias("msg_offset"),
             F.col("captured_at").alias("msg_time"), F.col("payload").alias("value"), "capture_id", "event_no")
         messages.write.mode("overwrite").parquet(sinks.batch_folder(run.topic, batch_id))
-        total = batch.count()
+        total = spark.read.parquet(sinks.batch_folder(run.topic, batch_id)).count()
         spark.createDataFrame([(base + total,)], offsets_schema).write.mode("overwrite") \
             .parquet(sinks.batch_folder(offsets_root, batch_id))
         batch.unpersist()
 
     sinks.run_until_caught_up(events.writeStream.outputMode("append").foreachBatch(publish), run.checkpoint("feed"))
-    published = sinks.all_batches(spark, run.topic, spark.createDataFrame(
-        [], "topic_partition int, msg_offset long, msg_time timestamp, value string, capture_id long, event_no int"
-    ).schema)
+
+
+def capture_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of all landed feed captures, as a stream."""
+    captures = read_table_stream(spark, folder, "feed_capture")
+    return identified_feed_events(captures, "body", ["capture_id", "captured_at"])
+
+
+def ingest_feed_capture(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Extract edit payloads from landed feed captures and publish each as one topic message.
+
+    Returns the published ``(capture_id, event_no, payload)`` rows.
+    """
+    run = _run(spark, "feed-ingest", run)
+    publish_feed_events(spark, capture_stream(spark, folder).drop("event_id"), run)
+    published = sinks.all_batches(spark, run.topic, spark.createDataFrame([], PUBLISHED_EVENT).schema)
     return published.select("capture_id", "event_no", F.col("value").alias("payload"))
 
 
+def feed_to_minute_metrics(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """Edits and bot edits per minute, from landed feed captures by way of the edit topic.
+
+    Captures may overlap or land again: each event is published once.  The
+    metrics read the topic that the first step publishes, as they would any other.
+    """
+    run = _run(spark, "feed-metrics", run)
+    publish_feed_events(spark, once_per_event(capture_stream(spark, folder)), run)
+    return run_snapshot_metric(spark, TopicSource(path=run.topic), metrics.edits_and_bots, run)
+
+
 EDIT_CELLS_SQL = DECODED_EDITS_SQL + """
 , fields AS (
   SELECT CAST(id AS VARCHAR) AS row_key, msg_time, topic_partition, msg_offset,
@@ -530,23 +549,26 @@ FROM cells WHERE value IS NOT NULL GROUP BY row_key, qualifier
 # DuckDB statement over ``feed_capture``: blocks end at a blank line, the last
 # (unterminated) block is dropped, comments are skipped, and an event counts
 # when its type is message or absent and it has data lines.
-FEED_EVENTS_SQL = """
+_FEED_BLOCKS_SQL = """
 WITH blocks AS (
   SELECT capture_id, string_split(body, chr(10) || chr(10)) AS b FROM feed_capture
 ), ended AS (
   SELECT capture_id, unnest(b[1:len(b) - 1]) AS block, generate_subscripts(b[1:len(b) - 1], 1) AS block_no
   FROM blocks
-), parsed AS (
+), fields AS (
   SELECT capture_id, block_no,
          list_filter(string_split(block, chr(10)), lambda l: NOT starts_with(l, ':')) AS lines
   FROM ended
 ), events AS (
-  SELECT capture_id, block_no,
+  SELECT capture_id, block_no, lines,
          list_transform(list_filter(lines, lambda l: starts_with(l, 'event:')),
                         lambda l: regexp_replace(l, '^event: ?', '')) AS types,
          list_transform(list_filter(lines, lambda l: starts_with(l, 'data:')),
                         lambda l: regexp_replace(l, '^data: ?', '')) AS data
-  FROM parsed
+  FROM fields
+"""
+
+FEED_EVENTS_SQL = _FEED_BLOCKS_SQL + """
 ), counted AS (
   SELECT capture_id, block_no, array_to_string(data, chr(10)) AS payload FROM events
   WHERE len(data) > 0 AND (len(types) = 0 OR types[-1] = 'message')
@@ -554,3 +576,19 @@ WITH blocks AS (
 SELECT capture_id, row_number() OVER (PARTITION BY capture_id ORDER BY block_no)::INTEGER AS event_no, payload
 FROM counted
 """
+
+FEED_MINUTE_METRICS_SQL = _FEED_BLOCKS_SQL + """
+), named AS (
+  SELECT capture_id, block_no, array_to_string(data, chr(10)) AS value,
+         list_transform(list_filter(lines, lambda l: starts_with(l, 'id:')), lambda l: regexp_replace(l, '^id: ?', ''))[-1] AS event_id
+  FROM events
+  WHERE len(data) > 0 AND (len(types) = 0 OR types[-1] = 'message')
+), msgs AS (
+  SELECT DISTINCT ON (event_id, value, CASE WHEN event_id IS NULL THEN (capture_id, block_no) END)
+         0 AS topic_partition, 0 AS msg_offset, NULL::TIMESTAMP AS msg_time, value
+  FROM named
+""" + _DECODE_MESSAGES + f"""
+SELECT {_MINUTE} AS window_start, {_MINUTE_END} AS window_end, count(*)::BIGINT AS n,
+       sum(CASE WHEN bot THEN 1 END)::BIGINT AS bots, sum(CASE WHEN NOT bot THEN 1 END)::BIGINT AS non_bots
+FROM timed GROUP BY ALL
+"""

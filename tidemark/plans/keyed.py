@@ -8,6 +8,9 @@ folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from tidemark.session import run_folder
 from tidemark.sources.topics import TopicSource, distinct_messages, read_topic, read_topic_batch
 from tidemark.streaming import keyed as kv
 from tidemark.streaming import sinks
+from tidemark.streaming.levels import LevelledTable
+from tidemark.streaming.offsets import not_in_runs, offset_runs
 
 KEYED_TOPIC = "keyed_messages"
 
@@ -86,41 +91,83 @@ def mean_leaderboard(spark: SparkSession, folder: str, run: MetricRun | None = N
     return sinks.latest_snapshot(spark, run.snapshots, schema).orderBy("rank")
 
 
+def newest_states(states: DataFrame) -> DataFrame:
+    """The last state of every key of ``(key, state, batch)``."""
+    return states.groupBy("key").agg(F.max_by("state", "batch").alias("state"), F.max("batch").alias("batch"))
+
+
+def backfilled(spark: SparkSession, run: MetricRun, table: str) -> DataFrame | None:
+    """A table that :func:`backfill_smoothed_values` left in the run folder, or None if the run began as a stream."""
+    try:
+        return spark.read.parquet(f"{run.root}/backfill/{table}")
+    except AnalysisException as exc:
+        if sinks.nothing_written(exc):
+            return None
+        raise
+
+
 def smoothed_values_stream(spark: SparkSession, source: TopicSource, run: MetricRun) -> DataFrame:
     """Smooth every message of the topic; each micro-batch is one distributed scan.
 
-    The keyed state is a table under the run folder, written in full by every
-    micro-batch under its batch id.  Batch ``N`` continues from the state of
-    the last batch before it, so a replayed batch recomputes the same rows
-    and a restarted query carries on exactly where it stopped.
+    The keyed state is a levelled table under the run folder, to which every
+    micro-batch adds the keys it touched.  Batch ``N`` continues from the state
+    that the batches before it left, so a replayed batch recomputes the same rows
+    and a restarted query carries on exactly where it stopped.  After a backfill
+    of the same run, the stream leaves out the messages that it held and goes on
+    from its state.
     """
-    pairs = kv.kept_pairs(pair_stream(spark, source))
-    out, state_root = f"{run.root}/smoothed", f"{run.root}/state"
-    state_schema = spark.createDataFrame([], "key string, state double").schema
+    messages = distinct_messages(read_topic(spark, source))
+    done, seeds = backfilled(spark, run, "offsets"), backfilled(spark, run, "state")
+    if done is not None:
+        messages = not_in_runs(messages, done)
+    out, states = f"{run.root}/smoothed", LevelledTable(f"{run.root}/state", newest_states)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        states = sinks.all_batches(spark, state_root, state_schema).where(F.col("batch_id") < batch_id)
-        last = states.agg(F.max("batch_id")).first()[0]
-        previous = states.where(F.col("batch_id") == last).select("key", "state") if last is not None else None
+        batch.persist()     # read more than once; each time would go through the offsets' state again
+        known = [table for table in (seeds, states.read(spark, before=batch_id)) if table is not None]
+        previous = newest_states(reduce(DataFrame.unionByName, known)) if known else None
         rows, new_states = kv.smooth_scan(batch, previous)
         rows.select("topic_partition", "msg_offset", "key", "value", "smoothed") \
             .write.mode("overwrite").parquet(sinks.batch_folder(out, batch_id))
-        new_states = new_states.drop("n")
-        merged = new_states if previous is None else \
-            previous.join(new_states, "key", "left_anti").unionByName(new_states)
-        merged.write.mode("overwrite").parquet(sinks.batch_folder(state_root, batch_id))
+        states.add(new_states.select("key", "state", F.lit(batch_id).cast("long").alias("batch")), batch_id)
         batch.unpersist()
 
+    pairs = kv.kept_pairs(kv.parse_pairs(messages))
     sinks.run_until_caught_up(pairs.writeStream.outputMode("append").foreachBatch(step), run.checkpoint("smoothed"))
     schema = spark.createDataFrame([], kv.SMOOTHED_SCHEMA).schema
-    return sinks.all_batches(spark, out, schema).drop("batch_id")
+    return sinks.all_batches(spark, out, schema).select(*schema.fieldNames())
+
+
+def backfill_smoothed_values(messages: DataFrame, run: MetricRun) -> DataFrame:
+    """Smooth all ``messages`` of a finished table in one batch job, from which the stream of the same run can go on.
+
+    Leaves the last state of every key and the runs of offsets that it held.  The
+    run folder must be new; a failed backfill starts again in another one.
+    """
+    spark = messages.sparkSession
+    rows, states = kv.smooth_scan(kv.kept_pairs(kv.parse_pairs(distinct_messages(messages))))
+    out = f"{run.root}/smoothed/batch_id=-1"
+    rows.select("topic_partition", "msg_offset", "key", "value", "smoothed").write.parquet(out)
+    states.select("key", "state", F.lit(-1).cast("long").alias("batch")).write.parquet(f"{run.root}/backfill/state")
+    offset_runs(messages).write.parquet(f"{run.root}/backfill/offsets")
+    return spark.read.schema(kv.SMOOTHED_SCHEMA).parquet(out)
+
+
+def smoothed_values_backfill(spark: SparkSession, folder: str, run: MetricRun | None = None) -> DataFrame:
+    """The smoothed value of every message of the whole keyed table, by one batch job."""
+    return backfill_smoothed_values(read_topic_batch(spark, folder, KEYED_TOPIC), run or MetricRun(run_folder(spark, "smoothed-backfill")))
 
 
 def smoothed_values_with_state(spark: SparkSession, source: TopicSource, run: MetricRun) -> DataFrame:
-    """Smoothing with per-key state in the streaming state store, for small, frequent micro-batches."""
+    """Smoothing with per-key state in the streaming state store, for small, frequent micro-batches.
+
+    One query keeps the offsets seen and lands each pair once; the next keeps the
+    smoothed states, since a query can hold only one such state.
+    """
     pairs = kv.kept_pairs(pair_stream(spark, source))
-    smoothed = kv.smoothed_values(pairs)
+    landed = f"{run.root}/pairs"
+    sinks.run_until_caught_up(pairs.writeStream.format("parquet").option("path", landed), run.checkpoint("pairs"))
+    smoothed = kv.smoothed_values(spark.readStream.schema(pairs.schema).parquet(landed))
     out = f"{run.root}/smoothed"
     sinks.run_until_caught_up(
         smoothed.writeStream.outputMode("append").foreachBatch(sinks.append_writer(out)),

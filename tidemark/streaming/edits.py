@@ -127,6 +127,12 @@ def bot_counts(edits: DataFrame, duration: str = "1 minute", zero_fill: bool = F
     return counts.select(*_bounds("bots", "non_bots"))
 
 
+def edits_and_bots(edits: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """Edits, bot edits and non-bot edits per window; a class without an edit is null."""
+    counts = _windowed(edits, duration).agg(F.count(F.lit(1)).alias("n"), *_bot_sums(zero_fill=False))
+    return counts.select(*_bounds("n", "bots", "non_bots"))
+
+
 def share(bots: Column, non_bots: Column) -> Column:
     """bots / (bots + non_bots); null when either is null or the sum is 0."""
     return F.try_divide(bots.cast("double"), bots + non_bots)

@@ -1,10 +1,11 @@
-"""Counts of a growing stream, kept as levelled runs: the work of a trigger depends on its new rows alone.
+"""Results of a growing stream, kept as levelled runs: the work of a trigger depends on its new rows alone.
 
-Every micro-batch writes the counts of its own rows as a run.  ``FAN_OUT`` runs
-of a level are merged into one of the next, so few runs make up the whole at any
-time, and reading it merges those.  Which runs there are follows from the number
-of micro-batches, so a batch that is replayed after a failure writes the same
-ones again.  No state is kept in the query, and late rows count.
+Every micro-batch writes what its own rows give, such as counts or the newest
+state of the keys it touched, as a run.  ``FAN_OUT`` runs of a level are merged
+into one of the next, so few runs make up the whole at any time, and reading it
+merges those.  Which runs there are follows from the number of micro-batches, so
+a batch that is replayed after a failure writes the same ones again.  No state is
+kept in the query, and late rows count.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def runs_up_to(last: int) -> list[tuple[int, int]]:
 
 
 @dataclass(frozen=True)
-class LevelledCounts:
+class LevelledTable:
     """The runs under ``path``; ``merge`` makes one row of all rows with the same keys."""
 
     path: str
@@ -45,24 +46,25 @@ class LevelledCounts:
     def run_path(self, level: int, batch_id: int) -> str:
         return f"{self.path}/level={level}/batch_id={batch_id}"
 
-    def add(self, counts: DataFrame, batch_id: int) -> None:
-        """Store the counts of one micro-batch, and merge the levels that it fills."""
-        counts.write.mode("overwrite").parquet(self.run_path(0, batch_id))
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what one micro-batch gives, and merge the levels that it fills."""
+        rows.write.mode("overwrite").parquet(self.run_path(0, batch_id))
         level = 0
         while (batch_id + 1) % FAN_OUT ** (level + 1) == 0:
             parts = [self.run_path(level, batch_id - i * FAN_OUT ** level) for i in range(FAN_OUT)]
-            merged = self.merge(counts.sparkSession.read.schema(counts.schema).parquet(*parts))
+            merged = self.merge(rows.sparkSession.read.schema(rows.schema).parquet(*parts))
             level += 1
             merged.write.mode("overwrite").parquet(self.run_path(level, batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The counts of all rows so far, or None before the first micro-batch."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The merged rows of all micro-batches, or of those ``before`` one; None if there are none yet."""
         try:
             runs = spark.read.parquet(self.path)
         except AnalysisException as exc:
             if nothing_written(exc):
                 return None
             raise
-        last = max(int(batch) for file in runs.inputFiles() for batch in re.findall(r"/level=0/batch_id=(\d+)/", file))
-        paths = [self.run_path(*run) for run in runs_up_to(last)]
-        return self.merge(spark.read.schema(runs.drop("level", "batch_id").schema).parquet(*paths))
+        if before is None:
+            before = 1 + max(int(batch) for file in runs.inputFiles() for batch in re.findall(r"/level=0/batch_id=(\d+)/", file))
+        paths = [self.run_path(*run) for run in runs_up_to(before - 1)]
+        return self.merge(spark.read.schema(runs.drop("level", "batch_id").schema).parquet(*paths)) if paths else None

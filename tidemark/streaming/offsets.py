@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -72,3 +72,47 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
         _new_rows, rows.schema, "runs binary", "append", GroupStateTimeout.NoTimeout)
     places = dict(others)
     return kept.select(*[_from_text(name, places[name]) if name in places else F.col(name) for name in messages.columns])
+
+
+def offset_runs(messages: DataFrame) -> DataFrame:
+    """Unbroken runs of offsets: ``topic_partition, first_offset, last_offset, rows, first_time, last_time``.
+
+    ``rows`` counts copies too.
+    """
+    offset = F.col("msg_offset")
+    each = messages.groupBy("topic_partition", offset.alias("first_offset"), offset.alias("last_offset")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"))
+    return merge_runs(each)
+
+
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """Make one of all runs that overlap or touch: within stretches of offsets first, so that only few meet in one task."""
+    stretch = F.floor(F.col("first_offset") / OFFSETS_PER_STATE)
+    return _joined_runs(_joined_runs(runs.withColumn("_stretch", stretch), "_stretch").drop("_stretch"))
+
+
+def _joined_runs(runs: DataFrame, *within: str) -> DataFrame:
+    keys = ["topic_partition", *within]
+    order = Window.partitionBy(*keys).orderBy("first_offset")
+    reached = F.max("last_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("first_offset") > reached + 1), F.col("first_offset"))
+    marked = runs.withColumn("_begins", begins).withColumn(
+        "_begins", F.last("_begins", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy(*keys, "_begins").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("rows").alias("rows"),
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")).drop("_begins")
+
+
+def not_in_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The messages whose offset lies in none of ``runs``, a batch table; ``messages`` may be a stream.
+
+    Runs are cut at the stretches they cross, so that messages join on their stretch.
+    """
+    stretch = lambda offset: F.floor(F.col(offset) / OFFSETS_PER_STATE)
+    held = (runs.select(F.col("topic_partition").alias("_partition"), "first_offset", "last_offset",
+                        F.explode(F.sequence(stretch("first_offset"), stretch("last_offset"))).alias("_stretch"))
+            .groupBy("_partition", "_stretch").agg(F.collect_list(F.struct("first_offset", "last_offset")).alias("_held")))
+    offset = F.col("msg_offset")
+    is_held = F.exists("_held", lambda run: offset.between(run["first_offset"], run["last_offset"]))
+    joined = messages.join(held, (F.col("topic_partition") == F.col("_partition")) & (stretch("msg_offset") == F.col("_stretch")), "left")
+    return joined.where(~F.coalesce(is_held, F.lit(False))).drop("_partition", "_stretch", "_held")

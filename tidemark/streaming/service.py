@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.sources.topics import TopicSource, read_topic
 from tidemark.streaming import edits as metrics
 from tidemark.streaming import sinks
-from tidemark.streaming.counts import LevelledCounts
+from tidemark.streaming.levels import LevelledTable
 
 COUNT_METRICS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "edits_per_user": metrics.edits_per_user,
@@ -47,9 +47,9 @@ class EditAnalyticsService:
         self.bootstrap_servers = bootstrap_servers
         self.queries: list[StreamingQuery] = []
 
-    def counts(self, name: str) -> LevelledCounts:
+    def counts(self, name: str) -> LevelledTable:
         """What the service has counted so far; ``read`` gives the current result of the metric."""
-        return LevelledCounts(f"{self.root}/counts/{name}", metrics.merge_counts)
+        return LevelledTable(f"{self.root}/counts/{name}", metrics.merge_counts)
 
     def topic_path(self, name: str) -> str:
         return f"{self.root}/topics/{name}"
