@@ -10,6 +10,8 @@ event-time watermark on the landed table for the metrics.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
@@ -181,23 +183,29 @@ def period_start(ts: Column, grain: str) -> Column:
     return F.timestamp_micros(F.unix_date(start).cast("long") * F.lit(_MICROS["day"]))
 
 
-def _per_period(edits: DataFrame, grains: list[str]) -> DataFrame:
-    """Each timed edit once per grain, tagged with the grain and its period start."""
-    periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_start(F.col("event_time"), g).alias("period_start"))
-                        for g in grains])
-    return timed(edits).select("*", F.explode(periods).alias("_p")).select("*", "_p.*").drop("_p")
-
-
 def edits_per_period(edits: DataFrame, grains: list[str] = GRAINS) -> DataFrame:
-    """Edit counts per grain and period, all grains in one aggregation."""
-    return _per_period(edits, grains).groupBy("grain", "period_start").agg(F.count(F.lit(1)).alias("n"))
+    """Edit counts per grain and period: edits are counted per minute once, and the minutes make up all longer periods."""
+    minutes = timed(edits).groupBy(period_start(F.col("event_time"), "minute").alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_start(F.col("minute"), g).alias("period_start")) for g in grains])
+    return minutes.select("n", F.inline(periods)).groupBy("grain", "period_start").agg(F.sum("n").alias("n"))
 
 
 def articles_changed_per_period(edits: DataFrame, grains: list[str] = GRAINS) -> DataFrame:
-    """Distinct titles and edits per grain and period; edits without a title count nowhere."""
-    titled = edits.where(F.col("title").isNotNull())
-    return _per_period(titled, grains).groupBy("grain", "period_start").agg(
-        F.count_distinct("title").alias("articles"), F.count(F.lit(1)).alias("edits"))
+    """Distinct titles and edits per grain and period; edits without a title count nowhere.
+
+    Edits are counted per title and minute first, and these counts are dealt out
+    by title, once.  A title's periods of every grain are then made up within its
+    partition, and only one row per period and partition is shuffled again.
+    """
+    minute = period_start(F.col("event_time"), "minute").alias("minute")
+    counts = timed(edits).where(F.col("title").isNotNull()).groupBy("title", minute).agg(F.count(F.lit(1)).alias("n")).repartition("title")
+
+    def per_grain(grain: str) -> DataFrame:
+        titles = counts.groupBy("title", period_start(F.col("minute"), grain).alias("period_start")).agg(F.sum("n").alias("n"))
+        changed = titles.groupBy("period_start").agg(F.count(F.lit(1)).alias("articles"), F.sum("n").alias("edits"))
+        return changed.select(F.lit(grain).alias("grain"), "period_start", "articles", "edits")
+
+    return reduce(DataFrame.unionByName, map(per_grain, grains))
 
 
 def bot_share_per_hour(edits: DataFrame) -> DataFrame:
