@@ -51,10 +51,15 @@ def json_object(text: Column) -> Column:
     The parser stops behind the first value it finds.  Inside an array with a
     closing zero, whatever follows the object is an error or another element.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    alone = ((F.try_variant_get(parsed, "$[1]", "int") == 0) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-             & F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"))
-    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    def alone(parsed: Column) -> Column:
+        value = F.try_variant_get(parsed, "$[0]", "variant")
+        is_alone = ((F.try_variant_get(parsed, "$[1]", "int") == 0) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+                    & F.schema_of_variant(value).startswith("OBJECT"))
+        return F.when(is_alone, value)
+
+    # As an array element the parsed text has a name, so that it is parsed once however often it is used.
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    return F.transform(parsed, alone)[0]
 
 
 def decode_edit(value: Column) -> Column:
