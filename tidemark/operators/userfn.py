@@ -49,6 +49,16 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     return map_rows(df, fn, schema)
 
 
+def table_function(df: DataFrame, handler: type, schema: StructType | str, keys: list[str], order: list[str]) -> DataFrame:
+    """Give the rows of each combination of ``keys``, in ``order``, to a ``handler`` of their own.
+
+    Its ``eval(row)`` yields any number of new rows for each row, and
+    ``terminate()``, if it has one, for the end.  Rows pass one by one, so a key
+    may have any number of them.
+    """
+    return F.udtf(handler, returnType=schema)(df.asTable().partitionBy(*keys).orderBy(*order))
+
+
 def reduce_by_key(df: DataFrame, keys: list[str], value: str,
                   merge: Callable[[pd.Series], object], schema: StructType | str) -> DataFrame:
     """Reduce ``value`` per key with an associative, commutative ``merge`` of a Series.
@@ -61,15 +71,14 @@ def reduce_by_key(df: DataFrame, keys: list[str], value: str,
     """
     out_cols = keys + [value]
 
+    def reduced(part: pd.DataFrame) -> pd.DataFrame:
+        return part.groupby(keys, dropna=False, sort=False)[value].agg(merge).reset_index()[out_cols]
+
     def reduce_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b[out_cols] for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        if part.empty:
-            return
-        reduced = part.groupby(keys, dropna=False, sort=False)[value].agg(merge).reset_index()
-        yield reduced[out_cols]
+        # Batch by batch, so that only one value per key and batch is held.
+        parts = [reduced(batch[out_cols]) for batch in batches if len(batch)]
+        if parts:
+            yield reduced(pd.concat(parts, ignore_index=True)) if len(parts) > 1 else parts[0]
 
     partials = df.select(*out_cols).mapInPandas(reduce_batches, schema)
     return partials.repartition(*keys).mapInPandas(reduce_batches, schema)
