@@ -126,3 +126,36 @@ def join_large(left: DataFrame, right: DataFrame, on, how: str = "inner", strate
     if strategy not in ("merge", "shuffle_hash"):
         raise ValueError("strategy must be 'merge' or 'shuffle_hash'")
     return left.hint(strategy).join(right, on, how)
+
+
+def heavy_keys(df: DataFrame, on: list[str], parts: int) -> dict[int, int]:
+    """Hashes of the keys that hold more than one ``parts``-th of the rows, and how many such parts they fill.
+
+    One pass with a sketch finds them; there are fewer than ``parts``.
+    """
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.expr(
+        f"approx_top_k(xxhash64({', '.join(f'`{name}`' for name in on)}), {parts}, {16 * parts})").alias("top")).first()
+    return {row["item"]: row["count"] * parts // found["n"] + 1 for row in found["top"] or [] if row["count"] * parts > found["n"]}
+
+
+def join_hot(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner", parts: int | None = None) -> DataFrame:
+    """Join where a few keys may hold most rows of ``left``: their rows are dealt out to several tasks.
+
+    Rows of a heavy key are split by a hash of all their columns, and the rows
+    that ``right`` has for it are copied to each part.  ``how`` is any join that
+    keeps no unmatched rows of ``right``.  ``left`` is read twice, so write it
+    first if it is costly.  Adaptive execution splits plain joins by itself; this
+    also holds where an aggregate or another join shares the shuffle.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("how must be inner, left, left_semi or left_anti")
+    parts = parts or 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = heavy_keys(left, on, parts)
+    if not heavy:
+        return left.join(right, on, how)
+    sizes = F.create_map(*[F.lit(item) for pair in heavy.items() for item in pair])
+    copies = F.coalesce(F.try_element_at(sizes, F.xxhash64(*on)), F.lit(1))
+    split = left.withColumn("_part", F.pmod(F.xxhash64(*left.columns), copies).cast("int"))
+    copied = right.withColumn("_part", F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))))
+    return split.join(copied, [*on, "_part"], how).drop("_part")
+

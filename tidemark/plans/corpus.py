@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import text
+from tidemark.operators.relational import join_hot
 from tidemark.operators.userfn import flat_map_rows
-from tidemark.session import run_folder
+from tidemark.session import checkpoint_root, run_folder
 from tidemark.sources.files import read_key_counts, scan_text, write_key_counts
 from tidemark.tables import read_table
 
@@ -56,7 +57,10 @@ def corpus_index(spark: SparkSession, folder: str, words: Callable[[str], Iterab
     lines = read_table(spark, folder, "corpus_lines").select("doc_path", "line_no", "value")
     files = (flat_map_rows(lines, found, "word string, doc_path string, line_no int").groupBy("word", "doc_path")
              .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line")))
-    return files.join(files.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word")
+    checkpoint_root(spark)
+    files = files.checkpoint()      # the user's function runs once
+    # A common word stands in nearly every file.
+    return join_hot(files, files.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), ["word"])
 
 
 # DuckDB statements over ``corpus_lines``.  Separators are space, tab, line
