@@ -1,7 +1,9 @@
 """Benchmark decontamination by templates: finds benchmark questions in documents, re-parameterised ones too.
 
 Texts become templates: numbers, names and units turn into typed placeholders,
-case and punctuation go.  Five template words in a row form a window.  Windows of
+case and punctuation go.  Five template words in a row form a window; one of
+hardly anything but placeholders would fit every row of numbers, so it keeps its
+own words.  Windows of
 documents and benchmark items are joined on their hash; a hit says where in the
 item and in the document the window stands.  Hits of one item with the same
 offset belong to one copy of it, and that copy counts only if its slots are
@@ -34,6 +36,8 @@ from tidemark.tables import read_table
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 MIN_RUN = 16
+# Windows with fewer plain words hold hardly more than placeholders, and match only with their own numbers and names.
+MIN_PLAIN = 2
 
 # Words that are a unit when they follow a number.
 UNITS = ("mm cm m km in ft yd mi g kg mg lb oz t l ml s min h ms hz kb mb gb tb w kw v a k c f usd eur gbp "
@@ -114,9 +118,13 @@ def windows(texts: list[bytes], plain_starts: bool) -> tuple[np.ndarray, np.ndar
     """
     text, values, template = word_hashes(texts)
     count = max(0, len(text) - WINDOW_WORDS + 1)
-    hashes = window_hashes([template[offset:offset + count] for offset in range(WINDOW_WORDS)])
+    following = lambda words, first=0: [words[offset:offset + count] for offset in range(first, WINDOW_WORDS)]
+    plain_words = sum(following((template == values).astype(np.int8)), np.zeros(count, np.int8))
+    exact, typed = window_hashes(following(values)), window_hashes(following(template))
+    hashes = np.where(plain_words < MIN_PLAIN, exact, typed)
     at = np.flatnonzero(text[:count] == text[WINDOW_WORDS - 1:]) if count else np.zeros(0, np.int64)
     again = at[(template[at] == np.uint64(NAME)) | (template[at] == np.uint64(UNIT))] if plain_starts else at[:0]
+    again = again[plain_words[again] + 1 >= MIN_PLAIN]
     plain = window_hashes([values[again], *[template[again + offset] for offset in range(1, WINDOW_WORDS)]])
     slots = np.where(template == values, np.uint64(0), values).view(np.int64)
     return np.concatenate([hashes[at], plain]), np.concatenate([at, again]), text, slots, np.arange(len(at) + len(again)) >= len(at)

@@ -63,6 +63,11 @@ SKIPPED_NAMES = frozenset(
 # Words that do so only outside an article, which may have a heading of its own.
 PAGE_HEADER_NAMES = frozenset("header masthead topbar".split())
 
+# Words that say how such a thing is laid out.  Any other word beside them, as in "share-price", gives a name another meaning.
+LAYOUT_NAMES = frozenset(
+    "area bar block bottom box btn button buttons center column container content footer form group header inner item items left line link "
+    "links list main message msg outer overlay panel right row section side site slot text thread title top unit wrap wrapper zone".split())
+
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 ATTRIBUTES = ("class", "id", "role")
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
@@ -117,8 +122,9 @@ class PageLines(HTMLParser):
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in (values.get("style") or "").replace(" ", ""):
             return True
-        names = {part.lower() for name in ATTRIBUTES if values.get(name) for part in NAME_PARTS.findall(values[name])}
-        return tag not in PAGE_TAGS and bool(names & SKIPPED_NAMES or not in_article and names & PAGE_HEADER_NAMES)
+        skipped = SKIPPED_NAMES if in_article else SKIPPED_NAMES | PAGE_HEADER_NAMES
+        names = [{part.lower() for part in NAME_PARTS.findall(name)} for attribute in ATTRIBUTES for name in (values.get(attribute) or "").split()]
+        return tag not in PAGE_TAGS and any(name & skipped and name <= skipped | LAYOUT_NAMES for name in names)
 
     def close_regions(self, depth: int) -> None:
         """Close the open regions from ``depth`` on."""
@@ -236,8 +242,10 @@ def main_text(html: str) -> str:
     smooth = (np.convolve(ratios, SMOOTHING)[reach:-reach] / np.convolve(np.ones(len(lines)), SMOOTHING)[reach:-reach])
     in_cluster = smooth >= min(ratios.std(), smooth.max())
     kept = inside(page, content_region(page, in_cluster))
-    return "\n\n".join(line.text for line, content in zip(lines, in_cluster)
-                       if kept[line.region] and (content or line.linked <= LINK_SHARE * len(line.text)))
+    # Links make a list where several stand together; a single one belongs to the text around it.
+    links = np.array([False, *[not content and line.linked > LINK_SHARE * len(line.text) for line, content in zip(lines, in_cluster)], False])
+    listed = links[1:-1] & (links[:-2] | links[2:])
+    return "\n\n".join(line.text for line, is_listed in zip(lines, listed) if kept[line.region] and not is_listed)
 
 
 def extract_text(pages: DataFrame, *keep: str) -> DataFrame:

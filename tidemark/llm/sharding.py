@@ -15,7 +15,7 @@ table gives no rows.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from tidemark.llm.rows import numbered, running_totals, text_or_empty, written
 from tidemark.tables import read_table
 
 SHARDS = 16
-MAX_ROUNDS = 12
+# Rounds in a row without fewer wishes to move after which the shards are as good as they get.
+PATIENCE = 4
 
 
 def by_shard(values: list, index: Column) -> Column:
@@ -47,9 +48,10 @@ def accepted_shares(wishes: dict[tuple[int, int], int], room: list[int]) -> list
 
 
 def propagate(linked: DataFrame, quotas: list[int]) -> DataFrame:
-    """Move linked documents (``row_id, link, shard``) towards their links' shards until no round changes anything."""
+    """Move linked documents (``row_id, link, shard``) towards their links' shards until none wants to move, or no fewer do."""
     shards = len(quotas)
-    for turn in range(MAX_ROUNDS):
+    fewest, since = None, 0
+    for turn in count():
         counts = {row["shard"]: row["count"] for row in linked.groupBy("shard").count().collect()}
         room = [quotas[shard] - counts.get(shard, 0) for shard in range(shards)]
         is_open = by_shard([free > quotas[shard] // 1000 for shard, free in enumerate(room)], F.col("shard"))
@@ -62,7 +64,10 @@ def propagate(linked: DataFrame, quotas: list[int]) -> DataFrame:
         moving = written(moving.drop("_link"), "shard-votes")
         wishes = {(row["shard"], row["wanted"]): row["count"]
                   for row in moving.where("wanted != shard").groupBy("shard", "wanted").count().collect()}
-        if not wishes:
+        wanting = sum(wishes.values())
+        since = 0 if fewest is None or wanting < fewest else since + 1
+        fewest = wanting if fewest is None else min(fewest, wanting)
+        if not wishes or since == PATIENCE:
             break
         share = by_shard(accepted_shares(wishes, room), F.col("wanted"))
         draw = F.when(whole, F.xxhash64(F.lit(turn), "link")).otherwise(F.xxhash64(F.lit(turn), "row_id"))
