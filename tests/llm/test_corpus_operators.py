@@ -154,9 +154,11 @@ def test_repeated_text(docs, monkeypatch):
 
 def test_number_coding_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], dtype=np.uint32)
-    for n in range(len(numbers) + 1):
-        control, data = (np.frombuffer(part, np.uint8) for part in token_files.encode_numbers(numbers[:n]))
-        assert token_files.decode_numbers(control, data)[:n].tolist() == numbers[:n].tolist() and len(control) == -(-n // 4)
+    lists = [numbers[:n] for n in range(len(numbers) + 1)]
+    coded = token_files.encode_numbers(np.concatenate(lists), np.array([len(some) for some in lists]))
+    for some, *parts in zip(lists, *coded):
+        control, data = (np.frombuffer(part, np.uint8) for part in parts)
+        assert token_files.decode_numbers(control, data)[:len(some)].tolist() == some.tolist() and len(control) == -(-len(some) // 4)
 
 
 def test_token_files(spark, docs, scratch):
@@ -280,3 +282,34 @@ def test_omitted_end_tags_end_what_is_skipped(page):
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>text &eacute;</p>")], "page_id long, url string, html string")
     assert counted(html_text.extract_text(pages, "page_id", "url")) == Counter([(1, None, ""), (None, "u", "text é")])
+
+
+def test_rows_of_numbers_are_no_benchmark_item(spark):
+    """An item of bare numbers is found with its own numbers only, and long rows of numbers cost no more than other texts."""
+    item = "Sort these numbers : " + " ".join(str(n) for n in range(0, 420, 7))
+    chosen = random.Random(3)
+    texts = [" ".join(str(chosen.randrange(10**6)) for _ in range(2000)) for _ in range(50)] + [f"{prose(1, 30)} {item} {prose(2, 30)}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [row.doc_id for row in decontamination.contaminated(frame, benchmark).collect()] == [50]
+
+
+def test_names_with_another_meaning_stay_in_the_article():
+    long = "A paragraph of the article that goes on for a while, as paragraphs do. " * 3
+    blocks = ['<p class="share-price">The price fell to 12.</p>', '<p id="comment-on-law">The law says otherwise.</p>',
+              '<div class="search-results">Nine results were found in the field.</div>', '<p><a href="/r">Read the full report here</a></p>']
+    gone = ['<div class="ad-box">Buy now</div>', '<div id="cookie-banner">We use cookies</div>', "<p><a>One</a></p><p><a>Two</a></p><p><a>Three</a></p>"]
+    page = "<html><body><article>" + "".join(f"<p>{long}</p>{block}<p>{long}</p>{other}<p>{long}</p>" for block, other in zip(blocks, [*gone, ""])) + "</article></body></html>"
+    text = html_text.main_text(page)
+    assert all(re.sub("<[^>]*>", "", block) in text for block in blocks)
+    assert not any(word in text for word in ("Buy now", "cookies", "One", "Two"))
+
+
+def test_copies_stay_together_where_hardly_any_text_is_unique(spark):
+    """A third of the rows are one text, nearly all others are copies in groups of nine."""
+    rows = [(i, "hot" if i % 3 == 0 else f"text {i // 14}", "x") for i in range(6000)] + [(i, f"unique {i}", "x") for i in range(6000, 6060)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, shard string"))
+    sizes = [row["count"] for row in placed.groupBy("shard").count().collect()]
+    split = placed.where("text <> 'hot'").groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    assert max(sizes) - min(sizes) <= 1 and len(sizes) == sharding.SHARDS
+    assert split <= sharding.SHARDS      # at most where one shard's quota ends

@@ -21,10 +21,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,8 +38,8 @@ from tidemark.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-# Pieces of text whose ids a Python worker remembers at most.
-REMEMBERED_PIECES = 200_000
+# Words, and pieces of words, whose ids a Python worker remembers at most.
+REMEMBERED = 600_000
 # Documents that a Python worker encodes or decodes together.
 ROWS_AT_ONCE = 500
 
@@ -52,15 +54,26 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit numbers; the last group is filled up with zeros."""
-    padded = np.zeros(-(-len(numbers) // 4) * 4, dtype="<u4")
-    padded[:len(numbers)] = numbers
+def encode_numbers(numbers: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of joined lists of unsigned 32-bit numbers, each list for itself.
+
+    The last four of a list are filled up with zeros.
+    """
+    filled = -(-lengths // 4) * 4
+    padded = np.zeros(int(filled.sum()), dtype="<u4")
+    shift = np.cumsum(filled) - filled - (np.cumsum(lengths) - lengths)
+    padded[np.arange(len(numbers)) + np.repeat(shift, lengths)] = numbers
     codes = (padded > 0xFF).astype(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
     groups = codes.reshape(-1, 4)
-    control = groups[:, 0] | groups[:, 1] << 2 | groups[:, 2] << 4 | groups[:, 3] << 6
-    used = np.arange(4) <= codes[:, None]
-    return control.tobytes(), padded.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    control = (groups[:, 0] | groups[:, 1] << 2 | groups[:, 2] << 4 | groups[:, 3] << 6).tobytes()
+    data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= codes[:, None]].tobytes()
+    ends = np.cumsum(filled)
+    data_ends = np.concatenate([[0], np.cumsum(codes + np.int64(1))])[ends]
+    return cut(control, ends // 4), cut(data, data_ends)
+
+
+def cut(joined: bytes, ends: np.ndarray) -> list[bytes]:
+    return [joined[begin:end] for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
 def decode_numbers(control: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -76,55 +89,62 @@ def decode_numbers(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     return numbers
 
 
-class PieceIds(dict):
-    """The ids of pieces of text as bytes, encoded when first asked for.
+class RememberedIds(dict):
+    """The ids of strings as bytes, encoded when first asked for.
 
-    Most pieces are rare words, which fill the memory; it is emptied when full,
-    and frequent pieces soon return.
+    Most strings are rare, and fill the memory; it is emptied when full, and
+    frequent ones soon return.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], kind: np.dtype):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode, self.kind = encode, kind
+        self.encode = encode
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
+    def __missing__(self, some: str) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-        found = self[piece] = np.array(self.encode(piece), dtype=self.kind).tobytes()
+        found = self[some] = self.encode(some)
         return found
 
 
 class WordEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces that recur.
+    """Encodes texts word by word and remembers the ids of what recurs.
 
     Exact for tokenizers that lower-case and split texts as ``TOKENIZER_FILE``
-    does.  Texts in plain Latin letters are cut into its pieces: letters, single
-    digits, everything else, which go straight to its model.  Others are cut at
-    white space only, which no token of it crosses, and take all of its steps.
+    does.  No token crosses white space.  Words of plain Latin letters are cut
+    into its pieces: letters, single digits, everything else, which go straight
+    to its model.  Words of other texts take all of its steps.
     """
 
-    PLAIN = re.compile("[\x00-\x7F\xA1\xAB\xBB\xBF\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
-    PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-z\xDF-\xF6\xF8-\xFF]+|[0-9]|[^\x20\x09-\x0Da-z0-9\xDF-\xF6\xF8-\xFF]+")
+    PLAIN = re.compile("[\x00-\x1B\x20-\x7F\xA1\xAB\xBB\xBF\xC0-\xD6\xD8-\xF6\xF8-\xFF]*")
+    PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-z\xDF-\xF6\xF8-\xFF]+|[0-9]|[^a-z0-9\xDF-\xF6\xF8-\xFF]+")
     WORDS = re.compile("[^\x20\x09-\x0D]+")
 
     def __init__(self, path: str, kind: np.dtype):
         # A Spark task has one core: more threads would compete with other tasks and hold memory of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(path)
-        model = tokenizer.model
+        model, code = tokenizer.model, "H" if kind.itemsize == 2 else "I"
         # The model's vocabulary writes every byte as a visible character: its own, or the next free one from U+0100 on.
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [byte for byte in range(256) if byte not in visible]
         as_visible = {byte: 0x100 + place for place, byte in enumerate(hidden)}
-        self.pieces = PieceIds(
-            lambda piece: [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(as_visible))], kind)
-        self.words = PieceIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids, kind)
+
+        def encode_piece(piece: str) -> bytes:
+            if not piece.isascii() or not piece.isprintable():
+                piece = piece.encode().decode("latin-1").translate(as_visible)
+            return array(code, [token.id for token in model.tokenize(piece)]).tobytes()
+
+        pieces = RememberedIds(encode_piece)
+        self.plain_words = RememberedIds(
+            lambda word: pieces[word] if word.isalpha() else b"".join([pieces[piece] for piece in self.PIECES.findall(word)]))
+        self.words = RememberedIds(lambda word: array(code, tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as numbers of the encoder's kind."""
         # Special tokens, which begin with "<|", count only in their own case.
         if self.PLAIN.fullmatch(text) and "<|" not in text:
-            return b"".join(map(self.pieces.__getitem__, self.PIECES.findall(text.lower())))
+            return b"".join(map(self.plain_words.__getitem__, text.lower().split()))
         return b"".join(map(self.words.__getitem__, self.WORDS.findall(text)))
 
 
@@ -176,12 +196,13 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str) -> None:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in small_batches(batches):
-            numbers = [ranks[np.frombuffer(ids.as_buffer(), dtype=kind)] for ids in batch.column(2)]
-            ends = start + np.cumsum([len(some) for some in numbers])
-            codes = [encode_numbers(some) for some in numbers]
+            numbers = ranks[np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=kind)]
+            lengths = pc.binary_length(batch.column(2)).to_numpy() // kind.itemsize
+            ends = start + np.cumsum(lengths, dtype=np.int64)
+            control, data = encode_numbers(numbers, lengths.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([start, *ends[:-1]], pa.int64()), pa.array(map(len, numbers), pa.int64()),
-                 pa.array([c for c, _ in codes], pa.binary()), pa.array([d for _, d in codes], pa.binary())],
+                [*batch.columns[:2], pa.array(ends - lengths, pa.int64()), pa.array(lengths, pa.int64()),
+                 pa.array(control, pa.binary()), pa.array(data, pa.binary())],
                 names=["part", "doc_id", "start_in_part", "n_tokens", "control", "data"])
             start = int(ends[-1])
 
