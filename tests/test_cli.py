@@ -3,8 +3,8 @@ from tidemark.__main__ import jobs, main
 
 def test_lists_the_jobs():
     names = jobs()
-    assert {"top_projects", "bot_counts", "oldest_follower", "smoothed_values"} <= set(names)
-    assert "edit_source" not in names
+    assert {"top_projects", "bot_counts", "oldest_follower", "smoothed_values", "sales_timeline"} <= set(names)
+    assert not {"edit_source", "decoded_edits", "_log"} & set(names)
 
 
 def test_runs_a_job_and_writes_it(spark, sf0001, scratch):

@@ -8,30 +8,30 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from tidemark.plans import cells, corpus, departments, edits, graph, keyed, pageviews, people, userfn
+from tidemark.plans import (cells, corpus, delivery, departments, disputes, edits, graph, hours, keyed, pageviews, people, reports,
+                            sales, userfn)
 
-MODULES = [pageviews, people, departments, graph, cells, corpus, edits, keyed, userfn]
+MODULES = [pageviews, people, departments, graph, cells, sales, corpus, edits, hours, disputes, keyed, delivery, reports, userfn]
 
-# Helpers of the plan modules that are not jobs over a folder of tables.
-NOT_JOBS = {"edit_source", "keyed_source", "follower_graph", "filled_employees", "listed_employees",
-            "decoded_edits", "land_decoded_edits", "edit_table_stream", "read_edit_table",
-            "quarantined_edits", "run_snapshot_metric", "late_filtered_minute_counts", "dropped_payloads",
-            "pair_stream", "parse_key_values_stream", "smoothed_values_stream", "smoothed_values_with_state",
-            "term_counts_with", "lower_and_mark", "cut_at_underscores", "non_empty", "add",
-            "known_age_below_40", "name_age_plus_five_id", "word_count_folder"}
+# Parts of jobs that also read a folder of tables.
+NOT_JOBS = {"follower_graph", "filled_employees", "listed_employees", "decoded_edits", "capture_stream"}
+
+
+def is_job(fn: object) -> bool:
+    """Whether ``fn`` needs a session and a folder of tables, and nothing else."""
+    if not inspect.isfunction(fn) or fn.__name__.startswith("_"):
+        return False
+    parameters = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in parameters[:2]] == ["spark", "folder"] and all(p.default is not p.empty for p in parameters[2:])
 
 
 def jobs() -> dict:
     """Every job ``job(spark, folder) -> DataFrame`` of the plan modules, by name."""
-    found = {}
-    for module in MODULES:
-        for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__ \
-                    and name not in NOT_JOBS and not isinstance(fn, type):
-                found[name] = fn
-    return dict(sorted(found.items()))
+    return {name: fn for name, fn in sorted((name, fn) for module in MODULES for name, fn in vars(module).items()
+                                            if getattr(fn, "__module__", "") == module.__name__ and name not in NOT_JOBS and is_job(fn))}
 
 
 def main(argv: list[str] | None = None) -> int:
