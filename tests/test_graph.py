@@ -16,6 +16,7 @@ CASES = [
     (jobs.oldest_follower, jobs.OLDEST_FOLLOWER_SQL),
     (jobs.distinct_follow_counts, jobs.DISTINCT_FOLLOW_COUNTS_SQL),
     (jobs.likes_received, jobs.LIKES_RECEIVED_SQL),
+    (jobs.member_triangles, jobs.MEMBER_TRIANGLES_SQL),
 ]
 
 
@@ -62,3 +63,38 @@ def test_join_vertices_defaults(spark):
     extra = spark.createDataFrame([(10, 5)], "id long, score long")
     got = {r.id: r.score for r in gr.join_vertices(g, extra, {"score": 0}).collect()}
     assert got[10] == 5 and got[50] == 0 and len(got) == 5
+
+
+def test_triangles_of_a_small_graph(spark):
+    # 1-2-3 is a triangle whose links point both ways and repeat, 4 hangs on 3, 5 only follows itself.
+    vertices = spark.createDataFrame([(i, f"m{i}", 20) for i in range(1, 6)], "id long, name string, age int")
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 1), (3, 1), (4, 3), (5, 5), (None, 1)], "src long, dst long")
+    got = {r.id: (r.neighbours, r.triangles, r.clustering) for r in gr.triangles(gr.Graph(vertices, edges)).collect()}
+    assert got == {1: (2, 1, 1.0), 2: (2, 1, 1.0), 3: (3, 1, pytest.approx(1 / 3)), 4: (1, 0, None), 5: (0, 0, None)}
+
+
+def steps_from(edges, source):
+    """Breadth-first search in plain Python."""
+    steps, newest = {source: 0}, [source]
+    while newest:
+        ahead = {src for src, dst in edges if dst in newest and src not in steps}
+        steps |= {i: max(steps.values()) + 1 for i in ahead}
+        newest = ahead
+    return steps
+
+
+def test_distances_on_a_long_path_and_a_circle(spark):
+    edges = [(i + 1, i) for i in range(11)] + [(0, 20), (20, 21), (21, 0), (30, 31), (5, 5), (3, 1)]
+    vertices = spark.createDataFrame([(i,) for i in {i for edge in edges for i in edge}], "id long")
+    g = gr.Graph(vertices, spark.createDataFrame(edges, "src long, dst long"))
+    got = {(r.source_id, r.id): r.steps for r in gr.distances(g, spark.createDataFrame([(0,), (21,), (99,)], "id long"), merge_every=3).collect()}
+    assert got == {(s, i): n for s in (0, 21) for i, n in steps_from(edges, s).items()}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_follow_distances_match_a_search(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = [tuple(r) for r in jobs.follow_distances(spark, folder).collect()]
+    edges = {(r.src, r.dst) for r in jobs.follower_graph(spark, folder).edges.collect() if None not in (r.src, r.dst)}
+    followers = jobs.distinct_follow_counts(spark, folder).orderBy(F.desc("followers"), "id").limit(5).collect()
+    assert sorted(got) == sorted((r.id, i, n) for r in followers for i, n in steps_from(edges, r.id).items())

@@ -26,6 +26,7 @@ CASES = [
     (jobs.most_frequent_term, jobs.MOST_FREQUENT_TERM_SQL),
     (jobs.normalized_titles, jobs.NORMALIZED_TITLES_SQL),
     (jobs.pageviews_per_hour, jobs.PAGEVIEWS_PER_HOUR_SQL),
+    (jobs.rising_articles, jobs.RISING_ARTICLES_SQL),
 ]
 
 

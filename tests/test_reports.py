@@ -18,6 +18,7 @@ CASES = [
     (reports.department_headcount, reports.DEPARTMENT_HEADCOUNT_SQL),
     (corpus.corpus_index, corpus.CORPUS_INDEX_SQL),
     (edits.edit_sessions, edits.EDIT_SESSIONS_SQL),
+    (edits.editor_retention, edits.EDITOR_RETENTION_SQL),
     (edits.trending_articles, edits.TRENDING_ARTICLES_SQL),
     (edits.edit_metric_topics, edits.EDIT_METRIC_TOPICS_SQL),
 ]

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import join_hot
 from tidemark.session import checkpoint_root
 
 
@@ -149,6 +150,63 @@ def influence(g: Graph, damping: float = 0.85, tolerance: float = 2e-4, steps: i
     return scores.select("id", (F.col("score") / F.lit(total)).alias("score"))
 
 
+def neighbours(g: Graph) -> DataFrame:
+    """Pairs ``a, b`` with ``a < b`` that at least one edge joins, in either direction."""
+    return (g.edges.where("src != dst")
+            .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+
+
+def triangles(g: Graph) -> DataFrame:
+    """Every vertex with its number of ``neighbours`` and of ``triangles``, and how ``clustering`` links them.
+
+    Each link belongs to its end with fewer neighbours, so that no vertex owns
+    more than the square root of twice the number of links, however many follow
+    it.  The third corners over a link are what the lists of its two ends share:
+    only corners of true triangles become rows.
+    """
+    checkpoint_root(g.vertices.sparkSession)
+    links = neighbours(g).checkpoint()
+    counts = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id")
+              .agg(F.count(F.lit(1)).alias("neighbours")).checkpoint())
+    for end in ("a", "b"):
+        links = links.join(counts.select(F.col("id").alias(end), F.struct("neighbours", "id").alias(f"_{end}")), end)
+    owned = links.select(F.least("_a", "_b")["id"].alias("owner"), F.greatest("_a", "_b")["id"].alias("other")).checkpoint()
+    lists = owned.groupBy("owner").agg(F.collect_list("other").alias("others"))
+    over = join_hot(owned, lists.select(F.col("owner").alias("other"), F.col("others").alias("further")), ["other"])
+    corners = (over.join(lists, "owner").select("owner", "other", F.array_intersect("others", "further").alias("third"))
+               .where(F.size("third") > 0))
+    at_ends = F.array(*[F.struct(F.col(end).alias("id"), F.size("third").cast("long").alias("n")) for end in ("owner", "other")])
+    at_third = F.transform("third", lambda x: F.struct(x.alias("id"), F.lit(1).cast("long").alias("n")))
+    found = (corners.select(F.explode(F.concat(at_ends, at_third)).alias("at")).groupBy("at.id")
+             .agg(F.sum("at.n").alias("triangles")))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return (g.vertices.join(counts, "id", "left").join(found, "id", "left").fillna(0, ["neighbours", "triangles"])
+            .withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs)))
+
+
+def distances(g: Graph, sources: DataFrame, merge_every: int = 8) -> DataFrame:
+    """Fewest steps against the edges from each id of ``sources`` to every vertex it reaches: ``source_id, id, steps``.
+
+    Each step follows the links of the vertices reached last, so a link is used
+    once for each source.  Every step is checkpointed, and after ``merge_every``
+    of them the steps become one table, so that plans stay short on long paths.
+    """
+    checkpoint_root(g.vertices.sparkSession)
+    links = g.edges.where("src != dst").select("src", "dst").distinct().checkpoint()
+    newest = (sources.select("id").distinct().join(g.vertices, "id", "left_semi")
+              .select(F.col("id").alias("source_id"), "id", F.lit(0).alias("steps")).checkpoint())
+    reached, steps = newest, 0
+    while not newest.isEmpty():
+        steps += 1
+        ahead = (links.join(newest, F.col("dst") == F.col("id"))
+                 .select("source_id", F.col("src").alias("id"), F.lit(steps).alias("steps")).distinct())
+        newest = ahead.join(reached, ["source_id", "id"], "left_anti").checkpoint()
+        reached = reached.unionByName(newest)
+        if steps % merge_every == 0:
+            reached = reached.checkpoint()
+    return reached
+
+
 def join_vertices(g: Graph, table: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
     """Attach the columns of ``table`` (keyed by ``id``) to every vertex; missing values take ``defaults``."""
     joined = g.vertices.join(table, "id", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import normalize_title, title_terms
 
 RECORD = ["line_id", "project", "title", "requests", "size"]
+HOUR_MICROS = 3_600_000_000
 
 
 def first_records(log: DataFrame, n: int = 15) -> DataFrame:
@@ -133,3 +134,19 @@ def pageviews_per_hour(log: DataFrame) -> DataFrame:
     return log.groupBy("hour", "project").agg(
         F.sum("requests").alias("views"), F.count(F.lit(1)).alias("lines"),
         F.sum("size").alias("bytes"))
+
+
+def rising_articles(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` articles of every hour whose views rose most over the hour before.
+
+    An hour without a record an hour earlier has nothing to rise from and is
+    left out.  Each task passes on only its best ``k`` articles of an hour.
+    """
+    views = log.groupBy("project", "title", "hour").agg(F.sum("requests").alias("views"))
+    earlier = Window.partitionBy("project", "title").orderBy(F.unix_micros("hour")).rangeBetween(-HOUR_MICROS, -HOUR_MICROS)
+    rise = (views.withColumn("views_before", F.coalesce(F.sum("views").over(earlier), F.lit(0)))
+            .withColumn("rise", F.col("views") - F.col("views_before")).where("rise > 0"))
+    order = Window.partitionBy("hour").orderBy(F.desc("rise"), "project", "title")
+    best = rise.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    followed = log.select((F.col("hour") + F.expr("interval 1 hour")).alias("hour")).distinct()
+    return best.join(followed, "hour", "left_semi").select("hour", "rank", "project", "title", "views", "views_before", "rise")

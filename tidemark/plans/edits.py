@@ -212,6 +212,11 @@ def edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.edit_sessions(decoded_edits(spark, folder))
 
 
+def editor_retention(spark: SparkSession, folder: str, period: str = "1 hour") -> DataFrame:
+    """Whether new editors come back: users first seen in a period who edit in each later one."""
+    return metrics.retention(decoded_edits(spark, folder), period)
+
+
 def edits_per_period(spark: SparkSession, folder: str) -> DataFrame:
     """Edit counts per minute, hour, day, week, month and year."""
     return metrics.edits_per_period(decoded_edits(spark, folder))
@@ -326,6 +331,19 @@ SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end,
 FROM numbered GROUP BY "user", session
 """
 
+EDITOR_RETENTION_SQL = DECODED_EDITS_SQL + """
+, active AS (
+  SELECT "user", us // 3600000000 AS hour, count(*) AS edits FROM timed WHERE "user" IS NOT NULL GROUP BY ALL
+), cohorts AS (
+  SELECT "user", min(hour) AS first FROM active GROUP BY "user"
+), sizes AS (
+  SELECT first, count(*) AS n FROM cohorts GROUP BY first
+)
+SELECT make_timestamp(first * 3600000000) AS cohort_start, (hour - first)::INTEGER AS periods_later, n::BIGINT AS cohort_users,
+       count(*)::BIGINT AS users, count(*) / n AS share, sum(edits)::BIGINT AS edits
+FROM active JOIN cohorts USING ("user") JOIN sizes USING (first) GROUP BY first, hour, n
+"""
+
 _MINUTE = "make_timestamp((us // 60000000) * 60000000)"
 _MINUTE_END = "make_timestamp((us // 60000000) * 60000000 + 60000000)"
 

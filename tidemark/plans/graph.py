@@ -101,6 +101,24 @@ def member_influence(spark: SparkSession, folder: str) -> DataFrame:
     return gr.join_vertices(g, gr.influence(g)).select("id", "name", "score")
 
 
+def member_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely knit each member's circle is: neighbours, triangles and clustering coefficient."""
+    return gr.triangles(follower_graph(spark, folder)).select("id", "name", "neighbours", "triangles", "clustering")
+
+
+def follow_distances(spark: SparkSession, folder: str, sources: list[int] | None = None) -> DataFrame:
+    """Steps from follower to follower by which posts of the ``sources`` spread.
+
+    Without ``sources``, those are the five members with the most distinct followers, lower ids first.
+    """
+    g = follower_graph(spark, folder)
+    if sources is None:
+        chosen = gr.degrees(g, distinct=True).orderBy(F.desc("in_degree"), "id").limit(5)
+    else:
+        chosen = spark.createDataFrame([(i,) for i in sources], "id long")
+    return gr.distances(g, chosen)
+
+
 # DuckDB statements over ``members`` and ``follows``.
 AGE_GROUP_FOLLOWS_SQL = """
 SELECT (floor(s.age / 10) * 10)::INTEGER AS follower_group, (floor(d.age / 10) * 10)::INTEGER AS followed_group,
@@ -173,3 +191,18 @@ LIKES_RECEIVED_SQL = """
 SELECT f.dst AS id, m.name, sum(f.likes)::BIGINT AS likes, count(*)::BIGINT AS edges, max(f.likes) AS max_likes
 FROM follows f LEFT JOIN members m ON m.id = f.dst GROUP BY f.dst, m.name
 """
+
+MEMBER_TRIANGLES_SQL = VERTICES_SQL + """
+, pairs AS (
+  SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM follows WHERE src <> dst
+), triangles AS (
+  SELECT x.a, x.b, y.b AS c FROM pairs x JOIN pairs y ON y.a = x.b JOIN pairs z ON z.a = x.a AND z.b = y.b
+), corners AS (
+  SELECT id, count(*) AS n FROM (SELECT unnest([a, b, c]) AS id FROM triangles) GROUP BY id
+), ends AS (
+  SELECT id, count(*) AS n FROM (SELECT unnest([a, b]) AS id FROM pairs) GROUP BY id
+)
+SELECT v.id, v.name, coalesce(e.n, 0)::BIGINT AS neighbours, coalesce(c.n, 0)::BIGINT AS triangles,
+       CASE WHEN e.n > 1 THEN coalesce(c.n, 0) / (e.n * (e.n - 1) / 2) END AS clustering
+FROM vertices v LEFT JOIN ends e ON e.id = v.id LEFT JOIN corners c ON c.id = v.id
+"""

@@ -128,6 +128,11 @@ def pageviews_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return pv.pageviews_per_hour(_log(spark, folder))
 
 
+def rising_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten articles of every hour whose page views rose most over the hour before."""
+    return pv.rising_articles(_log(spark, folder))
+
+
 # DuckDB statements over the raw ``pageview_lines`` table.  ``VALID_PAGEVIEWS``
 # is the shared parse: split at single spaces, at least four fields, third and
 # fourth fields sign-and-digits within 64 bits.
@@ -244,3 +249,14 @@ SELECT hour, project, sum(requests)::BIGINT AS views, count(*)::BIGINT AS lines,
        sum(size)::BIGINT AS bytes
 FROM pageviews GROUP BY hour, project
 """
+
+RISING_ARTICLES_SQL = VALID_PAGEVIEWS_SQL + """
+, summed AS (
+  SELECT hour, project, title, sum(requests)::BIGINT AS views FROM pageviews GROUP BY ALL
+)
+SELECT n.hour, row_number() OVER (PARTITION BY n.hour ORDER BY n.views - coalesce(b.views, 0) DESC, n.project, n.title)::INTEGER AS rank,
+       n.project, n.title, n.views, coalesce(b.views, 0) AS views_before, n.views - coalesce(b.views, 0) AS rise
+FROM summed n LEFT JOIN summed b ON b.project = n.project AND b.title = n.title AND b.hour = n.hour - INTERVAL 1 HOUR
+WHERE n.views > coalesce(b.views, 0) AND n.hour IN (SELECT hour + INTERVAL 1 HOUR FROM pageviews)
+QUALIFY rank <= 10
+"""

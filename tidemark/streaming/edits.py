@@ -274,6 +274,26 @@ def edit_sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("last").alias("session_end"), F.sum("n").alias("edits"), F.count_distinct("title").alias("articles"))
 
 
+def retention(edits: DataFrame, period: str = "1 hour") -> DataFrame:
+    """How many of the users first seen in a period edit in it and in each later one.
+
+    Messages are summed per user and period first, so the most active account
+    is no more than one row a period in what follows.
+    """
+    active = (timed(edits).where(F.col("user").isNotNull()).groupBy("user", F.window("event_time", period).alias("period"))
+              .agg(F.count(F.lit(1)).alias("edits")))
+    first = F.min("period").over(Window.partitionBy("user"))
+    micros = {name: F.unix_micros(name) for name in ("period.start", "period.end", "cohort.start")}
+    periods = (micros["period.start"] - micros["cohort.start"]) / (micros["period.end"] - micros["period.start"])
+    later = (active.withColumn("cohort", first)
+             .groupBy(F.col("cohort.start").alias("cohort_start"), periods.cast("int").alias("periods_later"))
+             .agg(F.count(F.lit(1)).alias("users"), F.sum("edits").alias("edits")))
+    # All users of a cohort edit in its own period.
+    cohort = F.max("users").over(Window.partitionBy("cohort_start"))
+    return later.withColumn("cohort_users", cohort).select(
+        "cohort_start", "periods_later", "cohort_users", "users", (F.col("users") / F.col("cohort_users")).alias("share"), "edits")
+
+
 def edit_log(edits: DataFrame) -> DataFrame:
     """Title, event time and log action comment of every message."""
     return edits.select("topic_partition", "msg_offset", "title", "event_time", "log_action_comment")
