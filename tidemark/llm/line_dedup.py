@@ -1,15 +1,17 @@
 """Line dedup: lines that recur across documents stay only in the last of them.
 
-What is known of all lines lies in sorted runs of line hashes, one run per batch
-of documents.  A new batch is merged against the runs with an anti-join, which
-tells new lines from known ones, and then adds its own run.  When a level holds
-``FAN_OUT`` runs they are compacted into one run of the next level, so a store
-that grew for years still has few runs to merge.
+Documents come in batches, largest doc_ids first.  What is known of all lines
+lies in sorted runs of line hashes, one run per batch.  A new batch is merged
+against the runs with an anti-join: a line that no run holds yet stays in the
+last document of this batch, and every other line has its place in an earlier
+batch.  The batch then adds its own run.  When a level holds ``FAN_OUT`` runs
+they are compacted into one run of the next level, so many batches still leave
+few runs to merge.
 
 Lines are compared without outer white space and with A-Z in lower case.
 Shorter keys than ``MIN_CHARS`` never go.  Null texts count as one empty line;
 documents without a doc_id count for no line but lose theirs; rows of one doc_id
-count as one document.  An empty table gives no rows, other columns are ignored.
+count as one document.  Very long texts are split and hashed whole.  An empty table gives no rows, other columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import text_or_empty, written
+from tidemark.operators.relational import join_hot
 from tidemark.tables import read_table
 
 MIN_CHARS = 20
@@ -49,7 +52,10 @@ def line_hashes(docs: DataFrame) -> DataFrame:
 
 
 class LineRuns:
-    """Levelled sorted runs with, for each line, its number of documents and the largest doc_id."""
+    """Levelled sorted runs with, for each line, its number of documents and the one it stays in.
+
+    ``stays_in`` is set in the one run whose batch brought the line first.
+    """
 
     def __init__(self, fan_out: int = FAN_OUT):
         self.fan_out = fan_out
@@ -58,23 +64,17 @@ class LineRuns:
     def runs(self) -> list[DataFrame]:
         return [run for level in self.levels for run in level]
 
-    def add(self, lines: DataFrame) -> DataFrame:
-        """Add a batch of line hashes and return its run, in which ``is_new`` marks lines no earlier run has.
-
-        A doc_id must not return in a later batch.
-        """
-        batch = lines.groupBy(*LINE).agg(F.countDistinct("doc_id").alias("n_docs"), F.max("doc_id").alias("largest"))
+    def add(self, lines: DataFrame) -> None:
+        """Add the line hashes of a batch, whose doc_ids must all lie below those of earlier batches."""
+        batch = lines.groupBy(*LINE).agg(F.countDistinct("doc_id").alias("n_docs"), F.max("doc_id").alias("stays_in"))
         if self.runs():
-            known = reduce(DataFrame.unionByName, [run.where("is_new").select(*LINE) for run in self.runs()])
+            known = reduce(DataFrame.unionByName, [run.where("stays_in is not null").select(*LINE) for run in self.runs()])
             batch = written(batch, "line-batch")
-            new = batch.join(known.hint("merge"), LINE, "left_anti").withColumn("is_new", F.lit(True))
-            batch = new.unionByName(batch.join(known.hint("merge"), LINE, "left_semi").withColumn("is_new", F.lit(False)))
-        else:
-            batch = batch.withColumn("is_new", F.lit(True))
-        run = self.sorted_run(batch)
-        self.levels[0].append(run)
+            new = batch.join(known.hint("merge"), LINE, "left_anti")
+            old = batch.join(known.hint("merge"), LINE, "left_semi")
+            batch = new.unionByName(old.withColumn("stays_in", F.lit(None).cast(batch.schema["stays_in"].dataType)))
+        self.levels[0].append(self.sorted_run(batch))
         self.compact()
-        return run
 
     def compact(self) -> None:
         """Merge every full level into one run of the next."""
@@ -88,25 +88,33 @@ class LineRuns:
     @staticmethod
     def merged(runs: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, runs).groupBy(*LINE).agg(
-            F.sum("n_docs").alias("n_docs"), F.max("largest").alias("largest"), F.bool_or("is_new").alias("is_new"))
+            F.sum("n_docs").alias("n_docs"), F.any_value("stays_in", True).alias("stays_in"))
 
     @staticmethod
     def sorted_run(rows: DataFrame) -> DataFrame:
         return written(rows.repartition(*LINE).sortWithinPartitions(*LINE), "line-run")
 
     def repeated(self, min_documents: int) -> DataFrame:
-        """Lines found in at least ``min_documents`` documents."""
-        return self.merged(self.runs()).where(F.col("n_docs") >= min_documents).select(*LINE, "largest")
+        """Lines found in at least ``min_documents`` documents, and the document each stays in."""
+        return self.merged(self.runs()).where(F.col("n_docs") >= min_documents).select(*LINE, "stays_in")
+
+
+def descending_batch(lines: DataFrame, batches: int) -> Column:
+    """The batch of a row: ranges of doc_id with about as many lines each, the largest doc_ids in batch 0."""
+    cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
+    return sum(((F.col("doc_id") <= cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Every row's ``doc_id``, the number of lines before and dropped, and the text that stays."""
-    lines = written(line_hashes(docs).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "lines")
+    lines = written(line_hashes(docs), "lines")
+    batch_of = descending_batch(lines, batches)
     store = LineRuns()
     for batch in range(batches):
-        store.add(lines.where(F.col("batch") == batch))
-    dropped = (lines.join(store.repeated(MIN_DOCUMENTS), LINE)
-               .where(~F.col("doc_id").eqNullSafe(F.col("largest")))
+        store.add(lines.where(batch_of == batch))
+    repeated = written(store.repeated(MIN_DOCUMENTS), "repeated-lines")
+    dropped = (join_hot(lines, repeated, LINE)
+               .where(~F.col("doc_id").eqNullSafe(F.col("stays_in")))
                .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
                .agg(F.array_sort(F.collect_set("line_no")).alias("gone")))
     text = text_or_empty()
