@@ -313,3 +313,45 @@ def test_copies_stay_together_where_hardly_any_text_is_unique(spark):
     split = placed.where("text <> 'hot'").groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
     assert max(sizes) - min(sizes) <= 1 and len(sizes) == sharding.SHARDS
     assert split <= sharding.SHARDS      # at most where one shard's quota ends
+
+
+def highest_entropy(value, window=20):
+    windows = [Counter(value[i:i + window]) for i in range(len(value) - window + 1)]
+    return max(-sum(n / window * np.log2(n / window) for n in counts.values()) for counts in windows)
+
+
+def test_window_entropy_follows_its_counts(spark):
+    chosen = random.Random(3)
+    values = ["".join(chosen.choice(letters) for _ in range(size)) for letters in ("ab", "abcdefgh", "aB3+/=_xyz") for size in (20, 21, 45, 300)]
+    rows = spark.createDataFrame([(value,) for value in values + ["a" * 20]], "value string")
+    for row in rows.select("value", secret_scan.highest_entropy(F.col("value")).alias("bits")).collect():
+        assert row.bits == pytest.approx(highest_entropy(row.value), abs=1e-9)
+
+
+def test_random_strings_are_told_from_long_words(spark):
+    # Invented strings, no real credentials.
+    chosen = random.Random(4)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    kinds = {"lower": lower, "upper": upper, "letters": lower + upper, "lower and digits": lower + digits,
+             "all": lower + upper + digits, "signs": lower + upper + digits + "+/", "HEX": digits + "ABCDEF"}
+    rows = [(kind, "key " + "".join(chosen.choice(letters) for _ in range(32)) + " end") for kind, letters in kinds.items() for _ in range(200)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id string, text string"))
+    share = {r.doc_id: r.share for r in found.groupBy("doc_id").agg(F.avg((F.size("spans") > 0).cast("int")).alias("share")).collect()}
+    assert set(share) == set(kinds) and min(share.values()) >= 0.9, share
+    words = ["internationalization", "counterrevolutionaries", "electroencephalographically", "Donaudampfschifffahrtsgesellschaft",
+             "Rechtsschutzversicherungsgesellschaften", "anticonstitutionnellement", "otorhinolaryngologist", "a_name_of_several_words_in_a_row",
+             "MAXIMUM_NUMBER_OF_CONNECTIONS", "well-known-state-of-the-art", "20270109-20270110-20270111", "abcdefghijklmnopqrstuvwxyz"]
+    found = secret_scan.find_secrets(spark.createDataFrame([(word, f"so {word} it is") for word in words], "doc_id string, text string"))
+    assert [r.doc_id for r in found.where(F.size("spans") > 0).collect()] == []
+
+
+@pytest.mark.parametrize("batches", [1, 2, 5, 9])
+def test_lines_stay_in_the_last_document_however_batches_fall(spark, batches):
+    lines = [f"line number {i} of this little corpus" for i in range(12)]
+    chosen = random.Random(5)
+    texts = {i: "\n".join(chosen.choice(lines[:3] if i % 3 else lines) for _ in range(6)) for i in range(60)}
+    holders = {line: [i for i, text in texts.items() if line in text.split("\n")] for line in lines}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for row in line_dedup.drop_repeated_lines(docs, batches).collect():
+        kept = [x for x in texts[row.doc_id].split("\n") if len(holders[x]) < 3 or row.doc_id == max(holders[x])]
+        assert row.text == "\n".join(kept) and row.n_dropped == 6 - len(kept)

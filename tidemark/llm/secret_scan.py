@@ -3,8 +3,7 @@
 Three patterns give the base spans: assignments such as a password after an
 equals sign, access key ids, and long hexadecimal strings.  Beside them every
 long unbroken string is a candidate.  A window slides over it; the Shannon
-entropy of its characters is updated from the counts of the character that
-leaves and the one that enters.  A candidate is reported when its highest window
+entropy of its characters follows from counts that are kept as it moves.  A candidate is reported when its highest window
 entropy reaches the threshold of its character class, unless the allow-list
 names it or a base span covers it.
 
@@ -15,8 +14,6 @@ gives no rows.  Columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,19 +39,22 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]+"
 CANDIDATE_HINT = r"[A-Za-z0-9+/_=-]{20}"
 
 # Least window entropy in bits by character class, first match wins.  Twenty characters hold at most 4.32 bits.
+# Each finds nine in ten or more of random strings of 32 characters of its class.
 ENTROPY_CLASSES = [
-    (r"^[0-9]+$", math.inf),            # digits alone are numbers
     (r"^[A-Fa-f0-9-]+$", 3.0),
-    (r"^[a-z_=/-]+$|^[A-Z_=/-]+$|^[A-Z]?[a-z]+$", math.inf),   # words of one case
+    (r"^[a-z_=/-]+$|^[A-Z_=/-]+$|^[A-Z]?[a-z]+$", 3.65),
     (r"[0-9]", 3.7),
-    (r"", 4.1),
+    (r"", 3.95),
 ]
 
-# Strings that look random and are none: identifiers in UUID form, paths, and placeholders.
+# Strings that look random and are none: numbers, identifiers in UUID form, words of one case joined by signs,
+# paths, and placeholders.
 ALLOWED = [
+    r"^[0-9-]+$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
+    r"^[_=/-]*([a-z]+[_=/-]+)+[a-z]*$|^[_=/-]*([A-Z]+[_=/-]+)+[A-Z]*$|^[_=/-]+([a-z]+|[A-Z]+)$",
     r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
-    r"(?i)example|placeholder|xxxx|1234567890",
+    r"(?i)example|placeholder|xxxx|1234567890|abcdefgh",
 ]
 
 
@@ -85,43 +85,49 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters in a row of ``value``.
 
     Entropy is ``log2 n - sum(c log2 c) / n`` over the counts ``c`` of the ``n``
-    characters; a step changes only the counts of two characters.
+    characters.  The counts travel with the window: a step takes one from the
+    character that leaves, gives one to the character that enters, and changes
+    the sum by these two alone.
     """
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
-    def count_in(chars: Column, char: Column) -> Column:
-        return F.size(F.filter(chars, lambda x: x == char))
-
-    def scan(chars: Column) -> Column:
-        first = F.slice(chars, 1, window)
-        total = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda sum_, c: sum_ + weight(count_in(first, c)))
+    def scan(codes: Column, alphabet: Column) -> Column:
+        first = F.transform(alphabet, lambda _, k: F.size(F.filter(F.slice(codes, 1, window), lambda code: code == k)))
+        total = F.aggregate(first, F.lit(0.0), lambda sum_, count: sum_ + weight(count))
 
         def slide(state: Column, i: Column) -> Column:
-            shared = F.slice(chars, i + 2, window - 1)      # what the old and the new window have in common
-            leaves, enters = count_in(shared, F.get(chars, i)), count_in(shared, F.get(chars, i + window))
-            now = (state["sum"] - weight(leaves + 1) + weight(leaves) + weight(enters + 1) - weight(enters))
-            return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
+            leaves, enters = F.get(codes, i), F.get(codes, i + window)
+            old = F.get(state["counts"], leaves)
+            new = F.get(state["counts"], enters) - (leaves == enters).cast("int")
+            now = state["sum"] - weight(old) + weight(old - 1) - weight(new) + weight(new + 1)
+            counts = F.transform(state["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int"))
+            return F.struct(counts.alias("counts"), now.alias("sum"), F.least(state["least"], now).alias("least"))
+
+        steps = F.when(F.size(codes) > window, F.sequence(F.lit(0), F.size(codes) - window - 1)).otherwise(F.array().cast("array<int>"))
+        start = F.struct(first.alias("counts"), total.alias("sum"), total.alias("least"))
+        return F.log2(F.lit(float(window))) - F.aggregate(steps, start, slide, lambda state: state["least"]) / window
 
-        steps = F.when(F.size(chars) > window, F.sequence(F.lit(0), F.size(chars) - window - 1)).otherwise(F.array().cast("array<int>"))
-        least = let(total, lambda t: F.aggregate(steps, F.struct(t.alias("sum"), t.alias("least")), slide, lambda s: s["least"]))
-        return F.log2(F.lit(float(window))) - least / window
+    def coded(chars: Column) -> Column:
+        """Characters become places in the string's own alphabet, under which their counts are kept."""
+        return let(F.array_distinct(chars), lambda alphabet: let(
+            F.transform(chars, lambda char: F.array_position(alphabet, char).cast("int") - 1), lambda codes: scan(codes, alphabet)))
 
-    return let(F.split(value, ""), scan)
+    return let(F.split(value, ""), coded)
 
 
 def random_strings(text: Column, base: Column) -> Column:
     """Candidate strings outside the base spans whose entropy reaches the threshold of their class."""
     def reported(span: Column) -> Column:
         value = span["value"]
-        threshold = F.lit(math.inf)
+        threshold = F.lit(None).cast("double")
         for pattern, least in reversed(ENTROPY_CLASSES):
-            threshold = F.when(value.rlike(pattern), F.lit(float(least))).otherwise(threshold)
+            threshold = F.when(value.rlike(pattern), F.lit(least)).otherwise(threshold)
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | value.rlike(pattern)
         covered = F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return ~covered & ~allowed & F.when(threshold < math.inf, highest_entropy(value) >= threshold).otherwise(False)
+        return F.when(covered | allowed, F.lit(False)).otherwise(highest_entropy(value) >= threshold)
 
     return F.filter(matches(text, "entropy", CANDIDATE, 0, WINDOW, CANDIDATE_HINT), reported)
 
