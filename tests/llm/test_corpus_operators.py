@@ -355,3 +355,19 @@ def test_lines_stay_in_the_last_document_however_batches_fall(spark, batches):
     for row in line_dedup.drop_repeated_lines(docs, batches).collect():
         kept = [x for x in texts[row.doc_id].split("\n") if len(holders[x]) < 3 or row.doc_id == max(holders[x])]
         assert row.text == "\n".join(kept) and row.n_dropped == 6 - len(kept)
+
+
+def test_texts_unlike_their_language_are_rejected(spark):
+    # An invented language whose twelve small words make up half of every ordinary text.
+    chosen = random.Random(6)
+    small = ["ka", "lo", "mi", "né", "pu", "ra", "se", "ti", "vo", "wa", "xi", "zu"]
+
+    def text(share, sign=""):
+        return " ".join((chosen.choice(small).capitalize() if chosen.random() < 0.1 else chosen.choice(small)) if chosen.random() < share
+                        else "".join(chosen.choice("bdfghjklmnprst") + chosen.choice("aeiou") for _ in range(4)) + sign for _ in range(200))
+
+    rows = [(i, text(0.5), "xx") for i in range(60)] + [(100, text(0), "xx"), (101, text(0.5, "$$$$$$$$$"), "xx"), (102, "ka lo", "xx"),
+                                                         (103, text(0), None), (104, text(0.5), "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.top for r in quality.common_words(docs).where("_lang = 'xx'").collect()] == [small]
+    assert sorted(r.doc_id for r in quality.judge_quality(docs).where("not kept").collect()) == [100, 101, 102]

@@ -6,18 +6,20 @@ windows that occur more than once in it.  The others are compared with their
 language: the histogram of character classes and the histogram of common words
 must each lie within a Jensen-Shannon distance of the language's own.
 
-References are the histograms of all documents of a language together, so they
-cover the whole corpus.  Null texts count as empty, null or unknown languages
-form one language of their own without common words, and repeated rows are
-judged one by one.  An empty table gives no rows.
+The common words of a language are the most frequent ones in its documents, and
+references are the histograms of these documents together, so both cover the
+whole corpus and every language in it.  Documents without a language form one of
+their own.  Null texts count as empty, very long ones are counted whole, and
+repeated rows are judged one by one.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import let, text_or_empty, words_of, written
+from tidemark.operators.relational import join_with_small
 from tidemark.tables import read_table
 
 MIN_WORDS = 20
@@ -31,13 +33,9 @@ MIN_WORDS_FOR_COMMON = 100
 MAX_CLASS_DISTANCE = 0.3
 MAX_COMMON_DISTANCE = 0.27
 
-# Frequent function words of each language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "with", "as"],
-    "de": ["der", "die", "und", "in", "den", "zu", "das", "nicht", "ist", "ein", "auf", "mit"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "que", "est", "pour"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "se", "las", "un", "por", "con"],
-}
+# A language with fewer words has no settled common words, and its documents are not compared by them.
+MIN_WORDS_OF_LANGUAGE = 5_000
+COMMON_WORDS = 12
 
 # Character classes beside lower-case ASCII letters: capitals, digits, rule symbols, sentence marks, all others.
 CLASSES = [r"[A-Z]", r"[0-9]", SYMBOLS, r"[.,;:!?'\"()-]"]
@@ -74,28 +72,32 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
-def common_word_counts(words_found: Column, lang: Column) -> Column:
-    """How often each common word of the document's language stands among its words."""
-    spaced = F.concat(F.lit("  "), F.array_join(words_found, "  "), F.lit("  "))
+def common_words(docs: DataFrame) -> DataFrame:
+    """The most frequent words of letters of each language, small and capital letters alike: ``_lang, top``."""
+    words = docs.select("lang", F.explode(words_of(F.lower(text_or_empty()))).alias("word"))
+    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).where(F.col("word").rlike(r"^\p{L}+$"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    best = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_WORDS)
+    return best.groupBy(F.col("lang").alias("_lang")).agg(F.array_sort(F.collect_list("word")).alias("top"))
 
-    def counts(words: list[str]) -> Column:
-        return let(spaced, lambda s: F.array(*[
-            ((F.octet_length(s) - F.octet_length(F.replace(s, F.lit(f" {word} "), F.lit("")))) / (len(word) + 2)).cast("double")
-            for word in words]))
 
-    chosen = F.lit(None).cast("array<double>")
-    for name, words in COMMON_WORDS.items():
-        chosen = F.when(lang == name, counts(words)).otherwise(chosen)
-    return chosen
+def common_word_counts(words_found: Column, top: Column) -> Column:
+    """How often each word of ``top`` stands among the words of a document."""
+    spaced = F.lower(F.concat(F.lit("  "), F.array_join(words_found, "  "), F.lit("  ")))
+    return let(spaced, lambda s: F.transform(top, lambda word: (
+        (F.octet_length(s) - F.octet_length(F.replace(s, F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")))) / (F.octet_length(word) + 2))))
 
 
 def document_features(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``lang``, the rule counts and the two histograms."""
-    parts = docs.select("doc_id", "lang", text_or_empty().alias("text")).withColumn("words", words_of(F.col("text")))
+    docs = docs.select("doc_id", "lang", text_or_empty().alias("text"))
+    top = written(common_words(docs), "common-words")
+    parts = (join_with_small(docs, top, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+             .select("doc_id", "lang", "text", "top", words_of(F.col("text")).alias("words")))
     text, words = F.col("text"), F.col("words")
     solid = F.array_join(words, "")
     others = F.regexp_replace(solid, "[a-z]+", "")
-    parts = parts.select("doc_id", "lang", "text", "words", F.length(solid).cast("long").alias("word_chars"), others.alias("others"))
+    parts = parts.select("*", F.length(solid).cast("long").alias("word_chars"), others.alias("others"))
     counted = [F.regexp_count("others", F.lit(pattern)).cast("double") for pattern in CLASSES]
     return parts.select(
         "doc_id", "lang", F.xxhash64(text).alias("text_hash"),
@@ -105,7 +107,7 @@ def document_features(docs: DataFrame) -> DataFrame:
         repeated_lines(text).alias("n_dup_lines"),
         repeated_window_words(words).alias("n_repeat_words"),
         F.array((F.col("word_chars") - F.length("others")).cast("double"), *counted).alias("classes"),
-        common_word_counts(words, F.col("lang")).alias("common"))
+        common_word_counts(words, F.col("top")).alias("common"))
 
 
 def with_rest(counts: Column, total: Column) -> Column:
@@ -128,12 +130,12 @@ def language_references(features: DataFrame) -> DataFrame:
     """Both histograms of each language, over all its documents."""
     def summed(name: str, bins: int) -> Column:
         return F.array(*[F.sum(F.coalesce(F.get(F.col(name), F.lit(i)), F.lit(0.0))) for i in range(bins)])
-    bins = max(map(len, COMMON_WORDS.values()))
     sums = features.groupBy("lang").agg(
-        summed("classes", len(CLASSES) + 1).alias("classes"), summed("common", bins).alias("common"),
-        F.sum("word_chars").alias("chars"), F.sum("n_words").alias("words"))
+        summed("classes", len(CLASSES) + 1).alias("classes"), summed("common", COMMON_WORDS).alias("common"),
+        F.sum("word_chars").alias("chars"), F.sum("n_words").alias("words"),
+        F.coalesce(F.max(F.size("common")), F.lit(0)).alias("bins"))
     return sums.select(F.col("lang").alias("_lang"), with_rest(F.col("classes"), F.col("chars")).alias("_classes"),
-                       with_rest(F.col("common"), F.col("words")).alias("_common"))
+                       F.when(F.col("words") >= MIN_WORDS_OF_LANGUAGE, with_rest(F.slice("common", 1, F.col("bins")), F.col("words"))).alias("_common"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def judged(features: DataFrame) -> DataFrame:
            | ((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("common_distance") > MAX_COMMON_DISTANCE)))
     return (features.join(language_references(features), F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .withColumn("class_distance", class_distance)
-            .withColumn("common_distance", F.when(F.col("common").isNotNull(), common_distance))
+            .withColumn("common_distance", common_distance)
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
             .select("doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
