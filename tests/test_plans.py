@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tidemark.plans import cells, corpus, departments, edits, graph, keyed, pageviews, people
+from tidemark.streaming import edits as metrics
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -66,3 +67,9 @@ def test_smoothing_folds_runs_not_whole_keys(spark, sf0001):
 def test_whole_log_extremes_are_subqueries_not_joins(spark, sf0001):
     plan = _plan(pageviews.largest_pages(spark, sf0001))
     assert "Subquery" in plan and "Join" not in plan
+
+
+def test_edits_with_an_event_time_are_decoded_once(spark):
+    messages = spark.range(3).selectExpr("0 AS topic_partition", "id AS msg_offset", "current_timestamp() AS msg_time", "string(id) AS value")
+    plan = _plan(metrics.timed(metrics.decode_payloads(messages)).select("msg_offset", "event_time"))
+    assert plan.count("parseJson") == 1

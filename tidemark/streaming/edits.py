@@ -29,10 +29,12 @@ _MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded edit fields (copies are not removed here)."""
-    decoded = messages.select("topic_partition", "msg_offset", "msg_time", "value",
-                              decode_edit(F.col("value")).alias("e"))
-    return decoded.select("topic_partition", "msg_offset", "msg_time", "value", "e.*")
+    """Messages with their decoded edit fields (copies are not removed here).
+
+    A generator gives the fields: a filter on one of them is not moved below it,
+    where it would decode every payload a second time.
+    """
+    return messages.select("topic_partition", "msg_offset", "msg_time", "value", F.inline(F.array(decode_edit(F.col("value")))))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
